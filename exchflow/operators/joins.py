@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side, in rows, that is shipped to every task instead of shuffled.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a lookup side for broadcast only after checking its row count.
+
+    Beyond the limit the frame is returned unmarked and the optimizer (with
+    AQE's runtime statistics) picks a shuffle join.  Use it on dimension-like
+    inputs whose count is cheap to take.
+    """
+    if df.count() <= row_limit:
+        return F.broadcast(df)
+    return df
