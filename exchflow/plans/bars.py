@@ -278,7 +278,7 @@ _LOOKUP_CTE = """lookup AS (
   SELECT symbol, max(stock_id) AS stock_id FROM listed_stocks GROUP BY symbol
 )"""
 
-_BARS_CTE = f"""{_LOOKUP_CTE},
+BARS_CTE = f"""{_LOOKUP_CTE},
 parsed AS (
   SELECT r.*, {trade_date_sql("r.trade_date")} AS date FROM price_history_rows r
 ),
@@ -295,9 +295,9 @@ bars AS (
   FROM picked WHERE rn = 1
 )"""
 
-LOAD_DAILY_BARS_SQL = f"WITH {_BARS_CTE} SELECT * FROM bars"
+LOAD_DAILY_BARS_SQL = f"WITH {BARS_CTE} SELECT * FROM bars"
 
-APPEND_BARS_WITH_CARRYOVER_SQL = f"WITH {_BARS_CTE} SELECT * FROM bars WHERE date >= DATE '2024-01-01'"
+APPEND_BARS_WITH_CARRYOVER_SQL = f"WITH {BARS_CTE} SELECT * FROM bars WHERE date >= DATE '2024-01-01'"
 
 STOCK_SYMBOL_LOOKUP_SQL = """
 SELECT symbol, arg_max(stock_id, stock_id) AS stock_id, arg_max(exchange_code, stock_id) AS exchange_code,
@@ -340,7 +340,7 @@ SELECT path, line_no, symbol, issue FROM (
 """
 
 DAILY_RETURNS_SQL = f"""
-WITH {_BARS_CTE}
+WITH {BARS_CTE}
 SELECT stock_id, date, close, ldcp,
        CASE WHEN ldcp <> 0 THEN close / ldcp - 1 END AS ret,
        CASE WHEN close > 0 AND ldcp > 0 THEN ln(close / ldcp) END AS log_ret
@@ -348,7 +348,7 @@ FROM bars
 """
 
 ROLLING_VOLATILITY_20D_SQL = f"""
-WITH {_BARS_CTE},
+WITH {BARS_CTE},
 r AS (SELECT stock_id, date, CASE WHEN ldcp <> 0 THEN close / ldcp - 1 END AS ret FROM bars),
 w AS (
   SELECT stock_id, date,
@@ -361,7 +361,7 @@ FROM w
 """
 
 MOVING_AVERAGES_SQL = f"""
-WITH {_BARS_CTE},
+WITH {BARS_CTE},
 w AS (
   SELECT stock_id, date, close,
          count(close) OVER (PARTITION BY stock_id ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS n20,
@@ -377,7 +377,7 @@ FROM w
 """
 
 STOCK_COVERAGE_SQL = f"""
-WITH {_BARS_CTE},
+WITH {BARS_CTE},
 per AS (SELECT stock_id, count(*) AS bars, min(date) AS first_date, max(date) AS last_date
         FROM bars GROUP BY stock_id),
 missing AS (
@@ -392,7 +392,7 @@ FROM listed_stocks s LEFT JOIN per p USING (stock_id) LEFT JOIN missing m USING
 """
 
 CLOSE_TREND_FIT_SQL = f"""
-WITH {_BARS_CTE},
+WITH {BARS_CTE},
 xy AS (SELECT stock_id, CAST(date - DATE '2019-01-01' AS DOUBLE) AS x, ln(close) AS y FROM bars WHERE close > 0)
 SELECT stock_id, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
        CASE WHEN var_pop(y) > 0 THEN regr_sxy(y, x) * regr_sxy(y, x) / (regr_sxx(y, x) * regr_syy(y, x)) END AS r2
