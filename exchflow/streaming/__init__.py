@@ -2,6 +2,7 @@
 
 from exchflow.streaming.ingest import (
     IngestRun,
+    incremental_ingest,
     stream_daily_line_counts,
     stream_investor_flows,
     stream_market_summary,
@@ -10,6 +11,7 @@ from exchflow.streaming.ingest import (
 
 __all__ = [
     "IngestRun",
+    "incremental_ingest",
     "stream_daily_line_counts",
     "stream_investor_flows",
     "stream_market_summary",

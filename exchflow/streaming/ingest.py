@@ -26,7 +26,9 @@ from pyspark.sql.types import StructType
 
 from exchflow.functions import path_part
 from exchflow.functions.dates import parse_iso_date
+from exchflow.plans.daily import DAILY_TABLES, content_tables, daily_tables, rows_per_file
 from exchflow.plans.flows import CLEAN_COLUMNS, clean_flows
+from exchflow.plans.landing import route
 from exchflow.plans.off_market import all_trades
 from exchflow.plans.summary import SUMMARY_COLUMNS, SUMMARY_MEMBER, parse_summary_lines
 from exchflow.session import read_table, work_folder
@@ -241,3 +243,45 @@ def stream_daily_line_counts(spark: SparkSession, root: str) -> DataFrame:
     return line_counts_table(spark, run.sink_dir).select(
         "exchange_code", "trade_date", "lines", "first_landed", "late_days"
     )
+
+
+def ingest_landed_files(
+    spark: SparkSession,
+    run: IngestRun,
+    schema: StructType,
+    content: dict[str, DataFrame],
+) -> None:
+    """Process each newly landed daily file once: append its feed's rows and record it.
+
+    ``content`` holds the decoded content tables (summary lines, off-market
+    lines, grid rows, PDF pages).  Each micro-batch of landed files is routed,
+    files recorded by an earlier batch are skipped, every feed table gets the
+    batch's rows, and ``processed_files`` records each file with the rows it
+    contributed.
+    """
+    processed = f"{run.sink_dir}/processed_files"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        files = route(batch).where(F.col("feed").isNotNull())
+        done = read_if_present(spark, processed)
+        if done is not None:
+            files = files.join(done.where(F.col(BATCH_COLUMN) < batch_id).select("path"), "path", "left_anti")
+        files = files.persist()
+        tables = daily_tables(files.select("path"), **content)
+        for name, df in tables.items():
+            write_batch(df, f"{run.sink_dir}/{name}", batch_id, DAILY_TABLES[name][1])
+        counts = rows_per_file(tables)
+        record = files.join(counts, "path", "left").select(
+            "path", "feed", "landed_at", F.coalesce(F.col("rows_out"), F.lit(0)).cast("bigint").alias("rows_out")
+        )
+        write_batch(record, processed, batch_id, ["path"])
+        files.unpersist()
+
+    _run(spark, run, schema, handle)
+
+
+def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landing catalog and report the rows each processed file contributed."""
+    run = _table_run(spark, root, "landed_files", "stream-landing")
+    ingest_landed_files(spark, run, read_table(spark, root, "landed_files").schema, content_tables(spark, root))
+    return spark.read.parquet(f"{run.sink_dir}/processed_files").select("path", "feed", "landed_at", "rows_out")
