@@ -98,13 +98,15 @@ def run_daily_feeds(spark: SparkSession, root: str) -> DataFrame:
     folder = f"{work_folder(spark, 'daily-feeds')}/tables"
     content = content_tables(spark, root)
     tables = daily_tables(read_table(spark, root, "landed_files"), **content)
-    tally = []
+    written = None
     for name, df in tables.items():
-        source = DAILY_TABLES[name][0]
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        stored = spark.read.parquet(f"{folder}/{name}")
-        stored_counts = stored.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(source).alias("files"))
-        tally.append(stored_counts.select(F.lit(name).alias("table_name"), "rows", "files"))
+        source = DAILY_TABLES[name][0]
+        # Counted from the written files: a scan of one column, no recomputation of the plan.
+        counts = spark.read.parquet(f"{folder}/{name}").agg(
+            F.count(F.lit(1)).alias("rows"), F.countDistinct(source).alias("files")
+        ).select(F.lit(name).alias("table_name"), "rows", "files")
+        written = counts if written is None else written.unionByName(counts)
     failed = (
         content["summary_lines"].where(F.col("member").isNull()).select(F.col("archive").alias("path"))
         .unionByName(content["grid_rows"].where(F.col("sheet_or_page") == 0).select(F.col("doc_id").alias("path")))
@@ -112,7 +114,4 @@ def run_daily_feeds(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.lit(0).cast("bigint").alias("rows"), F.count(F.lit(1)).alias("files"))
         .select(F.lit("undecodable_files").alias("table_name"), "rows", "files")
     )
-    out = failed
-    for t in tally:
-        out = t.unionByName(out)
-    return out
+    return written.unionByName(failed)

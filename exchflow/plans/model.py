@@ -58,7 +58,7 @@ def train_and_score(features: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> Da
     """Fit logistic regression on labelled rows before ``cutoff`` and score every row."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01)
     train = features.where((F.col("date") < F.lit(cutoff)) & F.col("label").isNotNull())
     fitted = Pipeline(stages=[assembler, scaler, model]).fit(train)
     scored = fitted.transform(features)

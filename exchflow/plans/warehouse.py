@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from exchflow.operators import bounded_broadcast, number_new_keys
 from exchflow.plans.flows import CLEAN_COLUMNS, MEASURES, clean_flows, clean_investor_flows
 from exchflow.plans.sql_fragments import CLEAN_FLOWS_CTE
-from exchflow.session import read_table, work_folder
+from exchflow.session import ensure_checkpoint_dir, read_table, work_folder
 
 AUDIT_USER = 1000
 
@@ -110,10 +110,17 @@ def client_dimension(resolved: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def _resolved_kind(spark: SparkSession, root: str, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned flows of ``kind`` with dimension ids, market types seeded first.
+
+    The lookup table (stored keys plus seeded market types) is small but
+    depends on a pass over the flows; it is checkpointed once so the size
+    checks and the three lookups do not repeat that pass.
+    """
+    ensure_checkpoint_dir(spark)
     flows = clean_investor_flows(spark, root).where(F.col("kind") == kind)
     dims = read_table(spark, root, "flow_dimensions")
     seeded = new_market_types(flows, dims, kind)
-    keys = dimension_keys(with_seeded_market_types(dims, seeded))
+    keys = dimension_keys(with_seeded_market_types(dims, seeded)).checkpoint()
     return flows, resolve_dimensions(flows, keys)
 
 

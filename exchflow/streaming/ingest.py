@@ -267,7 +267,8 @@ def ingest_landed_files(
         if done is not None:
             files = files.join(done.where(F.col(BATCH_COLUMN) < batch_id).select("path"), "path", "left_anti")
         files = files.persist()
-        tables = daily_tables(files.select("path"), **content)
+        # Each feed table is computed once per batch: kept for the write and the per-file counts.
+        tables = {name: df.persist() for name, df in daily_tables(files.select("path"), **content).items()}
         for name, df in tables.items():
             write_batch(df, f"{run.sink_dir}/{name}", batch_id, DAILY_TABLES[name][1])
         counts = rows_per_file(tables)
@@ -275,6 +276,8 @@ def ingest_landed_files(
             "path", "feed", "landed_at", F.coalesce(F.col("rows_out"), F.lit(0)).cast("bigint").alias("rows_out")
         )
         write_batch(record, processed, batch_id, ["path"])
+        for df in tables.values():
+            df.unpersist()
         files.unpersist()
 
     _run(spark, run, schema, handle)
