@@ -22,7 +22,7 @@ from exchflow.functions import (
     path_parts_count,
 )
 from exchflow.operators import distinct_copies, islands
-from exchflow.plans.sql_fragments import CLEAN_FLOWS_CTE, FLOW_FILES_CTE
+from exchflow.plans.sql_fragments import CLEAN_FLOWS_CTE, FLOW_FILES_CTE, accounting_number_sql
 from exchflow.session import read_table
 
 MEASURES = [
@@ -318,3 +318,44 @@ SELECT exchange_code, min(date) AS streak_start, max(date) AS streak_end,
 FROM marked WHERE coalesce(day_net > 0, false)
 GROUP BY exchange_code, grp HAVING count(*) >= 2
 """
+
+ACCOUNTING_NUMBERS_SQL = f"""
+SELECT raw, count(*) AS occurrences, {accounting_number_sql("raw")} AS value
+FROM (SELECT unnest([{", ".join(MEASURES)}]) AS raw FROM flow_report_rows)
+WHERE raw IS NOT NULL GROUP BY raw
+"""
+
+RECONCILE_FLOW_TOTALS_SQL = f"""
+WITH {FLOW_FILES_CTE},
+parsed AS (
+  SELECT path, line_no, client_type, sec_code, sector_name, market_type,
+         {", ".join(f"{accounting_number_sql(m)} AS {m}" for m in MEASURES)},
+         sec_code IS NOT NULL AND sector_name IS NOT NULL AND (client_type IS NULL OR client_type <> ' ') AS detail
+  FROM flow_files WHERE in_layout AND report_date IS NOT NULL
+),
+totals AS (
+  SELECT path, line_no, row_number() OVER (PARTITION BY path ORDER BY line_no) AS block_no,
+         lag(line_no, 1, -2147483648) OVER (PARTITION BY path ORDER BY line_no) AS prev_line,
+         {", ".join(f"coalesce({m}, 0) AS {m}" for m in MEASURES)}
+  FROM parsed WHERE market_type = 'TOTAL'
+),
+blocks AS (
+  SELECT t.path, CAST(t.block_no AS INTEGER) AS block_no, min(d.client_type) AS client_type,
+         count(d.line_no) AS detail_rows,
+         {", ".join(f"coalesce(sum(d.{m}), 0) - any_value(t.{m}) AS {m}_diff" for m in MEASURES)}
+  FROM totals t LEFT JOIN parsed d
+    ON d.path = t.path AND d.detail AND d.line_no > t.prev_line AND d.line_no < t.line_no
+  GROUP BY t.path, t.block_no
+),
+grand AS (
+  SELECT path, {", ".join(f"arg_max(coalesce({m}, 0), line_no) AS {m}" for m in MEASURES)}
+  FROM parsed WHERE market_type = 'GRAND-TOTAL' GROUP BY path
+),
+grand_blocks AS (
+  SELECT g.path, 0 AS block_no, CAST(NULL AS VARCHAR) AS client_type, count(d.line_no) AS detail_rows,
+         {", ".join(f"coalesce(sum(d.{m}), 0) - any_value(g.{m}) AS {m}_diff" for m in MEASURES)}
+  FROM grand g LEFT JOIN parsed d ON d.path = g.path AND d.detail
+  GROUP BY g.path
+)
+SELECT * FROM blocks UNION ALL SELECT * FROM grand_blocks
+"""
