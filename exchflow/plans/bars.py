@@ -44,10 +44,14 @@ def dated_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("date", parse_trade_date(F.col("trade_date"))).where(F.col("date").isNotNull())
 
 
-def resolve_symbols(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+def symbol_ids(stocks: DataFrame) -> DataFrame:
+    """(symbol, stock_id) with the greatest id per symbol: the join-side lookup, two columns wide."""
+    return stocks.groupBy("symbol").agg(F.max("stock_id").alias("stock_id"))
+
+
+def resolve_symbols(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Attach stock_id by exact symbol; unknown symbols are dropped."""
-    ids = bounded_broadcast(lookup.select("symbol", "stock_id"))
-    return rows.join(ids, "symbol", "inner")
+    return rows.join(bounded_broadcast(ids.select("symbol", "stock_id")), "symbol", "inner")
 
 
 def unknown_symbol_rows(rows: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def finish_bars(bars: DataFrame) -> DataFrame:
 
 
 def daily_bars(rows: DataFrame, stocks: DataFrame) -> DataFrame:
-    return finish_bars(one_bar_per_day(resolve_symbols(dated_rows(rows), symbol_lookup(stocks))))
+    return finish_bars(one_bar_per_day(resolve_symbols(dated_rows(rows), symbol_ids(stocks))))
 
 
 def load_daily_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +94,7 @@ def write_daily_bars(bars: DataFrame, path: str) -> None:
 def unresolved_symbols(spark: SparkSession, root: str) -> DataFrame:
     """History symbols with no listed stock, with rows, files and date span."""
     rows = read_table(spark, root, "price_history_rows")
-    unknown = unknown_symbol_rows(rows, stock_symbol_lookup(spark, root))
+    unknown = unknown_symbol_rows(rows, symbol_ids(read_table(spark, root, "listed_stocks")))
     parsed = parse_trade_date(F.col("trade_date"))
     return unknown.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -151,7 +155,7 @@ def append_bars_with_carryover(
     write_daily_bars(daily_bars(rows, stocks).where(F.col("date") < F.lit(cutoff)), table)
 
     new_rows = dated_rows(rows).where(F.col("date") >= F.lit(cutoff))
-    new_bars = one_bar_per_day(resolve_symbols(new_rows, symbol_lookup(stocks)))
+    new_bars = one_bar_per_day(resolve_symbols(new_rows, symbol_ids(stocks)))
     new_bars = carry_over(spark.read.parquet(table), new_bars)
     write_daily_bars(new_bars, table)
     return spark.read.parquet(table).where(F.col("date") >= F.lit(cutoff)).select(*BAR_COLUMNS)

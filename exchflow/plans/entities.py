@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exchflow.operators import bounded_broadcast
-from exchflow.plans.quotation import board_meetings, macro_view
+from exchflow.plans.quotation import board_meetings, macro_view, macro_view_wide
 from exchflow.session import read_table, work_folder
 
 STOCK_COLUMNS = [
@@ -91,7 +91,7 @@ def entity_tables(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame,
         "stock_id", "face_value", "lot_size", "shares_outstanding", "free_float_shares", "pct_free_float",
         "shareholders",
     )
-    macro = macro_view(spark, root).select("exchange_code", "market", "date", "metric", "value")
+    macro = macro_view_wide(macro_view(spark, root)).drop("doc_id", "c_ex_id")
     macro_ok, macro_orphans = check_foreign_key(macro, exchange, ["exchange_code"])
     names = stocks.select(F.col("company_name").alias("company"), "stock_id", "exchange_code")
     names = names.groupBy("company", "exchange_code").agg(F.max("stock_id").alias("stock_id"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from exchflow.functions import buyer_seller, decimal_text, integer_text, path_part, split_field
+from exchflow.functions import buyer_seller, decimal_text, integer_text, path_part
 from exchflow.functions.dates import parse_short_year_date
 from exchflow.operators.graph import connected_components
 from exchflow.plans.sql_fragments import decimal_sql, integer_sql, part_sql, short_year_sql
@@ -26,9 +26,11 @@ FIELD_NAMES = ["f_date", "f_settle", "f_member", "f_symbol", "f_company", "f_tur
 def report_body(lines: DataFrame) -> DataFrame:
     """Non-empty lines after the header, split into their eight raw fields."""
     body = lines.where((F.col("line_no") > HEADER_LINE) & (F.col("line") != ""))
-    fields = {n: split_field(F.col("line"), ",", i + 1) for i, n in enumerate(FIELD_NAMES)}
+    # Split each line once; fields are then plain array lookups.
+    split = body.select("path", "line_no", F.split("line", ",").alias("f"))
+    fields = {n: F.nullif(F.get(F.col("f"), i), F.lit("")) for i, n in enumerate(FIELD_NAMES)}
     has_null = F.greatest(*[F.col(n).isNull() for n in fields])
-    return body.select("path", "line_no", *[c.alias(n) for n, c in fields.items()]).withColumn(
+    return split.select("path", "line_no", *[c.alias(n) for n, c in fields.items()]).withColumn(
         "is_separator", has_null & parse_short_year_date(F.col("f_date")).isNull()
     )
 

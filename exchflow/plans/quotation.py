@@ -158,6 +158,31 @@ def macro_view_rows(pages: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
+# Printed macro-view labels and the warehouse column each one fills.
+MACRO_VIEW_COLUMNS = {
+    "No. of Listed Companies": "num_listed_companies",
+    "Listed Capital (m)": "listed_paid_up_capital",
+    "Market Capitalization (m)": "market_capitalization",
+    "Traded Volume": "traded_volume",
+    "Advancers": "advancers",
+    "Decliners": "decliners",
+    "Neutral": "neutral",
+    "Total Traded Companies": "total",
+}
+
+
+def macro_view_wide(macro: DataFrame) -> DataFrame:
+    """One row per document and board with one column per known metric (a pivot on fixed labels)."""
+    labels = list(MACRO_VIEW_COLUMNS)
+    wide = macro.groupBy("doc_id", "exchange_code", "date", "c_ex_id", "market").pivot("metric", labels).agg(
+        F.first("value")
+    )
+    return wide.select(
+        "doc_id", "exchange_code", "date", "c_ex_id", "market",
+        *[F.col(f"`{label}`").alias(name) for label, name in MACRO_VIEW_COLUMNS.items()],
+    )
+
+
 def macro_view(spark: SparkSession, root: str) -> DataFrame:
     """Macro-view metrics per board from section 1 of each quotation."""
     return macro_view_rows(read_table(spark, root, "pdf_pages"), read_table(spark, root, "grid_rows"))

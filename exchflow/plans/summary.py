@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exchflow.functions import decimal_text, integer_text, path_part, split_field
+from exchflow.functions import decimal_text, integer_text, path_part
 from exchflow.functions.dates import parse_long_month_date
 from exchflow.operators import distinct_copies, latest_per_key
 from exchflow.plans.bars import BARS_CTE, load_daily_bars
@@ -30,12 +30,14 @@ def parse_summary_lines(lines: DataFrame) -> DataFrame:
     """Typed bars of ``closing11.lis`` lines; stored copies count once, empty lines go."""
     members = lines.where((F.col("member") == SUMMARY_MEMBER) & (F.col("line") != ""))
     members = distinct_copies(members, ["archive", "member", "line_no"])
+    # Split each line once; fields are then plain array lookups.
+    split = members.select("archive", "line_no", F.split("line", r"\|").alias("f"))
 
     def field(i: int) -> F.Column:
-        return split_field(F.col("line"), r"\|", i)
+        return F.nullif(F.get(F.col("f"), i - 1), F.lit(""))
 
     sector = integer_text(field(3)).cast("int")
-    return members.select(
+    return split.select(
         "archive",
         "line_no",
         path_part(F.col("archive"), 1).alias("exchange_code"),

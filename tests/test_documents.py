@@ -127,3 +127,12 @@ def test_six_month_summary_starts_at_title_and_stops_after_section_14(spark):
     assert [(r["row_no"], r["month"], r["listed_capital_m"], r["all_share_index"]) for r in got] == [
         (3, "Feb 2024", 453996.82, 5.0)
     ]
+
+
+def test_macro_view_pivots_to_warehouse_columns(spark):
+    wide = quotation.macro_view_wide(quotation.macro_view(spark, ROOT))
+    long = quotation.macro_view(spark, ROOT)
+    assert wide.count() == long.select("doc_id", "market").distinct().count()
+    row = wide.where("market = 'Main Board'").orderBy("doc_id").first()
+    adv = long.where(f"doc_id = '{row['doc_id']}' AND market = 'Main Board' AND metric = 'Advancers'").first()
+    assert row["advancers"] == adv["value"]
