@@ -7,6 +7,29 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Settings for large clusters: runtime re-planning, skew splitting and input/shuffle sizing.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure(builder: SparkSession.Builder, shuffle_partitions: int) -> SparkSession.Builder:
+    """Apply ``CLUSTER_SETTINGS`` and a shuffle partition count to a session builder.
+
+    Size ``shuffle_partitions`` so one partition of the largest shuffle holds
+    128-256 MB; AQE coalesces smaller ones at runtime.
+    """
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read landing table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
