@@ -36,7 +36,7 @@ def parse_summary_lines(lines: DataFrame) -> DataFrame:
     def field(i: int) -> F.Column:
         return F.nullif(F.get(F.col("f"), i - 1), F.lit(""))
 
-    sector = integer_text(field(3)).cast("int")
+    sector = integer_text(field(3)).try_cast("int")
     return split.select(
         "archive",
         "line_no",
@@ -201,7 +201,7 @@ lines AS (
 typed AS (
   SELECT archive, line_no, {part_sql("archive", 1)} AS exchange_code,
          {long_month_sql(_field_sql(1))} AS date, {_field_sql(2)} AS symbol,
-         CAST({integer_sql(_field_sql(3))} AS INTEGER) AS sector_code, {_field_sql(4)} AS name,
+         TRY_CAST({integer_sql(_field_sql(3))} AS INTEGER) AS sector_code, {_field_sql(4)} AS name,
          {decimal_sql(_field_sql(5))} AS open, {decimal_sql(_field_sql(6))} AS high,
          {decimal_sql(_field_sql(7))} AS low, {decimal_sql(_field_sql(8))} AS close,
          {integer_sql(_field_sql(9))} AS volume, {decimal_sql(_field_sql(10))} AS ldcp
