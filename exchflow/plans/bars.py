@@ -199,21 +199,23 @@ def daily_returns(spark: SparkSession, root: str) -> DataFrame:
     return returns(load_daily_bars(spark, root))
 
 
-def rolling_volatility_20d(spark: SparkSession, root: str) -> DataFrame:
-    """Sample standard deviation of the last 20 returns (bars, not days), and annualised."""
-    w = Window.partitionBy("stock_id").orderBy("date").rowsBetween(-19, 0)
-    r = daily_returns(spark, root)
-    vol = F.when(F.count("ret").over(w) == 20, F.stddev_samp("ret").over(w))
-    return r.select("stock_id", "date", vol.alias("vol_20")).withColumn(
-        "ann_vol_20", F.col("vol_20") * F.lit(math.sqrt(252))
+def rolling_volatility(rets: DataFrame, bars: int = 20) -> DataFrame:
+    """Sample standard deviation of the last ``bars`` returns (bars, not days), and annualised."""
+    w = Window.partitionBy("stock_id").orderBy("date").rowsBetween(-(bars - 1), 0)
+    vol = F.when(F.count("ret").over(w) == bars, F.stddev_samp("ret").over(w))
+    return rets.select("stock_id", "date", vol.alias(f"vol_{bars}")).withColumn(
+        f"ann_vol_{bars}", F.col(f"vol_{bars}") * F.lit(math.sqrt(252))
     )
 
 
-def moving_averages(spark: SparkSession, root: str) -> DataFrame:
+def rolling_volatility_20d(spark: SparkSession, root: str) -> DataFrame:
+    return rolling_volatility(daily_returns(spark, root), 20)
+
+
+def with_moving_averages(bars: DataFrame) -> DataFrame:
     """20- and 50-bar moving averages of close and whether close is above the 50-bar one."""
     base = Window.partitionBy("stock_id").orderBy("date")
     w20, w50 = base.rowsBetween(-19, 0), base.rowsBetween(-49, 0)
-    bars = load_daily_bars(spark, root)
     out = bars.select(
         "stock_id",
         "date",
@@ -224,6 +226,10 @@ def moving_averages(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("above_ma_50", F.col("close") > F.col("ma_50"))
 
 
+def moving_averages(spark: SparkSession, root: str) -> DataFrame:
+    return with_moving_averages(load_daily_bars(spark, root))
+
+
 def weekdays_between(first: F.Column, last: F.Column) -> F.Column:
     """Number of Monday-to-Friday dates from ``first`` to ``last`` inclusive (closed form)."""
     n = F.datediff(last, first) + 1
@@ -233,17 +239,15 @@ def weekdays_between(first: F.Column, last: F.Column) -> F.Column:
     return (F.floor(n / 7) * 5 + extra).cast("bigint")
 
 
-def stock_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Bars loaded per listed stock and weekdays inside its span that lack a bar."""
-    bars = load_daily_bars(spark, root)
+def coverage(bars: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Bars per listed stock and the weekdays inside its span that lack a bar."""
     per_stock = bars.groupBy("stock_id").agg(
         F.count(F.lit(1)).alias("bars"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.count(F.when(F.col("day") < 5, 1)).alias("weekday_bars"),
     )
-    stocks = read_table(spark, root, "listed_stocks").select("stock_id", "symbol")
-    joined = stocks.join(per_stock, "stock_id", "left")
+    joined = stocks.select("stock_id", "symbol").join(per_stock, "stock_id", "left")
     return joined.select(
         "stock_id",
         "symbol",
@@ -256,12 +260,15 @@ def stock_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def close_trend_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Least-squares fit of log close on days since 2019-01-01, per stock."""
-    bars = load_daily_bars(spark, root).where(F.col("close") > 0)
-    xy = bars.select(
+def stock_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return coverage(load_daily_bars(spark, root), read_table(spark, root, "listed_stocks"))
+
+
+def trend_fit(bars: DataFrame, origin: dt.date = TREND_ORIGIN) -> DataFrame:
+    """Least-squares fit of log close on days since ``origin``, per stock (bars with close > 0)."""
+    xy = bars.where(F.col("close") > 0).select(
         "stock_id",
-        F.datediff(F.col("date"), F.lit(TREND_ORIGIN)).cast("double").alias("x"),
+        F.datediff(F.col("date"), F.lit(origin)).cast("double").alias("x"),
         F.ln("close").alias("y"),
     )
     fit = xy.groupBy("stock_id").agg(
@@ -278,6 +285,10 @@ def close_trend_fit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def close_trend_fit(spark: SparkSession, root: str) -> DataFrame:
+    return trend_fit(load_daily_bars(spark, root))
+
+
 _LOOKUP_CTE = """lookup AS (
   SELECT symbol, max(stock_id) AS stock_id FROM listed_stocks GROUP BY symbol
 )"""

@@ -123,24 +123,24 @@ def flow_file_dates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def flow_row_counts(spark: SparkSession, root: str) -> DataFrame:
+def count_rows(flows: DataFrame) -> DataFrame:
     """Cleaned rows per exchange, kind and report date."""
-    return (
-        clean_investor_flows(spark, root)
-        .groupBy("exchange_code", "kind", "date")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    return flows.groupBy("exchange_code", "kind", "date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def flow_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return count_rows(clean_investor_flows(spark, root))
+
+
+def first_rows(flows: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows by (date, path, line_no): a top-k, not a full sort."""
+    return flows.orderBy("date", "path", "line_no").limit(n).select(
+        "path", "line_no", "date", "client_type", "sec_code", "market_type", "net_volume", "net_value"
     )
 
 
 def preview_flows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """The first ``n`` cleaned rows by (date, path, line_no): a top-k, not a full sort."""
-    return (
-        clean_investor_flows(spark, root)
-        .orderBy("date", "path", "line_no")
-        .limit(n)
-        .select("path", "line_no", "date", "client_type", "sec_code", "market_type",
-                "net_volume", "net_value")
-    )
+    return first_rows(clean_investor_flows(spark, root), n)
 
 
 def accounting_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -222,10 +222,10 @@ def reconcile_flow_totals(spark: SparkSession, root: str) -> DataFrame:
     return blocks.unionByName(grand_blocks)
 
 
-def net_flows_monthly(spark: SparkSession, root: str) -> DataFrame:
+def monthly_net(flows: DataFrame) -> DataFrame:
     """Monthly flow sums by exchange, kind, client type and sector."""
     keys = ["exchange_code", "kind", "year", "month", "client_type", "sec_code"]
-    return clean_investor_flows(spark, root).groupBy(*keys).agg(
+    return flows.groupBy(*keys).agg(
         F.sum("buy_value").alias("buy_value"),
         F.sum("sell_value").alias("sell_value"),
         F.sum("net_value").alias("net_value"),
@@ -235,6 +235,10 @@ def net_flows_monthly(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def net_flows_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_net(clean_investor_flows(spark, root))
+
+
 def daily_net_by_kind(flows: DataFrame) -> DataFrame:
     """Per exchange and date: foreign (fipi) and local (lipi) net value."""
     return flows.groupBy("exchange_code", "date").agg(
@@ -243,15 +247,14 @@ def daily_net_by_kind(flows: DataFrame) -> DataFrame:
     )
 
 
-def foreign_flow_streaks(spark: SparkSession, root: str) -> DataFrame:
-    """Runs of at least two consecutive report days with positive foreign net buying.
+def buying_streaks(flows: DataFrame, kind: str = "fipi", min_days: int = 2) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive report days with positive net buying by ``kind``.
 
     The window runs over one row per exchange and report day, so its
     partitions are bounded by the calendar, not by report volume.
     """
     days = (
-        clean_investor_flows(spark, root)
-        .where(F.col("kind") == "fipi")
+        flows.where(F.col("kind") == kind)
         .groupBy("exchange_code", "date")
         .agg(F.sum("net_value").alias("day_net"))
     )
@@ -265,11 +268,16 @@ def foreign_flow_streaks(spark: SparkSession, root: str) -> DataFrame:
             F.count(F.lit(1)).cast("int").alias("days"),
             F.sum("day_net").alias("total_net"),
         )
-        .where(F.col("days") >= 2)
+        .where(F.col("days") >= min_days)
         .drop("__island")
     )
 
 
+def foreign_flow_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive report days on which foreign investors were net buyers."""
+    return buying_streaks(clean_investor_flows(spark, root))
+
+
 # Reference SQL (DuckDB) for the jobs above, over the landing tables as views.
 
 CLEAN_INVESTOR_FLOWS_SQL = f"WITH {CLEAN_FLOWS_CTE} SELECT * FROM clean"

@@ -112,12 +112,13 @@ def all_trades(lines: DataFrame) -> DataFrame:
     return broker.select(*cols).unionByName(client.select(*cols))
 
 
-def top_off_market_symbols(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
-    """The ``top`` symbols by off-market value per exchange and month (a ranked report)."""
-    deals = all_trades(read_table(spark, root, "off_market_lines")).where(
-        F.col("trade_date").isNotNull() & F.col("symbol_code").isNotNull()
-    )
-    per_symbol = deals.groupBy(
+def top_symbols(deals: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` symbols by deal value per exchange and month (a ranked report).
+
+    The ranking window runs over one row per symbol and month.
+    """
+    dated = deals.where(F.col("trade_date").isNotNull() & F.col("symbol_code").isNotNull())
+    per_symbol = dated.groupBy(
         "exchange_code", F.year("trade_date").alias("year"), F.month("trade_date").alias("month"), "symbol_code"
     ).agg(
         F.coalesce(F.sum("trade_value"), F.lit(0)).cast("bigint").alias("total_value"),
@@ -131,11 +132,12 @@ def top_off_market_symbols(spark: SparkSession, root: str, top: int = 10) -> Dat
     )
 
 
-def member_off_market_activity(spark: SparkSession, root: str) -> DataFrame:
+def top_off_market_symbols(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    return top_symbols(all_trades(read_table(spark, root, "off_market_lines")), top)
+
+
+def member_activity(broker: DataFrame, client: DataFrame) -> DataFrame:
     """Deals and value per member firm as buyer, seller and client-deal reporter."""
-    lines = read_table(spark, root, "off_market_lines")
-    broker = broker_trades(lines)
-    client = client_trades(lines)
     roles = (
         broker.select("exchange_code", F.col("buyer").alias("member_code"), F.lit("bought").alias("role"), "trade_value")
         .unionByName(broker.select("exchange_code", F.col("seller").alias("member_code"), F.lit("sold").alias("role"), "trade_value"))
@@ -150,15 +152,20 @@ def member_off_market_activity(spark: SparkSession, root: str) -> DataFrame:
     return roles.groupBy("exchange_code", "member_code").agg(*aggs)
 
 
-def off_market_price_deviation(spark: SparkSession, root: str) -> DataFrame:
-    """Each deal's rate against the same day's ready-market close of its symbol."""
-    deals = all_trades(read_table(spark, root, "off_market_lines")).where(
+def member_off_market_activity(spark: SparkSession, root: str) -> DataFrame:
+    lines = read_table(spark, root, "off_market_lines")
+    return member_activity(broker_trades(lines), client_trades(lines))
+
+
+def price_deviation(deals: DataFrame, closes: DataFrame) -> DataFrame:
+    """Each deal's rate against the same day's ready close of its symbol (``closes`` as from ``latest_ready``)."""
+    priced = deals.where(
         F.col("trade_date").isNotNull() & F.col("symbol_code").isNotNull() & F.col("rate").isNotNull()
     )
-    closes = latest_ready_close(spark, root).select(
+    ready = closes.select(
         "exchange_code", F.col("date").alias("trade_date"), F.col("symbol").alias("symbol_code"), "close"
     )
-    matched = deals.join(closes, ["exchange_code", "trade_date", "symbol_code"]).where(
+    matched = priced.join(ready, ["exchange_code", "trade_date", "symbol_code"]).where(
         F.col("close").isNotNull() & (F.col("close") != 0)
     )
     return matched.select(
@@ -167,9 +174,12 @@ def off_market_price_deviation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def counterparty_groups(spark: SparkSession, root: str) -> DataFrame:
+def off_market_price_deviation(spark: SparkSession, root: str) -> DataFrame:
+    return price_deviation(all_trades(read_table(spark, root, "off_market_lines")), latest_ready_close(spark, root))
+
+
+def counterparties(broker: DataFrame) -> DataFrame:
     """Connected networks of member firms linked by broker-to-broker deals, per exchange."""
-    broker = off_market_broker_trades(spark, root)
     nodes = broker.select("exchange_code", F.col("buyer").alias("node")).unionByName(
         broker.select("exchange_code", F.col("seller").alias("node"))
     ).where(F.col("node").isNotNull())
@@ -183,6 +193,10 @@ def counterparty_groups(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def counterparty_groups(spark: SparkSession, root: str) -> DataFrame:
+    return counterparties(off_market_broker_trades(spark, root))
+
+
 def _f(i: int) -> str:
     return f"nullif(string_split(line, ',')[{i}], '')"
 

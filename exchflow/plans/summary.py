@@ -74,13 +74,18 @@ def write_market_tables(bars: DataFrame, folder: str, mode: str = "append") -> N
     future.write.mode(mode).partitionBy("exchange_code").parquet(f"{folder}/future_market")
 
 
+def ready_only(bars: DataFrame) -> DataFrame:
+    """Ready-market bars with a trade date."""
+    return bars.where((F.col("board") == "ready") & F.col("date").isNotNull())
+
+
 def ready_rows(spark: SparkSession, root: str) -> DataFrame:
-    return market_summary(spark, root).where((F.col("board") == "ready") & F.col("date").isNotNull())
+    return ready_only(market_summary(spark, root))
 
 
-def latest_ready_close(spark: SparkSession, root: str) -> DataFrame:
+def latest_ready(bars: DataFrame) -> DataFrame:
     """One ready close per exchange, date and symbol: the greatest archive, then line."""
-    ready = ready_rows(spark, root).where(F.col("symbol").isNotNull())
+    ready = ready_only(bars).where(F.col("symbol").isNotNull())
     return latest_per_key(
         ready.select("exchange_code", "date", "symbol", "archive", "line_no", "close"),
         ["exchange_code", "date", "symbol"],
@@ -88,14 +93,17 @@ def latest_ready_close(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def summary_history_mismatch(spark: SparkSession, root: str) -> DataFrame:
+def latest_ready_close(spark: SparkSession, root: str) -> DataFrame:
+    return latest_ready(market_summary(spark, root))
+
+
+def history_mismatch(bars: DataFrame, daily: DataFrame, stocks: DataFrame) -> DataFrame:
     """Summary closes that disagree with the history close of the same symbol and day."""
-    ready = ready_rows(spark, root).where(F.col("symbol").isNotNull() & F.col("close").isNotNull())
+    ready = ready_only(bars).where(F.col("symbol").isNotNull() & F.col("close").isNotNull())
     summary = latest_per_key(
         ready.select("symbol", "date", "archive", "line_no", "close"), ["symbol", "date"], ["archive", "line_no"]
     ).select("symbol", "date", F.col("close").alias("summary_close"))
-    symbols = read_table(spark, root, "listed_stocks").select("stock_id", "symbol")
-    history = load_daily_bars(spark, root).join(symbols, "stock_id").select(
+    history = daily.join(stocks.select("stock_id", "symbol"), "stock_id").select(
         "symbol", "date", F.col("close").alias("history_close")
     )
     pairs = summary.join(history, ["symbol", "date"])
@@ -105,9 +113,15 @@ def summary_history_mismatch(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def sector_daily_turnover(spark: SparkSession, root: str) -> DataFrame:
+def summary_history_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return history_mismatch(
+        market_summary(spark, root), load_daily_bars(spark, root), read_table(spark, root, "listed_stocks")
+    )
+
+
+def sector_turnover(ready: DataFrame) -> DataFrame:
     """Lines, volume, traded value and direction counts per exchange, day and sector."""
-    return ready_rows(spark, root).groupBy("exchange_code", "date", "sector_code").agg(
+    return ready.groupBy("exchange_code", "date", "sector_code").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("volume").alias("volume"),
         F.coalesce(F.sum(F.col("close") * F.col("volume")), F.lit(0.0)).alias("traded_value"),
@@ -116,7 +130,12 @@ def sector_daily_turnover(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sector_daily_turnover(spark: SparkSession, root: str) -> DataFrame:
+    return sector_turnover(ready_rows(spark, root))
+
+
 def breadth(ready: DataFrame) -> DataFrame:
+    """Advancing, declining, unchanged and no-data instruments per exchange and day."""
     counts = ready.groupBy("exchange_code", "date").agg(
         F.count(F.when(F.col("close") > F.col("ldcp"), 1)).alias("advancers"),
         F.count(F.when(F.col("close") < F.col("ldcp"), 1)).alias("decliners"),
@@ -131,13 +150,11 @@ def breadth(ready: DataFrame) -> DataFrame:
 
 
 def market_breadth(spark: SparkSession, root: str) -> DataFrame:
-    """Advancing, declining, unchanged and no-data instruments per exchange and day."""
     return breadth(ready_rows(spark, root))
 
 
-def futures_basis(spark: SparkSession, root: str) -> DataFrame:
+def basis(bars: DataFrame) -> DataFrame:
     """Futures close minus the underlying's ready close, per exchange, day and contract."""
-    bars = market_summary(spark, root)
     fut = bars.where(
         (F.col("board") == "future") & F.col("date").isNotNull() & F.col("symbol").contains("-")
     )
@@ -151,33 +168,41 @@ def futures_basis(spark: SparkSession, root: str) -> DataFrame:
         F.substring_index("symbol", "-", -1).alias("contract"),
         F.col("close").alias("future_close"),
     )
-    ready = latest_ready_close(spark, root).select(
+    ready = latest_ready(bars).select(
         "exchange_code", "date", F.col("symbol").alias("underlying"), F.col("close").alias("ready_close")
     )
     joined = fut.join(ready, ["exchange_code", "date", "underlying"])
-    basis = F.col("future_close") - F.col("ready_close")
+    diff = F.col("future_close") - F.col("ready_close")
     return joined.select(
         "exchange_code", "date", "symbol", "underlying", "contract", "sector_code",
-        "future_close", "ready_close", basis.alias("basis"),
-        F.when(F.col("ready_close") != 0, basis / F.col("ready_close")).alias("basis_pct"),
+        "future_close", "ready_close", diff.alias("basis"),
+        F.when(F.col("ready_close") != 0, diff / F.col("ready_close")).alias("basis_pct"),
     )
 
 
-def approx_distinct_symbols(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def futures_basis(spark: SparkSession, root: str) -> DataFrame:
+    return basis(market_summary(spark, root))
+
+
+def distinct_symbols(bars: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct symbols per exchange, board and month."""
-    bars = market_summary(spark, root).where(F.col("date").isNotNull() & F.col("symbol").isNotNull())
-    return bars.groupBy(
+    dated = bars.where(F.col("date").isNotNull() & F.col("symbol").isNotNull())
+    return dated.groupBy(
         "exchange_code", "board", F.year("date").alias("year"), F.month("date").alias("month")
     ).agg(F.approx_count_distinct("symbol", rsd).cast("double").alias("symbols"))
 
 
-def turnover_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+def approx_distinct_symbols(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    return distinct_symbols(market_summary(spark, root), rsd)
+
+
+def value_quantiles(bars: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th/90th/99th percentile of per-line traded value per exchange and sector."""
-    bars = market_summary(spark, root).where(
+    ready = bars.where(
         (F.col("board") == "ready") & F.col("close").isNotNull() & F.col("volume").isNotNull()
     )
     tv = F.col("close") * F.col("volume")
-    q = bars.groupBy("exchange_code", "sector_code").agg(
+    q = ready.groupBy("exchange_code", "sector_code").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(tv, [0.5, 0.9, 0.99], accuracy).alias("q"),
         F.max(tv).alias("max_value"),
@@ -189,6 +214,10 @@ def turnover_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -
     )
 
 
+def turnover_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    return value_quantiles(market_summary(spark, root), accuracy)
+
+
 def _field_sql(i: int) -> str:
     return f"nullif(string_split(line, '|')[{i}], '')"
 
