@@ -26,6 +26,8 @@ BAR_COLUMNS = [
 ]
 
 TREND_ORIGIN = dt.date(2019, 1, 1)
+# Exact type for sums of prices printed with a few decimals.
+PRICE_DECIMAL = "decimal(20,6)"
 
 
 def symbol_lookup(stocks: DataFrame) -> DataFrame:
@@ -213,17 +215,30 @@ def rolling_volatility_20d(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_moving_averages(bars: DataFrame) -> DataFrame:
-    """20- and 50-bar moving averages of close and whether close is above the 50-bar one."""
+    """20- and 50-bar moving averages of close and whether close is above the 50-bar one.
+
+    Window sums run in decimal, so "close above its average" is decided
+    exactly (``close * 50 > sum``) instead of on a rounded float mean.
+    """
     base = Window.partitionBy("stock_id").orderBy("date")
     w20, w50 = base.rowsBetween(-19, 0), base.rowsBetween(-49, 0)
+    exact = F.col("close").try_cast(PRICE_DECIMAL)
     out = bars.select(
         "stock_id",
         "date",
         "close",
-        F.when(F.count("close").over(w20) == 20, F.avg("close").over(w20)).alias("ma_20"),
-        F.when(F.count("close").over(w50) == 50, F.avg("close").over(w50)).alias("ma_50"),
+        exact.alias("__close"),
+        F.when(F.count("close").over(w20) == 20, F.sum(exact).over(w20)).alias("__sum20"),
+        F.when(F.count("close").over(w50) == 50, F.sum(exact).over(w50)).alias("__sum50"),
+    )
+    return out.select(
+        "stock_id",
+        "date",
+        "close",
+        (F.col("__sum20") / 20).cast("double").alias("ma_20"),
+        (F.col("__sum50") / 50).cast("double").alias("ma_50"),
+        (F.col("__close") * 50 > F.col("__sum50")).alias("above_ma_50"),
     )
-    return out.withColumn("above_ma_50", F.col("close") > F.col("ma_50"))
 
 
 def moving_averages(spark: SparkSession, root: str) -> DataFrame:
@@ -378,16 +393,16 @@ FROM w
 MOVING_AVERAGES_SQL = f"""
 WITH {BARS_CTE},
 w AS (
-  SELECT stock_id, date, close,
+  SELECT stock_id, date, close, TRY_CAST(close AS DECIMAL(20, 6)) AS exact,
          count(close) OVER (PARTITION BY stock_id ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS n20,
-         avg(close) OVER (PARTITION BY stock_id ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS a20,
+         sum(TRY_CAST(close AS DECIMAL(20, 6))) OVER (PARTITION BY stock_id ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS s20,
          count(close) OVER (PARTITION BY stock_id ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS n50,
-         avg(close) OVER (PARTITION BY stock_id ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS a50
+         sum(TRY_CAST(close AS DECIMAL(20, 6))) OVER (PARTITION BY stock_id ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS s50
   FROM bars
 )
-SELECT stock_id, date, close, CASE WHEN n20 = 20 THEN a20 END AS ma_20,
-       CASE WHEN n50 = 50 THEN a50 END AS ma_50,
-       close > CASE WHEN n50 = 50 THEN a50 END AS above_ma_50
+SELECT stock_id, date, close, CASE WHEN n20 = 20 THEN CAST(s20 AS DOUBLE) / 20 END AS ma_20,
+       CASE WHEN n50 = 50 THEN CAST(s50 AS DOUBLE) / 50 END AS ma_50,
+       CASE WHEN n50 = 50 THEN exact * 50 > s50 END AS above_ma_50
 FROM w
 """
 

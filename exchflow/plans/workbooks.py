@@ -132,15 +132,20 @@ def index_weight_check(spark: SparkSession, root: str) -> DataFrame:
     """Whether each composition file's constituent weights add up to 100%."""
     rows = index_composition(spark, root)
     member = F.col("symbol").isNotNull() & (F.col("symbol") != "Total")
+    # Weights are summed in decimal so the 0.01 tolerance is decided exactly, whatever the order.
+    exact = F.when(member, F.col("idx_wt_pct").try_cast("decimal(20,6)"))
     out = rows.groupBy("doc_id").agg(
         F.first("exchange_code").alias("exchange_code"),
         F.first("date").alias("date"),
         F.count(F.when(member, 1)).alias("constituents"),
-        F.coalesce(F.sum(F.when(member, F.col("idx_wt_pct"))), F.lit(0.0)).alias("weight_sum"),
+        F.coalesce(F.sum(exact), F.lit(0).cast("decimal(30,6)")).alias("__sum"),
         F.count(F.when(member & F.col("idx_wt_pct").isNull(), 1)).alias("missing_weights"),
     )
-    return out.withColumn(
-        "ok", (F.col("missing_weights") == 0) & (F.abs(F.col("weight_sum") - 100) <= 0.01)
+    return out.select(
+        "doc_id", "exchange_code", "date", "constituents",
+        F.col("__sum").cast("double").alias("weight_sum"),
+        "missing_weights",
+        ((F.col("missing_weights") == 0) & (F.abs(F.col("__sum") - 100) <= F.lit(0.01).cast("decimal(4,2)"))).alias("ok"),
     )
 
 
@@ -188,15 +193,17 @@ WHERE starts_with(string_split(doc_id, '/')[-1], 'fut_opn_int') AND sheet_or_pag
   AND cells[6] IS NOT NULL AND cells[7] IS NOT NULL AND cells[8] IS NOT NULL
 """
 
-INDEX_WEIGHT_CHECK_SQL = f"""WITH {INDEX_COMPOSITION_CTE}
-SELECT doc_id, any_value(exchange_code) AS exchange_code, any_value(date) AS date,
-       count(*) FILTER (WHERE symbol IS NOT NULL AND symbol <> 'Total') AS constituents,
-       coalesce(sum(idx_wt_pct) FILTER (WHERE symbol IS NOT NULL AND symbol <> 'Total'), 0) AS weight_sum,
-       count(*) FILTER (WHERE symbol IS NOT NULL AND symbol <> 'Total' AND idx_wt_pct IS NULL) AS missing_weights,
-       count(*) FILTER (WHERE symbol IS NOT NULL AND symbol <> 'Total' AND idx_wt_pct IS NULL) = 0
-         AND abs(coalesce(sum(idx_wt_pct) FILTER (WHERE symbol IS NOT NULL AND symbol <> 'Total'), 0) - 100) <= 0.01
-         AS ok
-FROM composition GROUP BY doc_id
+INDEX_WEIGHT_CHECK_SQL = f"""WITH {INDEX_COMPOSITION_CTE},
+sums AS (
+  SELECT doc_id, any_value(exchange_code) AS exchange_code, any_value(date) AS date,
+         count(*) FILTER (WHERE symbol IS NOT NULL AND symbol <> 'Total') AS constituents,
+         coalesce(sum(TRY_CAST(idx_wt_pct AS DECIMAL(20, 6))) FILTER (WHERE symbol IS NOT NULL AND symbol <> 'Total'), 0) AS s,
+         count(*) FILTER (WHERE symbol IS NOT NULL AND symbol <> 'Total' AND idx_wt_pct IS NULL) AS missing_weights
+  FROM composition GROUP BY doc_id
+)
+SELECT doc_id, exchange_code, date, constituents, CAST(s AS DOUBLE) AS weight_sum, missing_weights,
+       missing_weights = 0 AND abs(s - 100) <= 0.01 AS ok
+FROM sums
 """
 
 INDEX_WEIGHT_CHANGES_SQL = f"""WITH {INDEX_COMPOSITION_CTE},
