@@ -9,7 +9,7 @@ large report never has to sit in one window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exchflow.functions import buyer_seller, decimal_text, integer_text, path_part
@@ -48,70 +48,66 @@ def section_marks(body: DataFrame) -> DataFrame:
     return seps.join(headers, "path", "left")
 
 
-def _typed() -> list[Column]:
-    return [
+DEAL_COLUMNS = [
+    "path", "line_no", "section", "exchange_code", "trade_date", "settlement_date", "buyer", "seller",
+    "member_code", "symbol_code", "company", "turnover", "rate", "trade_value",
+]
+BROKER_COLUMNS = [c for c in DEAL_COLUMNS if c not in ("section", "member_code")]
+CLIENT_COLUMNS = [c for c in DEAL_COLUMNS if c not in ("section", "buyer", "seller")]
+
+
+def all_trades(lines: DataFrame) -> DataFrame:
+    """Both sections in one pass: every deal line labelled ``broker`` or ``client``.
+
+    Broker deals are the lines before the separator (all lines when there is
+    none); client deals are the lines after the repeated header that follows
+    it.  Buyer and seller are filled for broker deals, member_code for client
+    deals.
+    """
+    body = report_body(lines)
+    rows = body.join(section_marks(body), "path", "left")
+    section = F.when(
+        F.col("separator").isNull() | (F.col("line_no") < F.col("separator")), F.lit("broker")
+    ).when(F.col("client_header").isNotNull() & (F.col("line_no") > F.col("client_header")), F.lit("client"))
+    rows = rows.withColumn("section", section).where(F.col("section").isNotNull())
+    buyer, seller = buyer_seller(F.col("f_member"))
+    is_broker = F.col("section") == "broker"
+    return rows.select(
         "path",
         "line_no",
+        "section",
         path_part(F.col("path"), 1).alias("exchange_code"),
         parse_short_year_date(F.col("f_date")).alias("trade_date"),
         parse_short_year_date(F.col("f_settle")).alias("settlement_date"),
-    ]
-
-
-def _measures() -> list[Column]:
-    return [
+        F.when(is_broker, buyer).alias("buyer"),
+        F.when(is_broker, seller).alias("seller"),
+        F.when(~is_broker, F.col("f_member")).alias("member_code"),
         F.col("f_symbol").alias("symbol_code"),
         F.col("f_company").alias("company"),
         integer_text(F.col("f_turnover")).alias("turnover"),
         decimal_text(F.col("f_rate")).alias("rate"),
         integer_text(F.col("f_value")).alias("trade_value"),
-    ]
+    )
 
 
 def broker_trades(lines: DataFrame) -> DataFrame:
-    body = report_body(lines)
-    marks = section_marks(body)
-    rows = body.join(marks, "path", "left").where(
-        F.col("separator").isNull() | (F.col("line_no") < F.col("separator"))
-    )
-    buyer, seller = buyer_seller(F.col("f_member"))
-    return rows.select(*_typed(), buyer.alias("buyer"), seller.alias("seller"), *_measures())
+    """Typed broker-to-broker deals with buyer and seller member codes."""
+    return all_trades(lines).where(F.col("section") == "broker").select(*BROKER_COLUMNS)
 
 
 def client_trades(lines: DataFrame) -> DataFrame:
-    body = report_body(lines)
-    marks = section_marks(body).where(F.col("client_header").isNotNull())
-    rows = body.join(marks, "path").where(F.col("line_no") > F.col("client_header"))
-    return rows.select(*_typed(), F.col("f_member").alias("member_code"), *_measures())
+    """Typed client-to-client deals with the reporting member's code."""
+    return all_trades(lines).where(F.col("section") == "client").select(*CLIENT_COLUMNS)
 
 
 def off_market_broker_trades(spark: SparkSession, root: str) -> DataFrame:
-    """Typed broker-to-broker deals with buyer and seller member codes."""
     return broker_trades(read_table(spark, root, "off_market_lines"))
 
 
 def off_market_client_trades(spark: SparkSession, root: str) -> DataFrame:
-    """Typed client-to-client deals."""
     return client_trades(read_table(spark, root, "off_market_lines"))
 
 
-def all_trades(lines: DataFrame) -> DataFrame:
-    """Both sections in one table with a ``section`` column."""
-    broker = broker_trades(lines).withColumn("section", F.lit("broker")).withColumn(
-        "member_code", F.lit(None).cast("string")
-    )
-    client = client_trades(lines).withColumns(
-        {
-            "section": F.lit("client"),
-            "buyer": F.lit(None).cast("string"),
-            "seller": F.lit(None).cast("string"),
-        }
-    )
-    cols = ["path", "line_no", "section", "exchange_code", "trade_date", "settlement_date", "buyer",
-            "seller", "member_code", "symbol_code", "company", "turnover", "rate", "trade_value"]
-    return broker.select(*cols).unionByName(client.select(*cols))
-
-
 def top_symbols(deals: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` symbols by deal value per exchange and month (a ranked report).
 
@@ -136,14 +132,19 @@ def top_off_market_symbols(spark: SparkSession, root: str, top: int = 10) -> Dat
     return top_symbols(all_trades(read_table(spark, root, "off_market_lines")), top)
 
 
-def member_activity(broker: DataFrame, client: DataFrame) -> DataFrame:
-    """Deals and value per member firm as buyer, seller and client-deal reporter."""
-    roles = (
-        broker.select("exchange_code", F.col("buyer").alias("member_code"), F.lit("bought").alias("role"), "trade_value")
-        .unionByName(broker.select("exchange_code", F.col("seller").alias("member_code"), F.lit("sold").alias("role"), "trade_value"))
-        .unionByName(client.select("exchange_code", "member_code", F.lit("client").alias("role"), "trade_value"))
-        .where(F.col("member_code").isNotNull())
-    )
+def member_activity(deals: DataFrame) -> DataFrame:
+    """Deals and value per member firm as buyer, seller and client-deal reporter (``deals`` as from ``all_trades``)."""
+    roles = deals.select(
+        "exchange_code",
+        "trade_value",
+        F.explode(
+            F.array(
+                F.struct(F.col("buyer").alias("member_code"), F.lit("bought").alias("role")),
+                F.struct(F.col("seller").alias("member_code"), F.lit("sold").alias("role")),
+                F.struct(F.col("member_code").alias("member_code"), F.lit("client").alias("role")),
+            )
+        ).alias("r"),
+    ).select("exchange_code", "trade_value", "r.member_code", "r.role").where(F.col("member_code").isNotNull())
     aggs = []
     for role in ("bought", "sold", "client"):
         is_role = F.col("role") == role
@@ -153,8 +154,7 @@ def member_activity(broker: DataFrame, client: DataFrame) -> DataFrame:
 
 
 def member_off_market_activity(spark: SparkSession, root: str) -> DataFrame:
-    lines = read_table(spark, root, "off_market_lines")
-    return member_activity(broker_trades(lines), client_trades(lines))
+    return member_activity(all_trades(read_table(spark, root, "off_market_lines")))
 
 
 def price_deviation(deals: DataFrame, closes: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from exchflow.functions.dates import parse_iso_date
 from exchflow.plans.daily import DAILY_TABLES, content_tables, daily_tables, rows_per_file
 from exchflow.plans.flows import CLEAN_COLUMNS, clean_flows
 from exchflow.plans.landing import route
-from exchflow.plans.off_market import all_trades
+from exchflow.plans.off_market import DEAL_COLUMNS, all_trades
 from exchflow.plans.summary import SUMMARY_COLUMNS, SUMMARY_MEMBER, parse_summary_lines
 from exchflow.session import read_table, work_folder
 
@@ -223,10 +223,7 @@ def stream_market_summary(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-OFF_MARKET_COLUMNS = [
-    "path", "line_no", "section", "exchange_code", "trade_date", "settlement_date", "buyer", "seller",
-    "member_code", "symbol_code", "company", "turnover", "rate", "trade_value",
-]
+OFF_MARKET_COLUMNS = DEAL_COLUMNS
 
 
 def stream_off_market_trades(spark: SparkSession, root: str) -> DataFrame:
