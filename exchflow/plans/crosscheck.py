@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exchflow.plans.flows import clean_investor_flows, daily_net_by_kind
-from exchflow.plans.quotation import macro_view
+from exchflow.plans.quotation import MACRO_VIEW_SQL, macro_view
 from exchflow.plans.sql_fragments import CLEAN_FLOWS_CTE
 from exchflow.plans.summary import SUMMARY_CTE, market_breadth
 
@@ -63,3 +63,23 @@ breadth AS (
 SELECT n.exchange_code, n.date, n.foreign_net, n.local_net, b.advancers, b.decliners
 FROM nets n JOIN breadth b USING (exchange_code, date)
 """
+
+MACRO_BREADTH_CHECK_SQL = f"""WITH {SUMMARY_CTE},
+printed AS (
+  SELECT doc_id, any_value(exchange_code) AS exchange_code, any_value(date) AS date,
+         max(value) FILTER (WHERE metric = 'Advancers') AS printed_advancers,
+         max(value) FILTER (WHERE metric = 'Decliners') AS printed_decliners
+  FROM ({MACRO_VIEW_SQL}) WHERE market = 'Main Board' AND metric IN ('Advancers', 'Decliners')
+  GROUP BY doc_id HAVING count(DISTINCT metric) = 2
+),
+breadth AS (
+  SELECT exchange_code, date, count(*) FILTER (WHERE close > ldcp) AS computed_advancers,
+         count(*) FILTER (WHERE close < ldcp) AS computed_decliners
+  FROM summary WHERE board = 'ready' AND date IS NOT NULL GROUP BY ALL
+)
+SELECT p.doc_id, p.exchange_code, p.date, p.printed_advancers, p.printed_decliners, b.computed_advancers,
+       b.computed_decliners,
+       coalesce(p.printed_advancers = b.computed_advancers AND p.printed_decliners = b.computed_decliners, false)
+         AS matches
+FROM printed p LEFT JOIN breadth b USING (exchange_code, date)
+"""

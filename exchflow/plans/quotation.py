@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from exchflow.functions import decimal_text, document_date, file_name, path_part
 from exchflow.operators import latest_per_key
+from exchflow.plans.sql_fragments import decimal_sql
 from exchflow.session import read_table
 
 # Section numbers and the exact titles printed in the quotation.
@@ -354,3 +355,182 @@ SELECT r.doc_id, r.section, r.first_page, r.last_page,
           AND g.sheet_or_page BETWEEN r.first_page AND r.last_page) AS rows
 FROM ranges r
 """
+
+_QUOTE_DOC = "starts_with(string_split(doc_id, '/')[-1], 'quote') AND ends_with(string_split(doc_id, '/')[-1], '.pdf')"
+
+
+def _pages_sql(title: str, single: bool) -> str:
+    last = "min(page_no)" if single else "max(page_no)"
+    return (
+        f"SELECT doc_id, min(page_no) AS first_page, {last} AS last_page FROM pdf_pages "
+        f"WHERE page_no >= 2 AND contains(text, '{title}') AND {_QUOTE_DOC} GROUP BY doc_id"
+    )
+
+
+MACRO_VIEW_SQL = f"""
+WITH pages AS ({_pages_sql(SECTION_TITLES[1], True)}),
+page_rows AS (
+  SELECT g.doc_id, g.sheet_or_page AS page_no, g.row_no, g.cells
+  FROM grid_rows g JOIN pages p ON g.doc_id = p.doc_id AND g.sheet_or_page = p.first_page
+  WHERE g.is_main
+),
+stops AS (
+  SELECT doc_id, min(row_no) AS stop_row FROM page_rows
+  WHERE len(list_filter(cells, lambda c: contains(c, '{MACRO_STOP}'))) > 0 GROUP BY doc_id
+),
+cleaned AS (
+  SELECT r.doc_id, r.page_no, r.row_no,
+         list_transform(list_filter(r.cells, lambda c: c IS NOT NULL), lambda c: replace(c, ',', '')) AS cells
+  FROM page_rows r LEFT JOIN stops s USING (doc_id)
+  WHERE s.stop_row IS NULL OR r.row_no < s.stop_row
+),
+widths AS (SELECT doc_id, max(len(cells)) AS width FROM cleaned GROUP BY doc_id),
+kept AS (
+  SELECT c.* FROM cleaned c JOIN widths w USING (doc_id) WHERE len(c.cells) = w.width AND w.width = 4
+),
+boards AS (SELECT doc_id, arg_min(cells, row_no) AS b, min(row_no) AS header_row FROM kept GROUP BY doc_id),
+metrics AS (
+  SELECT k.doc_id, any_value(k.page_no) AS page_no, k.cells[1] AS metric,
+         arg_min(k.cells, k.row_no) AS cells, any_value(b.b) AS b
+  FROM kept k JOIN boards b USING (doc_id) WHERE k.row_no > b.header_row GROUP BY k.doc_id, k.cells[1]
+),
+created AS (SELECT doc_id, page_no, created FROM pdf_pages)
+SELECT m.doc_id, string_split(m.doc_id, '/')[1] AS exchange_code,
+       CASE WHEN regexp_full_match(substr(c.created, 3, 8), '[0-9]{{8}}')
+            THEN CAST(try_strptime(substr(c.created, 3, 8), '%Y%m%d') AS DATE) END AS date,
+       '1' AS c_ex_id, x.market, m.metric, {decimal_sql("x.value")} AS value
+FROM metrics m
+CROSS JOIN LATERAL (VALUES (m.b[2], m.cells[2]), (m.b[4], m.cells[4])) AS x(market, value)
+LEFT JOIN created c ON c.doc_id = m.doc_id AND c.page_no = m.page_no
+"""
+
+BOARD_MEETINGS_SQL = f"""
+WITH pages AS ({_pages_sql(SECTION_TITLES[5], False)}),
+page_rows AS (
+  SELECT g.doc_id, g.sheet_or_page AS page_no, g.table_no, g.row_no, g.cells
+  FROM grid_rows g JOIN pages p ON g.doc_id = p.doc_id AND g.sheet_or_page BETWEEN p.first_page AND p.last_page
+  WHERE g.is_main AND g.sheet_or_page > 0 AND len(list_filter(g.cells, lambda c: c IS NULL)) = 0
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id, page_no ORDER BY table_no, row_no) AS rn FROM page_rows
+),
+headers AS (SELECT doc_id, page_no, cells[2:] AS header FROM ranked WHERE rn = 1),
+data AS (
+  SELECT r.doc_id, r.page_no, r.row_no, r.cells[2:] AS v, h.header FROM ranked r JOIN headers h USING (doc_id, page_no)
+  WHERE r.rn > 1
+),
+named AS (
+  SELECT doc_id, page_no, row_no,
+         CASE WHEN list_position(header, 'Company') > 0 THEN v[list_position(header, 'Company')] END AS company,
+         CASE WHEN list_position(header, 'City') > 0 THEN v[list_position(header, 'City')] END AS city,
+         CASE WHEN list_position(header, 'Subject') > 0 THEN v[list_position(header, 'Subject')] END AS subject,
+         CASE WHEN list_position(header, 'Date') > 0 THEN v[list_position(header, 'Date')] END AS d,
+         CASE WHEN list_position(header, 'Time') > 0 THEN v[list_position(header, 'Time')] END AS t
+  FROM data
+)
+SELECT doc_id, page_no, row_no, string_split(doc_id, '/')[1] AS exchange_code, company, city, subject,
+       try_strptime(d || ' ' || t, '%d-%b-%Y %H:%M') AS meeting_at
+FROM named
+"""
+
+SECTOR_REPORT_SQL = f"""
+WITH pages AS ({_pages_sql(SECTION_TITLES[12], False)}),
+page_rows AS (
+  SELECT g.doc_id, g.sheet_or_page AS page_no, g.table_no, g.row_no, g.cells
+  FROM grid_rows g JOIN pages p ON g.doc_id = p.doc_id AND g.sheet_or_page BETWEEN p.first_page AND p.last_page
+  WHERE g.sheet_or_page > 0
+),
+stops AS (
+  SELECT doc_id, page_no, min((table_no, row_no)) AS stop_at FROM page_rows
+  WHERE len(list_filter(cells, lambda c: contains(c, '{SECTION_TITLES[13]}'))) > 0 GROUP BY doc_id, page_no
+),
+before AS (
+  SELECT r.doc_id, r.page_no, r.table_no, r.row_no, list_filter(r.cells, lambda c: c IS NOT NULL) AS cells
+  FROM page_rows r LEFT JOIN stops s USING (doc_id, page_no)
+  WHERE s.stop_at IS NULL OR (r.table_no, r.row_no) < s.stop_at
+),
+widest AS (
+  SELECT b.* FROM before b
+  JOIN (SELECT doc_id, page_no, max(len(cells)) AS w FROM before GROUP BY doc_id, page_no) m USING (doc_id, page_no)
+  WHERE len(b.cells) = m.w
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY doc_id, page_no ORDER BY table_no, row_no) AS rn FROM widest),
+headers AS (
+  SELECT doc_id, page_no,
+         list_transform(cells[2:], lambda c: regexp_replace(regexp_replace(replace(c, ',', ''), '[\\r\\n]', ' ', 'g'), '^\\s+|\\s+$', '', 'g')) AS header
+  FROM ranked WHERE rn = 1
+),
+data AS (
+  SELECT r.doc_id, r.page_no, r.table_no, r.row_no, r.cells[2:] AS v, h.header
+  FROM ranked r JOIN headers h USING (doc_id, page_no) WHERE r.rn > 1
+),
+cells AS (
+  SELECT d.*, i, d.header[i] AS metric, d.v[i] AS raw,
+         CASE WHEN list_position(d.header, 'Sector Name') > 0
+              THEN regexp_replace(regexp_replace(replace(d.v[list_position(d.header, 'Sector Name')], ',', ''),
+                                                 '[\\r\\n]', ' ', 'g'), '^\\s+|\\s+$', '', 'g') END AS sector_name
+  FROM data d, LATERAL (SELECT unnest(generate_series(1, greatest(len(d.header), len(d.v)))) AS i)
+)
+SELECT doc_id, page_no, table_no, row_no, string_split(doc_id, '/')[1] AS exchange_code, sector_name, metric,
+       {decimal_sql("regexp_replace(replace(raw, ',', ''), '^\\s+|\\s+$', '', 'g')")} AS value
+FROM cells WHERE metric IS NOT NULL AND metric <> 'Sector Name'
+"""
+
+SIX_MONTH_SUMMARY_SQL = f"""
+WITH pages AS ({_pages_sql(SECTION_TITLES[13], True)}),
+page_rows AS (
+  SELECT g.doc_id, g.row_no, g.cells
+  FROM grid_rows g JOIN pages p ON g.doc_id = p.doc_id AND g.sheet_or_page = p.first_page
+  WHERE g.is_main
+),
+starts AS (
+  SELECT doc_id, min(row_no) AS start_row FROM page_rows WHERE contains(cells[1], '{SECTION_TITLES[13]}') GROUP BY doc_id
+),
+cleaned AS (
+  SELECT r.doc_id, r.row_no,
+         list_transform(list_filter(r.cells, lambda c: c IS NOT NULL),
+                        lambda c: replace(regexp_replace(c, '\\s+', ' ', 'g'), ',', '')) AS cells
+  FROM page_rows r JOIN starts s ON r.doc_id = s.doc_id AND r.row_no >= s.start_row
+),
+stops AS (
+  SELECT doc_id, min(row_no) AS stop_row FROM cleaned WHERE list_contains(cells, '{SIX_MONTH_STOP}') GROUP BY doc_id
+),
+kept AS (
+  SELECT c.* FROM cleaned c LEFT JOIN stops s USING (doc_id) WHERE s.stop_row IS NULL OR c.row_no <= s.stop_row
+),
+typed AS (
+  SELECT doc_id, row_no, cells[1] AS month,
+         {decimal_sql("cells[2]")} AS listed_capital_m, {decimal_sql("cells[3]")} AS market_cap_m,
+         {decimal_sql("cells[4]")} AS ready_turnover, {decimal_sql("cells[5]")} AS future_turnover,
+         {decimal_sql("cells[6]")} AS main_index, {decimal_sql("cells[7]")} AS all_share_index
+  FROM kept WHERE len(cells) = 7
+)
+SELECT doc_id, row_no, string_split(doc_id, '/')[1] AS exchange_code, month, listed_capital_m, market_cap_m,
+       ready_turnover, future_turnover, main_index, all_share_index
+FROM typed
+WHERE coalesce(listed_capital_m, market_cap_m, ready_turnover, future_turnover, main_index, all_share_index) IS NOT NULL
+"""
+
+MEETINGS_BY_MONTH_SQL = f"""
+SELECT exchange_code, CAST(year(meeting_at) AS INTEGER) AS year, CAST(month(meeting_at) AS INTEGER) AS month,
+       subject, count(*) AS meetings, count(DISTINCT company) AS companies
+FROM ({BOARD_MEETINGS_SQL}) WHERE meeting_at IS NOT NULL GROUP BY ALL
+"""
+
+SECTOR_INDEX_HISTORY_SQL = f"""
+WITH report AS ({SECTOR_REPORT_SQL}),
+dates AS (
+  SELECT doc_id, CASE WHEN regexp_full_match(substr(created, 3, 8), '[0-9]{{8}}')
+                      THEN CAST(try_strptime(substr(created, 3, 8), '%Y%m%d') AS DATE) END AS date
+  FROM pdf_pages WHERE page_no = 1
+),
+daily AS (
+  SELECT r.exchange_code, r.sector_name, d.date, arg_max(r.value, (r.doc_id, r.page_no, r.table_no, r.row_no)) AS value
+  FROM report r JOIN dates d USING (doc_id)
+  WHERE r.metric = 'Index' AND r.value IS NOT NULL AND r.sector_name IS NOT NULL AND d.date IS NOT NULL
+  GROUP BY ALL
+)
+SELECT exchange_code, sector_name, date, value, lag(value) OVER w AS prev_value,
+       CASE WHEN lag(value) OVER w <> 0 THEN value / lag(value) OVER w - 1 END AS pct_change
+FROM daily WINDOW w AS (PARTITION BY exchange_code, sector_name ORDER BY date)
+"""

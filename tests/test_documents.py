@@ -20,6 +20,12 @@ CASES = [
     (workbooks.open_interest_changes, workbooks.OPEN_INTEREST_CHANGES_SQL),
     (quotation.locate_sections, quotation.LOCATE_SECTIONS_SQL),
     (quotation.section_page_range, quotation.SECTION_PAGE_RANGE_SQL),
+    (quotation.macro_view, quotation.MACRO_VIEW_SQL),
+    (quotation.board_meetings, quotation.BOARD_MEETINGS_SQL),
+    (quotation.sector_report, quotation.SECTOR_REPORT_SQL),
+    (quotation.six_month_summary, quotation.SIX_MONTH_SUMMARY_SQL),
+    (quotation.meetings_by_month, quotation.MEETINGS_BY_MONTH_SQL),
+    (quotation.sector_index_history, quotation.SECTOR_INDEX_HISTORY_SQL),
 ]
 
 

@@ -25,6 +25,7 @@ CASES = [
     (entities.load_stock_entities, entities.LOAD_STOCK_ENTITIES_SQL),
     (entities.orphan_stocks, entities.ORPHAN_STOCKS_SQL),
     (crosscheck.flows_vs_breadth, crosscheck.FLOWS_VS_BREADTH_SQL),
+    (crosscheck.macro_breadth_check, crosscheck.MACRO_BREADTH_CHECK_SQL),
 ]
 
 
