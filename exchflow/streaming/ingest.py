@@ -28,9 +28,12 @@ from exchflow.functions import path_part
 from exchflow.functions.dates import parse_iso_date
 from exchflow.plans.daily import DAILY_TABLES, content_tables, daily_tables, rows_per_file
 from exchflow.plans.flows import CLEAN_COLUMNS, clean_flows
-from exchflow.plans.landing import route
-from exchflow.plans.off_market import DEAL_COLUMNS, all_trades
-from exchflow.plans.summary import SUMMARY_COLUMNS, SUMMARY_MEMBER, parse_summary_lines
+from exchflow.plans.landing import ROUTED_CTE, route
+from exchflow.plans.quotation import BOARD_MEETINGS_SQL, MACRO_VIEW_SQL, SECTOR_REPORT_SQL, SIX_MONTH_SUMMARY_SQL
+from exchflow.plans.sql_fragments import iso_sql
+from exchflow.plans.workbooks import INDEX_COMPOSITION_CTE, OPEN_INTEREST_SQL
+from exchflow.plans.off_market import DEAL_COLUMNS, OFF_MARKET_CTE, all_trades
+from exchflow.plans.summary import SUMMARY_COLUMNS, SUMMARY_CTE, SUMMARY_MEMBER, parse_summary_lines
 from exchflow.session import read_table, work_folder
 
 BATCH_COLUMN = "ingest_batch"
@@ -285,3 +288,46 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     run = _table_run(spark, root, "landed_files", "stream-landing")
     ingest_landed_files(spark, run, read_table(spark, root, "landed_files").schema, content_tables(spark, root))
     return spark.read.parquet(f"{run.sink_dir}/processed_files").select("path", "feed", "landed_at", "rows_out")
+
+
+STREAM_OFF_MARKET_TRADES_SQL = f"""WITH {OFF_MARKET_CTE}
+SELECT path, line_no, 'broker' AS section, exchange_code, trade_date, settlement_date, buyer, seller,
+       CAST(NULL AS VARCHAR) AS member_code, symbol_code, company, turnover, rate, trade_value
+FROM broker
+UNION ALL
+SELECT path, line_no, 'client', exchange_code, trade_date, settlement_date, NULL, NULL, member_code,
+       symbol_code, company, turnover, rate, trade_value
+FROM client
+"""
+
+STREAM_DAILY_LINE_COUNTS_SQL = f"""
+WITH keyed AS (
+  SELECT string_split(archive, '/')[1] AS exchange_code,
+         {iso_sql("regexp_extract(archive, 'mkt_summary(.*?)[.]Z', 1)")} AS trade_date,
+         member, line_no, line, landed_at
+  FROM summary_lines
+)
+SELECT exchange_code, trade_date,
+       count(DISTINCT (member, line_no)) FILTER (WHERE member = 'closing11.lis' AND line <> '') AS lines,
+       min(landed_at) AS first_landed,
+       CAST(CAST(min(landed_at) AS DATE) - trade_date AS INTEGER) AS late_days
+FROM keyed GROUP BY exchange_code, trade_date
+"""
+
+INCREMENTAL_INGEST_SQL = f"""WITH {ROUTED_CTE}, {SUMMARY_CTE}, {OFF_MARKET_CTE}, {INDEX_COMPOSITION_CTE},
+counts AS (
+  SELECT archive AS path, count(*) AS n FROM summary GROUP BY 1
+  UNION ALL SELECT path, count(*) FROM broker GROUP BY 1
+  UNION ALL SELECT path, count(*) FROM client GROUP BY 1
+  UNION ALL SELECT doc_id, count(*) FROM composition GROUP BY 1
+  UNION ALL SELECT doc_id, count(*) FROM ({OPEN_INTEREST_SQL}) GROUP BY 1
+  UNION ALL SELECT doc_id, count(*) FROM ({MACRO_VIEW_SQL}) GROUP BY 1
+  UNION ALL SELECT doc_id, count(*) FROM ({BOARD_MEETINGS_SQL}) GROUP BY 1
+  UNION ALL SELECT doc_id, count(*) FROM ({SECTOR_REPORT_SQL}) GROUP BY 1
+  UNION ALL SELECT doc_id, count(*) FROM ({SIX_MONTH_SUMMARY_SQL}) GROUP BY 1
+)
+SELECT r.path, r.feed, r.landed_at, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS rows_out
+FROM routed r LEFT JOIN counts c USING (path)
+WHERE r.feed IS NOT NULL
+GROUP BY r.path, r.feed, r.landed_at
+"""

@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from exchflow.plans import flows, off_market, summary
 from exchflow.session import read_table
 from exchflow.streaming import ingest
-from tests.conftest import sf_dir
+from tests.conftest import assert_same_rows, sf_dir
 
 ROOT = sf_dir("0.01")
 
@@ -98,3 +100,17 @@ def test_line_counts_match_a_batch_count(spark, scratch_dir):
     want = {(r["exchange_code"], r["trade_date"]): (r["lines"], r["first_landed"],
             (r["first_landed"].date() - r["trade_date"]).days) for r in want_df.collect()}
     assert got == want
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (ingest.stream_off_market_trades, ingest.STREAM_OFF_MARKET_TRADES_SQL),
+        (ingest.stream_daily_line_counts, ingest.STREAM_DAILY_LINE_COUNTS_SQL),
+        (ingest.incremental_ingest, ingest.INCREMENTAL_INGEST_SQL),
+    ],
+    ids=["stream_off_market_trades", "stream_daily_line_counts", "incremental_ingest"],
+)
+@pytest.mark.parametrize("root", [ROOT, ROOT.replace("sf0.01", "odd")], ids=["sf0.01", "odd"])
+def test_stream_jobs_match_reference_sql(spark, job, sql, root):
+    assert_same_rows(job(spark, root), sql, root)
