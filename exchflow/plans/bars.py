@@ -19,6 +19,7 @@ from exchflow.functions import calendar_parts, parse_trade_date
 from exchflow.operators import bounded_broadcast, latest_per_key
 from exchflow.plans.sql_fragments import trade_date_sql
 from exchflow.session import read_table, work_folder
+from exchflow.sinks import partitioned_writer
 
 BAR_COLUMNS = [
     "stock_id", "date", "open", "high", "low", "close", "volume", "ldcp",
@@ -90,7 +91,7 @@ def load_daily_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def write_daily_bars(bars: DataFrame, path: str) -> None:
     """Append bars to ``stock_daily_data`` by column name, partitioned by year."""
-    bars.select(*BAR_COLUMNS).write.mode("append").partitionBy("year").parquet(path)
+    partitioned_writer(bars.select(*BAR_COLUMNS), ["year"]).parquet(path)
 
 
 def unresolved_symbols(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ from exchflow.functions import (
 from exchflow.operators import distinct_copies, islands
 from exchflow.plans.sql_fragments import CLEAN_FLOWS_CTE, FLOW_FILES_CTE, accounting_number_sql
 from exchflow.session import read_table
+from exchflow.sinks import partitioned_writer
 
 MEASURES = [
     "buy_volume",
@@ -104,7 +105,7 @@ def clean_investor_flows(spark: SparkSession, root: str) -> DataFrame:
 
 def write_investor_flows(flows: DataFrame, path: str, mode: str = "append") -> None:
     """Write cleaned flows as Parquet partitioned by year."""
-    flows.write.mode(mode).partitionBy("year").parquet(path)
+    partitioned_writer(flows, ["year"], mode).parquet(path)
 
 
 def flow_file_dates(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from exchflow.operators import distinct_copies, latest_per_key
 from exchflow.plans.bars import BARS_CTE, load_daily_bars
 from exchflow.plans.sql_fragments import decimal_sql, integer_sql, long_month_sql, part_sql
 from exchflow.session import read_table
+from exchflow.sinks import partitioned_writer
 
 SUMMARY_MEMBER = "closing11.lis"
 FUTURES_SECTORS = (40, 41)
@@ -70,8 +71,8 @@ def split_boards(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_market_tables(bars: DataFrame, folder: str, mode: str = "append") -> None:
     """Write ``ready_market`` and ``future_market``, each partitioned by exchange."""
     ready, future = split_boards(bars)
-    ready.write.mode(mode).partitionBy("exchange_code").parquet(f"{folder}/ready_market")
-    future.write.mode(mode).partitionBy("exchange_code").parquet(f"{folder}/future_market")
+    partitioned_writer(ready, ["exchange_code"], mode).parquet(f"{folder}/ready_market")
+    partitioned_writer(future, ["exchange_code"], mode).parquet(f"{folder}/future_market")
 
 
 def ready_only(bars: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from exchflow.operators import bounded_broadcast, number_new_keys
 from exchflow.plans.flows import CLEAN_COLUMNS, MEASURES, clean_flows, clean_investor_flows
 from exchflow.plans.sql_fragments import CLEAN_FLOWS_CTE
 from exchflow.session import ensure_checkpoint_dir, read_table, work_folder
+from exchflow.sinks import partitioned_writer
 
 AUDIT_USER = 1000
 
@@ -201,9 +202,7 @@ def load_flow_facts_into(
     ).write.mode("append").parquet(clients_path)
 
     facts = fact_rows(resolved, spark.read.parquet(clients_path))
-    with_audit(facts, as_of, user_id).write.mode("append").partitionBy("year").parquet(
-        f"{warehouse}/flow_facts"
-    )
+    partitioned_writer(with_audit(facts, as_of, user_id), ["year"]).parquet(f"{warehouse}/flow_facts")
     rejects = resolved.where(
         F.col("client_type_id").isNull() | F.col("sector_id").isNull() | F.col("market_type_id").isNull()
     ).select(
@@ -235,11 +234,8 @@ def replace_dates(table_path: str, spark: SparkSession, batch: DataFrame) -> Non
     stored = spark.read.parquet(table_path).join(years, "year", "left_semi")
     kept = stored.join(days, ["exchange_code", "kind", "date"], "left_anti")
     merged = kept.select(*CLEAN_COLUMNS).unionByName(batch.select(*CLEAN_COLUMNS)).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(table_path)
+    partitioned_writer(merged, ["year"], "overwrite").option("partitionOverwriteMode", "dynamic").parquet(
+        table_path
     )
 
 
@@ -251,7 +247,7 @@ def replace_flow_dates(
     stored = clean_flows(rows.where(F.col("landed_at") < F.lit(cutoff)))
     batch = clean_flows(rows.where(F.col("landed_at") >= F.lit(cutoff)))
     table = f"{work_folder(spark, 'investor_flows')}/investor_flows"
-    stored.write.mode("overwrite").partitionBy("year").parquet(table)
+    partitioned_writer(stored, ["year"], "overwrite").parquet(table)
     replace_dates(table, spark, batch)
     return spark.read.parquet(table).select(*CLEAN_COLUMNS)
 

@@ -7,9 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
+# Upper bound on rows per written file, so a large partition becomes several evenly sized files.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def partitioned_writer(df: DataFrame, partition_by: Sequence[str] = (), mode: str = "append"):
+    """A Parquet writer for ``df`` partitioned by ``partition_by``.
+
+    Rows are sorted by the partition columns inside each task, so a task
+    writes one partition's file at a time instead of keeping a writer open
+    for every partition value; files are capped at ``MAX_RECORDS_PER_FILE``.
+    """
+    ordered = df.sortWithinPartitions(*partition_by) if partition_by else df
+    return (
+        ordered.write.mode(mode)
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy(*partition_by)
+    )
+
+
 def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append ``df`` to a Parquet table, partitioned as given."""
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    partitioned_writer(df, partition_by).parquet(path)
 
 
 def append_jdbc(

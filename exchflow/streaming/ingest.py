@@ -35,6 +35,7 @@ from exchflow.plans.workbooks import INDEX_COMPOSITION_CTE, OPEN_INTEREST_SQL
 from exchflow.plans.off_market import DEAL_COLUMNS, OFF_MARKET_CTE, all_trades
 from exchflow.plans.summary import SUMMARY_COLUMNS, SUMMARY_CTE, SUMMARY_MEMBER, parse_summary_lines
 from exchflow.session import read_table, work_folder
+from exchflow.sinks import partitioned_writer
 
 BATCH_COLUMN = "ingest_batch"
 
@@ -88,13 +89,10 @@ def write_batch(
             touched = out.select(*partitions).distinct()
             stored = stored.join(touched, list(partitions), "left_semi")
         out = out.join(stored.select(*keys), list(keys), "left_anti")
-    (
-        out.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions, BATCH_COLUMN)
-        .parquet(table)
-    )
+    tagged = out.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+    partitioned_writer(tagged, [*partitions, BATCH_COLUMN], "overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).parquet(table)
 
 
 def _run(
