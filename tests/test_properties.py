@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from exchflow.operators import islands
+from exchflow.plans.bars import weekdays_between
+
 from exchflow.plans.flows import clean_flows
 from exchflow.plans.off_market import all_trades, broker_trades, client_trades
 from exchflow.plans.summary import parse_summary_lines
@@ -65,3 +72,34 @@ def test_separator_and_repeated_header_are_dropped(spark):
     assert [r["line_no"] for r in broker_trades(report).collect()] == [7]
     client = sorted((r["line_no"], r["member_code"], r["trade_value"]) for r in client_trades(report).collect())
     assert client == [(13, "042", 8000), (14, None, None)]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.dates(dt.date(2000, 1, 1), dt.date(2030, 12, 31)), st.integers(0, 400)), min_size=1, max_size=40))
+def test_weekday_count_matches_brute_force(spark, spans):
+    rows = [(a, a + dt.timedelta(days=n)) for a, n in spans]
+    df = spark.createDataFrame(rows, "first date, last date")
+    got = [r[0] for r in df.select(weekdays_between(F.col("first"), F.col("last"))).collect()]
+    want = [sum(1 for i in range((b - a).days + 1) if (a + dt.timedelta(days=i)).weekday() < 5) for a, b in rows]
+    assert got == want
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.booleans()), min_size=1, max_size=60))
+def test_islands_match_brute_force_runs(spark, flags):
+    df = spark.createDataFrame([("k", i, f) for i, f in enumerate(flags)], "key string, pos int, flag boolean")
+    labelled = islands(df, ["key"], "pos", F.col("flag")).orderBy("pos").collect()
+    got = {}
+    for r in labelled:
+        if r["__island"] is not None:
+            got.setdefault(r["__island"], []).append(r["pos"])
+    runs, current = [], []
+    for i, f in enumerate(flags):
+        if f:
+            current.append(i)
+        elif current:
+            runs.append(current)
+            current = []
+    if current:
+        runs.append(current)
+    assert sorted(got.values()) == runs
