@@ -79,3 +79,24 @@ def test_reference_entities_load_parents_first(spark):
     assert order == sorted(order)
     assert tally["stock"]["loaded_rows"] == entities.load_stock_entities(spark, ROOT).count()
     assert tally["stock"]["orphan_rows"] == entities.orphan_stocks(spark, ROOT).count()
+
+
+def test_written_entities_have_their_parents(spark, scratch_dir):
+    warehouse = f"{scratch_dir}/entities"
+    entities.write_entities(spark, ROOT, warehouse, dt.date(2025, 1, 1)).collect()
+    t = {n: spark.read.parquet(f"{warehouse}/{n}") for n in
+         ("country", "city", "exchange", "exchange_sector", "stock", "stock_info", "macro_view", "event")}
+    checks = [
+        ("city", "country", ["country_name"]),
+        ("exchange", "country", ["country_name"]),
+        ("exchange_sector", "exchange", ["exchange_code"]),
+        ("stock", "exchange_sector", ["exchange_code", "sector_code"]),
+        ("stock_info", "stock", ["stock_id"]),
+        ("macro_view", "exchange", ["exchange_code"]),
+        ("event", "stock", ["stock_id"]),
+        ("event", "city", ["city_name"]),
+    ]
+    for child, parent, keys in checks:
+        orphans = t[child].join(t[parent].select(*keys).distinct(), keys, "left_anti").count()
+        assert orphans == 0, (child, parent)
+    assert t["event"].count() > 0 and t["macro_view"].count() > 0
