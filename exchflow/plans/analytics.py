@@ -6,6 +6,8 @@
   done off-market rather than on the ready market.
 * ``stale_quotes``: runs of consecutive summary days (two or more by default)
   on which a ready-market symbol closed exactly at its previous close.
+* ``turnover_concentration``: share of an exchange's daily ready-market
+  traded value done in its five most traded symbols.
 """
 
 from __future__ import annotations
@@ -135,3 +137,44 @@ SELECT exchange_code, symbol, min(date) AS first_date, max(date) AS last_date, c
        arg_max(close, date) AS last_close
 FROM marked WHERE flat GROUP BY exchange_code, symbol, grp HAVING count(*) >= 2
 """
+
+
+def turnover_concentration(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
+    """Share of each exchange's daily ready-market traded value done in its ``top`` symbols.
+
+    One value per symbol and day first (greatest archive, then line); the
+    ranking window then runs over one exchange-day's symbols.
+    """
+    ready = ready_rows(spark, root).where(F.col("symbol").isNotNull())
+    per_symbol = latest_per_key(
+        ready.select("exchange_code", "date", "symbol", "archive", "line_no",
+                     (F.col("close") * F.col("volume")).alias("value")),
+        ["exchange_code", "date", "symbol"],
+        ["archive", "line_no"],
+    ).where(F.col("value").isNotNull())
+    w = Window.partitionBy("exchange_code", "date").orderBy(F.desc("value"), "symbol")
+    ranked = per_symbol.withColumn("rank", F.row_number().over(w))
+    out = ranked.groupBy("exchange_code", "date").agg(
+        F.count(F.lit(1)).alias("symbols"),
+        F.sum("value").alias("total_value"),
+        F.sum(F.when(F.col("rank") <= top, F.col("value"))).alias("top_value"),
+    )
+    return out.withColumn(
+        "top_share", F.when(F.col("total_value") > 0, F.col("top_value") / F.col("total_value"))
+    )
+
+
+TURNOVER_CONCENTRATION_SQL = f"""WITH {SUMMARY_CTE},
+per_symbol AS (
+  SELECT exchange_code, date, symbol, arg_max(close * volume, (archive, line_no)) AS value
+  FROM summary WHERE board = 'ready' AND date IS NOT NULL AND symbol IS NOT NULL GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY exchange_code, date ORDER BY value DESC, symbol) AS rank
+  FROM per_symbol WHERE value IS NOT NULL
+)
+SELECT exchange_code, date, count(*) AS symbols, sum(value) AS total_value,
+       sum(value) FILTER (WHERE rank <= 5) AS top_value,
+       CASE WHEN sum(value) > 0 THEN sum(value) FILTER (WHERE rank <= 5) / sum(value) END AS top_share
+FROM ranked GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ CASES = [
     (analytics.sector_flow_rotation, analytics.SECTOR_FLOW_ROTATION_SQL),
     (analytics.off_market_share, analytics.OFF_MARKET_SHARE_SQL),
     (analytics.stale_quotes, analytics.STALE_QUOTES_SQL),
+    (analytics.turnover_concentration, analytics.TURNOVER_CONCENTRATION_SQL),
 ]
 
 
