@@ -155,72 +155,59 @@ def accounting_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_flow_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Detail sums minus the printed subtotal (block n) and grand total (block 0).
+    """Detail sums minus the printed subtotal (block n) and grand total (block 0)."""
+    return reconcile_totals(read_table(spark, root, "flow_report_rows"))
 
-    Block boundaries come from each file's ``TOTAL`` line numbers, gathered
-    per file by an aggregate (a handful per file) and joined back, so no
-    window has to hold a whole file in one task.
+
+def reconcile_totals(report_rows: DataFrame) -> DataFrame:
+    """Detail sums minus the printed subtotal (block n) and grand total (block 0), per file.
+
+    One aggregate per file gathers its ``TOTAL`` rows (one per client-type
+    block, so the list is short) and its grand total; detail rows join that
+    small per-file row, find their block from the ``TOTAL`` line numbers, and
+    are summed once for their block and once for block 0.  The flow rows are
+    read and de-duplicated once, and no window has to hold a whole file.
     """
-    rows = with_file_attributes(read_table(spark, root, "flow_report_rows")).where(
-        F.col("in_layout") & F.col("report_date").isNotNull()
-    )
+    rows = with_file_attributes(report_rows).where(F.col("in_layout") & F.col("report_date").isNotNull())
     rows = distinct_copies(rows, ["path", "line_no"]).select(
         "path", "line_no", "client_type", "sec_code", "sector_name", "market_type",
         *[accounting_number(F.col(m)).alias(m) for m in MEASURES],
     )
-    totals = rows.where(F.col("market_type") == "TOTAL")
-    bounds = totals.groupBy("path").agg(F.sort_array(F.collect_list("line_no")).alias("total_lines"))
-
-    detail = rows.where(is_detail_row()).join(bounds, "path", "left")
-    before = F.filter("total_lines", lambda t: t < F.col("line_no"))
-    detail = detail.withColumn(
-        "block_no",
-        F.when(
-            F.exists("total_lines", lambda t: t > F.col("line_no")),
-            (F.coalesce(F.size(before), F.lit(0)) + 1).cast("int"),
-        ),
+    printed = F.struct("line_no", *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in MEASURES])
+    per_file = rows.groupBy("path").agg(
+        F.sort_array(F.collect_list(F.when(F.col("market_type") == "TOTAL", printed))).alias("totals"),
+        # A file is expected to print one grand total; if it repeats, the last one counts.
+        F.max(F.when(F.col("market_type") == "GRAND-TOTAL", printed)).alias("grand"),
+    ).withColumn("total_lines", F.transform("totals", lambda t: t["line_no"]))
+
+    detail = rows.where(is_detail_row()).join(per_file.select("path", "total_lines"), "path")
+    before = F.size(F.filter("total_lines", lambda t: t < F.col("line_no")))
+    block = F.when(F.exists("total_lines", lambda t: t > F.col("line_no")), (before + 1).cast("int"))
+    credited = detail.select(
+        "path", "client_type", *MEASURES,
+        F.explode(F.array_compact(F.array(block, F.lit(0)))).alias("block_no"),
     )
-    zero = {m: F.coalesce(F.sum(m), F.lit(0.0)) for m in MEASURES}
-    block_sums = detail.where(F.col("block_no").isNotNull()).groupBy("path", "block_no").agg(
+    sums = credited.groupBy("path", "block_no").agg(
         F.min("client_type").alias("client_type"),
         F.count(F.lit(1)).alias("detail_rows"),
-        *[v.alias(m) for m, v in zero.items()],
-    )
-    file_sums = detail.groupBy("path").agg(
-        F.count(F.lit(1)).alias("detail_rows"), *[v.alias(m) for m, v in zero.items()]
+        *[F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in MEASURES],
     )
 
-    numbered = totals.join(bounds, "path").select(
-        "path",
-        (F.array_position("total_lines", F.col("line_no"))).cast("int").alias("block_no"),
-        *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in MEASURES],
+    blocks = per_file.select("path", F.posexplode("totals").alias("pos", "t")).select(
+        "path", (F.col("pos") + 1).cast("int").alias("block_no"), "t"
     )
-    blocks = numbered.join(block_sums, ["path", "block_no"], "left").select(
+    grand = per_file.where(F.col("grand").isNotNull()).select(
+        "path", F.lit(0).alias("block_no"), F.col("grand").alias("t")
+    )
+    closing = blocks.unionByName(grand)
+    joined = closing.join(sums, ["path", "block_no"], "left")
+    return joined.select(
         "path",
         "block_no",
-        F.col("client_type"),
+        F.when(F.col("block_no") > 0, F.col("client_type")).alias("client_type"),
         F.coalesce(F.col("detail_rows"), F.lit(0)).cast("bigint").alias("detail_rows"),
-        *[
-            (F.coalesce(block_sums[m], F.lit(0.0)) - numbered[m]).alias(f"{m}_diff")
-            for m in MEASURES
-        ],
-    )
-
-    grand = rows.where(F.col("market_type") == "GRAND-TOTAL").select(
-        "path", "line_no", *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in MEASURES]
-    )
-    # A file is expected to print one grand total; if it repeats, the last one counts.
-    grand = grand.groupBy("path").agg(
-        *[F.max_by(F.col(m), F.col("line_no")).alias(m) for m in MEASURES]
-    )
-    grand_blocks = grand.join(file_sums, "path", "left").select(
-        "path",
-        F.lit(0).alias("block_no"),
-        F.lit(None).cast("string").alias("client_type"),
-        F.coalesce(file_sums["detail_rows"], F.lit(0)).cast("bigint").alias("detail_rows"),
-        *[(F.coalesce(file_sums[m], F.lit(0.0)) - grand[m]).alias(f"{m}_diff") for m in MEASURES],
+        *[(F.coalesce(F.col(m), F.lit(0.0)) - F.col(f"t.{m}")).alias(f"{m}_diff") for m in MEASURES],
     )
-    return blocks.unionByName(grand_blocks)
 
 
 def monthly_net(flows: DataFrame) -> DataFrame:
