@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 
 from exchflow.plans.landing import route
 from exchflow.plans.off_market import broker_trades, client_trades
-from exchflow.plans.quotation import board_meetings_rows, macro_view_rows, sector_report_rows, six_month_rows
+from exchflow.plans.quotation import (
+    board_meetings_rows,
+    macro_view_rows,
+    quotation_ranges,
+    sector_report_rows,
+    six_month_rows,
+)
 from exchflow.plans.summary import parse_summary_lines, split_boards
 from exchflow.plans.workbooks import index_composition_rows, open_interest_rows
-from exchflow.session import read_table, work_folder
+from exchflow.session import ensure_checkpoint_dir, read_table, work_folder
 
 # Output table, the column naming its source file, and its row key.
 DAILY_TABLES = {
@@ -56,6 +62,9 @@ def daily_tables(
     lines = off_market_lines.join(reports, "path", "left_semi")
     quote_pages = pdf_pages.join(docs["quotation"], "doc_id", "left_semi")
     quote_grid = grid_rows.join(docs["quotation"], "doc_id", "left_semi")
+    # Page text is searched for section titles once; the four extractors share the small result.
+    ensure_checkpoint_dir(pdf_pages.sparkSession)
+    ranges = quotation_ranges(quote_pages).checkpoint()
     return {
         "ready_market": ready,
         "future_market": future,
@@ -63,10 +72,10 @@ def daily_tables(
         "off_market_client": client_trades(lines),
         "index_composition": index_composition_rows(grid_rows.join(docs["index_composition"], "doc_id", "left_semi")),
         "open_interest": open_interest_rows(grid_rows.join(docs["open_interest"], "doc_id", "left_semi")),
-        "macro_view": macro_view_rows(quote_pages, quote_grid),
-        "board_meetings": board_meetings_rows(quote_pages, quote_grid),
-        "sector_report": sector_report_rows(quote_pages, quote_grid),
-        "six_month_summary": six_month_rows(quote_pages, quote_grid),
+        "macro_view": macro_view_rows(quote_pages, quote_grid, ranges),
+        "board_meetings": board_meetings_rows(quote_pages, quote_grid, ranges),
+        "sector_report": sector_report_rows(quote_pages, quote_grid, ranges),
+        "six_month_summary": six_month_rows(quote_pages, quote_grid, ranges),
     }
 
 

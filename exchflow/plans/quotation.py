@@ -92,9 +92,20 @@ def section_page_range(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def section_rows(pages: DataFrame, grid: DataFrame, section: int, main_only: bool = True) -> DataFrame:
-    """Grid rows of quotation documents on the pages a section is read from."""
-    ranges = page_ranges(pages.where(is_quotation(F.col("doc_id")))).where(F.col("section") == section)
+def quotation_ranges(pages: DataFrame) -> DataFrame:
+    """Page ranges of every section of every quotation document (a small table)."""
+    return page_ranges(pages.where(is_quotation(F.col("doc_id"))))
+
+
+def section_rows(
+    pages: DataFrame, grid: DataFrame, section: int, main_only: bool = True, ranges: DataFrame | None = None
+) -> DataFrame:
+    """Grid rows of quotation documents on the pages a section is read from.
+
+    ``ranges`` (from ``quotation_ranges``) can be passed in when several
+    extractors run together, so the page text is searched once.
+    """
+    ranges = (quotation_ranges(pages) if ranges is None else ranges).where(F.col("section") == section)
     rows = grid.where(is_quotation(F.col("doc_id")) & (F.col("sheet_or_page") > 0))
     if main_only:
         rows = rows.where(F.col("is_main"))
@@ -120,8 +131,8 @@ def _strip_commas(cells: Column) -> Column:
     return F.transform(cells, lambda c: F.regexp_replace(c, ",", ""))
 
 
-def macro_view_rows(pages: DataFrame, grid: DataFrame) -> DataFrame:
-    rows = section_rows(pages, grid, 1)
+def macro_view_rows(pages: DataFrame, grid: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    rows = section_rows(pages, grid, 1, ranges=ranges)
     rows = _before_first(rows, _contains_any(F.col("cells"), MACRO_STOP), ["row_no"])
     rows = rows.withColumn("cells", _strip_commas(F.array_compact("cells")))
     per_page = Window.partitionBy("doc_id", "page_no")
@@ -205,8 +216,8 @@ def _header_rows(rows: DataFrame) -> DataFrame:
     ).drop("__rank", "__header")
 
 
-def board_meetings_rows(pages: DataFrame, grid: DataFrame) -> DataFrame:
-    rows = section_rows(pages, grid, 5)
+def board_meetings_rows(pages: DataFrame, grid: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    rows = section_rows(pages, grid, 5, ranges=ranges)
     rows = rows.where(F.forall("cells", lambda c: c.isNotNull()))
     data = _header_rows(rows)
 
@@ -237,8 +248,8 @@ def _clean(c: Column, newlines: bool) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def sector_report_rows(pages: DataFrame, grid: DataFrame) -> DataFrame:
-    rows = section_rows(pages, grid, 12, main_only=False)
+def sector_report_rows(pages: DataFrame, grid: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    rows = section_rows(pages, grid, 12, main_only=False, ranges=ranges)
     rows = _before_first(rows, _contains_any(F.col("cells"), SECTION_TITLES[13]), ["table_no", "row_no"])
     rows = rows.withColumn("cells", F.array_compact("cells"))
     per_page = Window.partitionBy("doc_id", "page_no")
@@ -268,8 +279,8 @@ def sector_report(spark: SparkSession, root: str) -> DataFrame:
     return sector_report_rows(read_table(spark, root, "pdf_pages"), read_table(spark, root, "grid_rows"))
 
 
-def six_month_rows(pages: DataFrame, grid: DataFrame) -> DataFrame:
-    rows = section_rows(pages, grid, 13)
+def six_month_rows(pages: DataFrame, grid: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    rows = section_rows(pages, grid, 13, ranges=ranges)
     order = Window.partitionBy("doc_id", "page_no").orderBy("row_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
