@@ -94,6 +94,17 @@ def write_daily_bars(bars: DataFrame, path: str) -> None:
     partitioned_writer(bars.select(*BAR_COLUMNS), ["year"]).parquet(path)
 
 
+def load_bars_into(rows: DataFrame, stocks: DataFrame, warehouse: str) -> None:
+    """Append the daily bars of ``rows`` to ``stock_daily_data`` and their rejects beside it.
+
+    Rows whose symbol matches no listed stock go to ``stock_daily_rejects``
+    with the reason, so nothing is dropped silently.
+    """
+    write_daily_bars(daily_bars(rows, stocks), f"{warehouse}/stock_daily_data")
+    rejects = unknown_symbol_rows(rows, symbol_ids(stocks)).withColumn("reason", F.lit("unknown_symbol"))
+    rejects.write.mode("append").parquet(f"{warehouse}/stock_daily_rejects")
+
+
 def unresolved_symbols(spark: SparkSession, root: str) -> DataFrame:
     """History symbols with no listed stock, with rows, files and date span."""
     rows = read_table(spark, root, "price_history_rows")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from exchflow.plans import bars
+from exchflow.plans import bars, summary
+from exchflow.session import read_table
 from tests.conftest import assert_same_rows, sf_dir
 
 ROOT = sf_dir("0.01")
@@ -32,3 +33,24 @@ def test_matches_reference_sql(spark, job, sql):
 def test_bars_on_odd_rows(spark):
     root = sf_dir("0.01").replace("sf0.01", "odd")
     assert_same_rows(bars.load_daily_bars(spark, root), bars.LOAD_DAILY_BARS_SQL, root)
+
+
+def test_bar_load_writes_bars_and_rejects(spark, scratch_dir):
+    rows = read_table(spark, ROOT, "price_history_rows")
+    stocks = read_table(spark, ROOT, "listed_stocks")
+    bars.load_bars_into(rows, stocks, scratch_dir)
+    stored = spark.read.parquet(f"{scratch_dir}/stock_daily_data")
+    assert stored.count() == bars.load_daily_bars(spark, ROOT).count()
+    assert {f.name for f in stored.schema.fields} == set(bars.BAR_COLUMNS)
+    rejects = spark.read.parquet(f"{scratch_dir}/stock_daily_rejects")
+    known = {r["symbol"] for r in stocks.select("symbol").collect()}
+    assert rejects.count() == rows.where(~rows.symbol.isin(*known)).count()
+
+
+def test_market_tables_split_by_board(spark, scratch_dir):
+    parsed = summary.market_summary(spark, ROOT)
+    summary.write_market_tables(parsed, scratch_dir)
+    ready = spark.read.parquet(f"{scratch_dir}/ready_market")
+    future = spark.read.parquet(f"{scratch_dir}/future_market")
+    assert ready.count() + future.count() == parsed.count()
+    assert {r["board"] for r in future.select("board").distinct().collect()} == {"future"}
