@@ -148,12 +148,13 @@ def ingest_off_market(spark: SparkSession, run: IngestRun, schema: StructType) -
 
 
 def ingest_line_counts(spark: SparkSession, run: IngestRun, schema: StructType, dedupe_horizon: str = "14 days") -> None:
-    """Keep per-batch line counts and first arrival per exchange and trade date.
+    """Keep line counts and first arrival per exchange and trade date as archives land.
 
     Repeated lines are removed by streaming de-duplication whose state is
     bounded by a watermark on arrival time (copies of a line arrive with its
-    archive).  Each batch writes its partial counts to its own partition, and
-    ``line_counts_table`` folds them into the keyed result.
+    archive).  Each batch writes its partial counts to its own partition
+    (a replay replaces them), then rewrites the keyed ``line_counts`` table for
+    the exchanges it touched by folding all partial counts.
     """
     table = f"{run.sink_dir}/line_count_parts"
 
@@ -177,7 +178,7 @@ def ingest_line_counts(spark: SparkSession, run: IngestRun, schema: StructType,
         parts = batch.groupBy("exchange_code", "trade_date").agg(
             F.count(F.when(F.col("is_line"), 1)).alias("lines"),
             F.min("landed_at").alias("first_landed"),
-        )
+        ).persist()
         (
             parts.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
@@ -185,6 +186,13 @@ def ingest_line_counts(spark: SparkSession, run: IngestRun, schema: StructType,
             .partitionBy(BATCH_COLUMN)
             .parquet(table)
         )
+        # Refresh the keyed table for the exchanges this batch touched, from all partial counts.
+        touched = parts.select("exchange_code").distinct()
+        keyed = line_counts_table(spark, run.sink_dir).join(touched, "exchange_code", "left_semi")
+        partitioned_writer(keyed, ["exchange_code"], "overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).parquet(f"{run.sink_dir}/line_counts")
+        parts.unpersist()
 
     _run(spark, run, schema, handle, prepare)
 
@@ -238,7 +246,7 @@ def stream_daily_line_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``summary_lines`` into per-exchange, per-day line counts with arrival delay."""
     run = _table_run(spark, root, "summary_lines", "stream-line-counts")
     ingest_line_counts(spark, run, read_table(spark, root, "summary_lines").schema)
-    return line_counts_table(spark, run.sink_dir).select(
+    return spark.read.parquet(f"{run.sink_dir}/line_counts").select(
         "exchange_code", "trade_date", "lines", "first_landed", "late_days"
     )
 

@@ -87,7 +87,7 @@ def test_line_counts_match_a_batch_count(spark, scratch_dir):
     _stage(files, landing, 3)
     ingest.ingest_line_counts(spark, run, schema)
     got = {(r["exchange_code"], r["trade_date"]): (r["lines"], r["first_landed"], r["late_days"])
-           for r in ingest.line_counts_table(spark, f"{scratch_dir}/tables").collect()}
+           for r in spark.read.parquet(f"{scratch_dir}/tables/line_counts").collect()}
     lines = read_table(spark, ROOT, "summary_lines").withColumns({
         "exchange_code": F.split("archive", "/")[0],
         "trade_date": F.to_date(F.regexp_extract("archive", r"mkt_summary(.*?)\.Z", 1)),
