@@ -35,9 +35,20 @@ from exchflow.plans.workbooks import INDEX_COMPOSITION_CTE, OPEN_INTEREST_SQL
 from exchflow.plans.off_market import DEAL_COLUMNS, OFF_MARKET_CTE, all_trades
 from exchflow.plans.summary import SUMMARY_COLUMNS, SUMMARY_CTE, SUMMARY_MEMBER, parse_summary_lines
 from exchflow.session import read_table, work_folder
-from exchflow.sinks import partitioned_writer
+from exchflow.sinks import MAX_RECORDS_PER_FILE, partitioned_writer
 
 BATCH_COLUMN = "ingest_batch"
+MONTH_COLUMN = "landing_month"
+
+
+def landing_month(path: F.Column) -> F.Column:
+    """``yyyy-MM`` of the landing folder date in a daily path (``XAA/daily/2021-03-05/...``).
+
+    Copies of a line always come from the same file, so clustering a sink by
+    this month lets each batch's anti-join read only the months it touches.
+    """
+    month = F.regexp_extract(path, r"/([0-9]{4}-[0-9]{2})-[0-9]{2}/", 1)
+    return F.when(month != "", month).otherwise(F.lit("unknown"))
 
 
 @dataclass(frozen=True)
@@ -78,21 +89,37 @@ def write_batch(
     batch_id: int,
     keys: Sequence[str],
     partitions: Sequence[str] = (),
+    cluster: str | None = None,
 ) -> None:
-    """Write a micro-batch's rows that no earlier batch stored, idempotently."""
+    """Write a micro-batch's rows that no earlier batch stored, idempotently.
+
+    ``partitions`` restrict the anti-join to the partitions the batch touches.
+    ``cluster`` names a column that copies of a row always share (the landing
+    month): files are sorted by it, and stored keys are filtered to the batch's
+    few values with a pushed-down ``IN`` list, so Parquet skips the row groups
+    of every other value without one directory per value.
+    """
     spark = out.sparkSession
     out = out.dropDuplicates(list(keys))
     stored = read_if_present(spark, table)
     if stored is not None:
         stored = stored.where(F.col(BATCH_COLUMN) < batch_id)
+        if cluster:
+            values = [r[0] for r in out.select(cluster).distinct().collect()]
+            stored = stored.where(F.col(cluster).isin(values))
         if partitions:
             touched = out.select(*partitions).distinct()
             stored = stored.join(touched, list(partitions), "left_semi")
         out = out.join(stored.select(*keys), list(keys), "left_anti")
     tagged = out.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-    partitioned_writer(tagged, [*partitions, BATCH_COLUMN], "overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).parquet(table)
+    ordered = tagged.sortWithinPartitions(*partitions, *([cluster] if cluster else []))
+    (
+        ordered.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy(*partitions, BATCH_COLUMN)
+        .parquet(table)
+    )
 
 
 def _run(
@@ -126,11 +153,11 @@ def ingest_market_summary(spark: SparkSession, run: IngestRun, schema: StructTyp
     """Append parsed bars of newly landed archives to ``ready_market`` and ``future_market``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        bars = parse_summary_lines(batch).persist()
+        bars = parse_summary_lines(batch).withColumn(MONTH_COLUMN, landing_month(F.col("archive"))).persist()
         for board, name in (("ready", "ready_market"), ("future", "future_market")):
             write_batch(
                 bars.where(F.col("board") == board), f"{run.sink_dir}/{name}", batch_id,
-                ["archive", "line_no"], ["exchange_code"],
+                ["archive", "line_no"], ["exchange_code"], MONTH_COLUMN,
             )
         bars.unpersist()
 
@@ -142,7 +169,8 @@ def ingest_off_market(spark: SparkSession, run: IngestRun, schema: StructType) -
     table = f"{run.sink_dir}/off_market_trades"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(all_trades(batch), table, batch_id, ["path", "line_no"], ["exchange_code"])
+        deals = all_trades(batch).withColumn(MONTH_COLUMN, landing_month(F.col("path")))
+        write_batch(deals, table, batch_id, ["path", "line_no"], ["exchange_code"], MONTH_COLUMN)
 
     _run(spark, run, schema, handle)
 
@@ -276,12 +304,17 @@ def ingest_landed_files(
         # Each feed table is computed once per batch: kept for the write and the per-file counts.
         tables = {name: df.persist() for name, df in daily_tables(files.select("path"), **content).items()}
         for name, df in tables.items():
-            write_batch(df, f"{run.sink_dir}/{name}", batch_id, DAILY_TABLES[name][1])
+            source, keys = DAILY_TABLES[name]
+            write_batch(
+                df.withColumn(MONTH_COLUMN, landing_month(F.col(source))), f"{run.sink_dir}/{name}", batch_id,
+                keys, cluster=MONTH_COLUMN,
+            )
         counts = rows_per_file(tables)
         record = files.join(counts, "path", "left").select(
             "path", "feed", "landed_at", F.coalesce(F.col("rows_out"), F.lit(0)).cast("bigint").alias("rows_out")
         )
-        write_batch(record, processed, batch_id, ["path"])
+        write_batch(record.withColumn(MONTH_COLUMN, landing_month(F.col("path"))), processed, batch_id, ["path"],
+                    cluster=MONTH_COLUMN)
         for df in tables.values():
             df.unpersist()
         files.unpersist()
