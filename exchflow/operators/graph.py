@@ -7,44 +7,61 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exchflow.session import ensure_checkpoint_dir
+from exchflow.session import stage
 
 
-def connected_components(
-    edges: DataFrame,
-    nodes: DataFrame,
-    scope: Sequence[str] = (),
-    max_rounds: int = 100,
-) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has ``scope`` columns plus ``node``; ``edges`` has ``scope``
-    plus ``src`` and ``dst``.  Links never cross scopes.  Labels spread by
-    min-label propagation: each round joins labels to edges, takes the
-    smallest neighbour label per node and stops when no label changes.
-    Edges are de-duplicated first, so a busy pair of nodes costs one edge.
-    Each round's labels are checkpointed to the shared folder, keeping the
-    plan short however many rounds the graph needs.
+    plus ``src`` and ``dst``.  Links never cross scopes.  Each round hangs
+    every node's larger neighbours, then its smaller ones, on the smallest
+    node it sees, so distances shrink by a constant factor and a chain of n
+    nodes takes about log(n) rounds.  The rounds end when the edges no longer
+    change: each component is then a star around its smallest node.  Every
+    round's edges are written to the shared checkpoint folder.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
     keys = list(scope)
-    both = edges.select(*keys, "src", "dst").unionByName(
-        edges.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select(*keys, "node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (
-            both.join(labels.withColumnRenamed("node", "src"), [*keys, "src"])
-            .groupBy(*keys, F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        updated = (
-            labels.join(offered, [*keys, "node"], "left")
-            .select(*keys, "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                    (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("changed"))
-            .checkpoint()
-        )
-        labels = updated.select(*keys, "node", "label")
-        if updated.where("changed").limit(1).count() == 0:
+    links = stage(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(*keys, F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct(),
+        "components",
+    )
+    seen = _fingerprint(links)
+    while seen[0]:
+        links = stage(_hang_smaller(_hang_larger(links, keys), keys), "components")
+        now = _fingerprint(links)
+        if now == seen:
             break
-    return labels
+        seen = now
+    roots = links.select(*keys, F.col("src").alias("node"), F.col("dst").alias("label"))
+    return (
+        nodes.select(*keys, "node").distinct().join(roots, [*keys, "node"], "left")
+        .select(*keys, "node", F.coalesce("label", "node").alias("label"))
+    )
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Count and order-free hash of the edges."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64(*links.columns).cast("decimal(38,0)"))).first())
+
+
+def _hang_larger(links: DataFrame, keys: list[str]) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node around it."""
+    both = links.unionByName(links.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy(*keys, "src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))
+    return (
+        both.where(F.col("dst") > F.col("src")).join(least, [*keys, "src"])
+        .select(*keys, F.col("dst").alias("src"), F.col("least").alias("dst")).distinct()
+    )
+
+
+def _hang_smaller(links: DataFrame, keys: list[str]) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy(*keys, "src").agg(F.min("dst").alias("least"))
+    others = (
+        links.join(least, [*keys, "src"]).where(F.col("dst") != F.col("least"))
+        .select(*keys, F.col("dst").alias("src"), F.col("least").alias("dst"))
+    )
+    return others.unionByName(least.select(*keys, "src", F.col("least").alias("dst"))).distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,19 +37,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared folder for intermediate tables, lineage cuts and streaming checkpoints.
 
-    Jobs that cut lineage, keep streaming checkpoints or stage warehouse
-    tables write below it, so executors and the driver see the same files.
+    ``spark.checkpoint.dir`` if the session sets it, else the context's
+    checkpoint folder, else ``checkpoints`` below the session's warehouse,
+    which executors and the driver share as well.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return configured.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+    return re.sub(r"^file:/(?!/)", "file:///", folder.rstrip("/"))
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -60,3 +58,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the configured shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder below the checkpoint root and read it back.
+
+    Cuts the lineage at a table that every executor can reach, so work behind
+    it is neither planned nor computed again when executors are lost.
+    """
+    path = work_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
