@@ -89,7 +89,7 @@ def mix_sources(
     orders = cycle_orders(plan)
     kinds = orders.groupBy("source").agg(F.collect_set("from_cycle").alias("kinds"))
     placed = (
-        rank_within(rows, "source", ["doc_id"]).join(plan.join(kinds, "source"), "source")
+        rank_within(rows, "source", ["doc_id"]).join(F.broadcast(plan.join(kinds, "source")), "source")  # a row per source
         .withColumn("block", F.expr(f"rank div {block_docs}"))
         .withColumn("cycle", F.expr("block div units"))
         .withColumn("block_in_cycle", F.expr("cast(block % units as int)"))

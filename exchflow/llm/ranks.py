@@ -20,7 +20,8 @@ def rank_within(
     ``order`` inside a block.  ``df`` is read three times, so pass a stored or cheap one.
     """
     blocks = df.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
-    dealt = df.join(blocks, key).withColumn("_block", F.pmod(F.xxhash64(*order), "_blocks")).drop("_blocks")
+    # A row per key fits every executor, and keeps the rows of a large group from being dealt by key.
+    dealt = df.join(F.broadcast(blocks), key).withColumn("_block", F.pmod(F.xxhash64(*order), "_blocks")).drop("_blocks")
     earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         dealt.groupBy(key, "_block").agg(F.count("*").alias("_rows"))
