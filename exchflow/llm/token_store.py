@@ -75,7 +75,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     before = totals.select("shard", F.expr(
         "coalesce(sum(shard_tokens) over (order by shard rows between unbounded preceding and 1 preceding), 0)"
     ).alias("before"))
-    return stored.join(before, "shard").select(
+    return stored.join(F.broadcast(before), "shard").select(
         "doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "ids"
     )
 
