@@ -51,7 +51,7 @@ def market_type_name(market_type: Column) -> Column:
 
 def contract_month(market_type: Column) -> Column:
     """Month 1..12 from the word after ``FUTURE CONTRACT-`` (upper-cased); 0 otherwise."""
-    word = F.upper(F.regexp_extract(market_type, r"FUTURE CONTRACT-([A-Za-z]+)", 1))
+    word = F.upper(F.regexp_extract(market_type, r"FUTURE CONTRACT-(\w+)", 1))
     months = F.create_map(*[x for k, v in MONTH_NUMBERS.items() for x in (F.lit(k), F.lit(v))])
     return F.coalesce(F.try_element_at(months, word), F.lit(0)).cast("int")
 

@@ -55,7 +55,10 @@ def off_market_share(spark: SparkSession, root: str) -> DataFrame:
         ["exchange_code", "date", "symbol"],
         ["archive", "line_no"],
     ).select("exchange_code", "date", "symbol", "ready_value")
-    joined = off.join(ready, ["exchange_code", "date", "symbol"])
+    # A symbol without ready-market trades that day was traded off market only.
+    joined = off.join(ready, ["exchange_code", "date", "symbol"], "left").withColumn(
+        "ready_value", F.coalesce("ready_value", F.lit(0.0))
+    )
     total = F.col("off_market_value") + F.col("ready_value")
     return joined.select(
         "exchange_code", "date", "symbol", "deals", "off_market_value", "ready_value",
@@ -114,10 +117,10 @@ rdy AS (
   SELECT exchange_code, date, symbol, arg_max(close * volume, (archive, line_no)) AS ready_value
   FROM summary WHERE board = 'ready' AND date IS NOT NULL AND symbol IS NOT NULL GROUP BY ALL
 )
-SELECT o.exchange_code, o.date, o.symbol, o.deals, o.off_market_value, r.ready_value,
-       CASE WHEN o.off_market_value + r.ready_value > 0
-            THEN o.off_market_value / (o.off_market_value + r.ready_value) END AS off_market_share
-FROM off o JOIN rdy r USING (exchange_code, date, symbol)
+SELECT o.exchange_code, o.date, o.symbol, o.deals, o.off_market_value, coalesce(r.ready_value, 0) AS ready_value,
+       CASE WHEN o.off_market_value + coalesce(r.ready_value, 0) > 0
+            THEN o.off_market_value / (o.off_market_value + coalesce(r.ready_value, 0)) END AS off_market_share
+FROM off o LEFT JOIN rdy r USING (exchange_code, date, symbol)
 """
 
 STALE_QUOTES_SQL = f"""WITH {SUMMARY_CTE},

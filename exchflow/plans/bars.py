@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exchflow.functions import calendar_parts, parse_trade_date
-from exchflow.operators import bounded_broadcast, latest_per_key
+from exchflow.operators import latest_per_key
 from exchflow.plans.sql_fragments import trade_date_sql
 from exchflow.session import read_table, work_folder
 from exchflow.sinks import partitioned_writer
@@ -54,12 +54,12 @@ def symbol_ids(stocks: DataFrame) -> DataFrame:
 
 def resolve_symbols(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Attach stock_id by exact symbol; unknown symbols are dropped."""
-    return rows.join(bounded_broadcast(ids.select("symbol", "stock_id")), "symbol", "inner")
+    return rows.join(ids.select("symbol", "stock_id"), "symbol", "inner")
 
 
 def unknown_symbol_rows(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """History rows whose symbol matches no listed stock (the bar load's rejects)."""
-    return rows.join(bounded_broadcast(lookup.select("symbol")), "symbol", "left_anti")
+    return rows.join(lookup.select("symbol"), "symbol", "left_anti")
 
 
 def one_bar_per_day(rows: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def load_bars_into(rows: DataFrame, stocks: DataFrame, warehouse: str) -> None:
     """Append the daily bars of ``rows`` to ``stock_daily_data`` and their rejects beside it.
 
     Rows whose symbol matches no listed stock go to ``stock_daily_rejects``
-    with the reason, so nothing is dropped silently.
+    with the reason; rows without a readable date are left to ``bar_quality_flags``.
     """
     write_daily_bars(daily_bars(rows, stocks), f"{warehouse}/stock_daily_data")
     rejects = unknown_symbol_rows(rows, symbol_ids(stocks)).withColumn("reason", F.lit("unknown_symbol"))
@@ -166,13 +166,14 @@ def append_bars_with_carryover(
     rows = read_table(spark, root, "price_history_rows")
     stocks = read_table(spark, root, "listed_stocks")
     table = f"{work_folder(spark, 'stock_daily_data')}/stock_daily_data"
-    write_daily_bars(daily_bars(rows, stocks).where(F.col("date") < F.lit(cutoff)), table)
+    stored = daily_bars(rows, stocks).where(F.col("date") < F.lit(cutoff))
+    write_daily_bars(stored, table)
 
     new_rows = dated_rows(rows).where(F.col("date") >= F.lit(cutoff))
     new_bars = one_bar_per_day(resolve_symbols(new_rows, symbol_ids(stocks)))
-    new_bars = carry_over(spark.read.parquet(table), new_bars)
+    new_bars = carry_over(spark.read.schema(stored.schema).parquet(table), new_bars)
     write_daily_bars(new_bars, table)
-    return spark.read.parquet(table).where(F.col("date") >= F.lit(cutoff)).select(*BAR_COLUMNS)
+    return spark.read.schema(stored.schema).parquet(table).where(F.col("date") >= F.lit(cutoff)).select(*BAR_COLUMNS)
 
 
 def carry_over(stored: DataFrame, new_bars: DataFrame) -> DataFrame:

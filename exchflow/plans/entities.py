@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exchflow.operators import bounded_broadcast
 from exchflow.plans.quotation import board_meetings, macro_view, macro_view_wide
 from exchflow.session import read_table, work_folder
 
@@ -46,7 +45,7 @@ def pct_free_float() -> Column:
 
 
 def stock_entities(stocks: DataFrame, dimensions: DataFrame) -> DataFrame:
-    sectors = bounded_broadcast(industry_sectors(dimensions))
+    sectors = industry_sectors(dimensions)
     return stocks.join(sectors, "sector_code", "inner").select(
         *[pct_free_float().alias(c) if c == "pct_free_float" else F.col(c) for c in STOCK_COLUMNS]
     )
@@ -58,7 +57,7 @@ def load_stock_entities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_rows(stocks: DataFrame, dimensions: DataFrame) -> DataFrame:
-    codes = bounded_broadcast(industry_sectors(dimensions).select("sector_code", F.lit(True).alias("__known")))
+    codes = industry_sectors(dimensions).select("sector_code", F.lit(True).alias("__known"))
     joined = stocks.join(codes, "sector_code", "left")
     reason = F.when(F.col("sector_code").isNull(), "missing_sector").when(
         F.col("__known").isNull(), "unknown_sector"

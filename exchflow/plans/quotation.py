@@ -225,14 +225,17 @@ def board_meetings_rows(pages: DataFrame, grid: DataFrame, ranges: DataFrame | N
         pos = F.array_position("header", name)
         return F.when(pos > 0, F.get("values", (pos - 1).cast("int")))
 
-    stamp = F.try_to_timestamp(F.concat_ws(" ", under("Date"), under("Time")), F.lit("dd-MMM-yyyy HH:mm"))
+    # The printed clock time, whatever the session's time zone.
+    clock = F.regexp_extract(under("Time"), r"^([01]\d|2[0-3]):[0-5]\d$", 0)
+    minutes = F.make_dt_interval(F.lit(0), F.substring(clock, 1, 2).cast("int"), F.substring(clock, 4, 2).cast("int"))
+    stamp = F.when(clock != "", F.try_to_date(under("Date"), "dd-MMM-yyyy").cast("timestamp_ntz") + minutes)
     return data.select(
         "doc_id", "page_no", "row_no",
         path_part(F.col("doc_id"), 1).alias("exchange_code"),
         under("Company").alias("company"),
         under("City").alias("city"),
         under("Subject").alias("subject"),
-        F.when(under("Date").isNotNull() & under("Time").isNotNull(), stamp.cast("timestamp_ntz")).alias("meeting_at"),
+        stamp.alias("meeting_at"),
     )
 
 
@@ -290,9 +293,9 @@ def six_month_rows(pages: DataFrame, grid: DataFrame, ranges: DataFrame | None =
         F.array_compact("cells"), lambda c: F.regexp_replace(F.regexp_replace(c, r"\s+", " "), ",", "")
     )
     rows = rows.withColumn("cells", cleaned)
-    stop_seen = F.max(F.exists("cells", lambda c: c == SIX_MONTH_STOP).cast("int")).over(order)
-    rows = rows.withColumn("__stop", stop_seen - F.exists("cells", lambda c: c == SIX_MONTH_STOP).cast("int"))
-    rows = rows.where(F.col("__stop") == 0)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    stopped = F.max(F.exists("cells", lambda c: c == SIX_MONTH_STOP)).over(before)
+    rows = rows.withColumn("__stopped", stopped).where(~F.coalesce("__stopped", F.lit(False)))
     measures = [decimal_text(F.get("cells", i)) for i in range(1, 7)]
     kept = rows.where((F.size("cells") == 7) & F.greatest(*[m.isNotNull() for m in measures]))
     return kept.select(

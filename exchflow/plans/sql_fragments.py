@@ -97,7 +97,7 @@ clean AS (
          {", ".join(f"{accounting_number_sql(m)} AS {m}" for m in MEASURES)},
          CASE WHEN starts_with(market_type, 'FUTURE CONTRACT') THEN 'FUTURE CONTRACT'
               ELSE market_type END AS market_type_name,
-         CAST(coalesce(CASE upper(regexp_extract(market_type, 'FUTURE CONTRACT-([A-Za-z]+)', 1))
+         CAST(coalesce(CASE upper(regexp_extract(market_type, 'FUTURE CONTRACT-(\\w+)', 1))
               WHEN 'JAN' THEN 1 WHEN 'FEB' THEN 2 WHEN 'MAR' THEN 3 WHEN 'APR' THEN 4
               WHEN 'MAY' THEN 5 WHEN 'JUN' THEN 6 WHEN 'JUL' THEN 7 WHEN 'AUG' THEN 8
               WHEN 'SEP' THEN 9 WHEN 'OCT' THEN 10 WHEN 'NOV' THEN 11 WHEN 'DEC' THEN 12 END, 0)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exchflow.operators import bounded_broadcast, number_new_keys
+from exchflow.operators import number_new_keys
 from exchflow.plans.flows import CLEAN_COLUMNS, MEASURES, clean_flows, clean_investor_flows
 from exchflow.plans.sql_fragments import CLEAN_FLOWS_CTE
 from exchflow.session import ensure_checkpoint_dir, read_table, work_folder
@@ -40,11 +40,9 @@ def flow_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lookup(keys: DataFrame, dim: str, column: str, id_col: str) -> DataFrame:
-    return bounded_broadcast(
-        keys.where(F.col("dim") == dim).select(
+    return keys.where(F.col("dim") == dim).select(
             F.col("natural_key").alias(column), F.col("id").alias(id_col)
         )
-    )
 
 
 def resolve_dimensions(flows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -135,7 +133,7 @@ def assign_client_keys(spark: SparkSession, root: str, kind: str = "lipi") -> Da
 def fact_rows(resolved: DataFrame, clients: DataFrame) -> DataFrame:
     """Fact rows of resolved flows, keyed by client id (greatest per triple)."""
     triple = ["client_type_id", "market_type_id", "sector_id"]
-    client_ids = bounded_broadcast(clients.groupBy(*triple).agg(F.max("client_id").alias("client_id")))
+    client_ids = clients.groupBy(*triple).agg(F.max("client_id").alias("client_id"))
     accepted = resolved.dropna(subset=triple)
     return accepted.join(client_ids, on=triple, how="inner").select(
         "path", "line_no", "client_id", "date", *MEASURES,
@@ -231,7 +229,7 @@ def replace_dates(table_path: str, spark: SparkSession, batch: DataFrame) -> Non
     """
     days = batch.select("exchange_code", "kind", "date").distinct()
     years = batch.select("year").distinct()
-    stored = spark.read.parquet(table_path).join(years, "year", "left_semi")
+    stored = spark.read.schema(batch.schema).parquet(table_path).join(years, "year", "left_semi")
     kept = stored.join(days, ["exchange_code", "kind", "date"], "left_anti")
     merged = kept.select(*CLEAN_COLUMNS).unionByName(batch.select(*CLEAN_COLUMNS)).checkpoint()
     partitioned_writer(merged, ["year"], "overwrite").option("partitionOverwriteMode", "dynamic").parquet(
@@ -249,7 +247,7 @@ def replace_flow_dates(
     table = f"{work_folder(spark, 'investor_flows')}/investor_flows"
     partitioned_writer(stored, ["year"], "overwrite").parquet(table)
     replace_dates(table, spark, batch)
-    return spark.read.parquet(table).select(*CLEAN_COLUMNS)
+    return spark.read.schema(stored.schema).parquet(table).select(*CLEAN_COLUMNS)
 
 
 FLOW_DIMENSION_KEYS_SQL = "SELECT dim, natural_key, max(id) AS id FROM flow_dimensions GROUP BY ALL"

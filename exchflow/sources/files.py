@@ -15,7 +15,9 @@ becomes one error row instead of stopping the job.
 from __future__ import annotations
 
 import io
+import re
 import zipfile
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
@@ -118,20 +120,27 @@ def _binary_files(spark: SparkSession, root: str, glob: str, with_content: bool
     return _relative(spark, root, df.select(*cols)).drop("file_path")
 
 
+def text_lines(text: str) -> list[str]:
+    """Lines ended by CR, LF or both; other control characters are part of a line."""
+    lines = re.split(r"\r\n|\r|\n", text)
+    return lines[:-1] if lines[-1] == "" else lines
+
+
 def unzip_members(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Lines of every member of each ZIP archive; an unreadable archive is one null row."""
     for batch in batches:
-        out = []
         for path, content, landed in zip(batch["path"], batch["content"], batch["landed_at"]):
+            out = []
             try:
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
                     for member in archive.namelist():
                         text = archive.read(member).decode("latin-1")
-                        for i, line in enumerate(text.splitlines(), start=1):
+                        for i, line in enumerate(text_lines(text), start=1):
                             out.append((path, member, i, line, landed))
-            except (zipfile.BadZipFile, OSError, ValueError):
-                out.append((path, None, None, None, landed))
-        yield pd.DataFrame(out, columns=["archive", "member", "line_no", "line", "landed_at"])
+            except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError):
+                # RuntimeError covers encrypted members and unknown compression methods.
+                out = [(path, None, None, None, landed)]
+            yield pd.DataFrame(out, columns=["archive", "member", "line_no", "line", "landed_at"])
 
 
 def read_summary_archives(spark: SparkSession, root: str, glob: str = "*.Z") -> DataFrame:
@@ -151,21 +160,20 @@ def decode_documents(
     ``decoder(path, content)`` yields grid rows ``(sheet_or_page, table_no,
     is_main, row_no, cells)`` (``output='grid'``) or page rows ``(page_no,
     text, created)`` (``output='pages'``).  A document whose decoder raises
-    becomes one grid row with ``sheet_or_page`` 0 and null cells.
+    becomes one grid row with ``sheet_or_page`` 0 and null cells, or one page
+    row with ``page_no`` 0 and null text; none of its other rows are kept.
     """
     schema = GRID_SCHEMA if output == "grid" else PAGES_SCHEMA
     columns = [f.split()[0] for f in schema.split(", ")]
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
                 try:
-                    out.extend((path, *row) for row in decoder(path, bytes(content)))
-                except Exception:
-                    if output == "grid":
-                        out.append((path, 0, 0, True, 0, None))
-            yield pd.DataFrame(out, columns=columns)
+                    out = [(path, *row) for row in decoder(path, bytes(content))]
+                except Exception:  # whatever the caller's decoder raises costs its own document only
+                    out = [(path, 0, 0, True, 0, None) if output == "grid" else (path, 0, None, None)]
+                yield pd.DataFrame(out, columns=columns)
 
     files = _binary_files(spark, root, glob).select("path", "content")
     return files.mapInPandas(run, schema)

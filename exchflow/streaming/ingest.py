@@ -79,7 +79,9 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None while no batch has stored a file there."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -175,68 +177,63 @@ def ingest_off_market(spark: SparkSession, run: IngestRun, schema: StructType) -
     _run(spark, run, schema, handle)
 
 
-def ingest_line_counts(spark: SparkSession, run: IngestRun, schema: StructType, dedupe_horizon: str = "14 days") -> None:
+def ingest_line_counts(spark: SparkSession, run: IngestRun, schema: StructType) -> None:
     """Keep line counts and first arrival per exchange and trade date as archives land.
 
-    Repeated lines are removed by streaming de-duplication whose state is
-    bounded by a watermark on arrival time (copies of a line arrive with its
-    archive).  Each batch writes its partial counts to its own partition
-    (a replay replaces them), then rewrites the keyed ``line_counts`` table for
-    the exchanges it touched by folding all partial counts.
+    ``line_keys`` stores every counted line once and ``line_arrivals`` the first
+    arrival of each batch, so an archive counts however late it lands and a
+    repeated one changes nothing.  ``line_counts`` is partitioned by month; each
+    batch rewrites the months it touches from the two tables.
     """
-    table = f"{run.sink_dir}/line_count_parts"
 
-    def prepare(df: DataFrame) -> DataFrame:
-        keyed = df.select(
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
             path_part(F.col("archive"), 1).alias("exchange_code"),
             parse_iso_date(F.regexp_extract("archive", r"mkt_summary(.*?)\.Z", 1)).alias("trade_date"),
-            F.coalesce("member", F.lit("")).alias("member_key"),
-            F.coalesce("line_no", F.lit(-1)).alias("line_key"),
-            (
-                (F.col("member") == SUMMARY_MEMBER) & F.col("line").isNotNull() & (F.col("line") != "")
-            ).alias("is_line"),
-            "landed_at",
-            F.col("landed_at").cast("timestamp").alias("arrival"),
+            landing_month(F.col("archive")).alias(MONTH_COLUMN),
+            "archive", "member", "line_no", "line", "landed_at",
+        ).persist()
+        counted = rows.where((F.col("member") == SUMMARY_MEMBER) & (F.col("line") != "")).drop("line", "landed_at")
+        write_batch(
+            counted, f"{run.sink_dir}/line_keys", batch_id, ["archive", "member", "line_no"], ["exchange_code"], MONTH_COLUMN
         )
-        return keyed.withWatermark("arrival", dedupe_horizon).dropDuplicatesWithinWatermark(
-            ["exchange_code", "trade_date", "member_key", "line_key"]
+        arrivals = rows.groupBy("exchange_code", "trade_date", MONTH_COLUMN).agg(F.min("landed_at").alias("first_landed"))
+        overwrite_partitions(
+            arrivals.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), f"{run.sink_dir}/line_arrivals", [BATCH_COLUMN]
         )
+        months = [r[0] for r in rows.select(MONTH_COLUMN).distinct().collect()]
+        overwrite_partitions(line_counts_table(spark, run.sink_dir, months), f"{run.sink_dir}/line_counts", [MONTH_COLUMN])
+        rows.unpersist()
+
+    _run(spark, run, schema, handle)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parts = batch.groupBy("exchange_code", "trade_date").agg(
-            F.count(F.when(F.col("is_line"), 1)).alias("lines"),
-            F.min("landed_at").alias("first_landed"),
-        ).persist()
-        (
-            parts.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(table)
-        )
-        # Refresh the keyed table for the exchanges this batch touched, from all partial counts.
-        touched = parts.select("exchange_code").distinct()
-        keyed = line_counts_table(spark, run.sink_dir).join(touched, "exchange_code", "left_semi")
-        partitioned_writer(keyed, ["exchange_code"], "overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).parquet(f"{run.sink_dir}/line_counts")
-        parts.unpersist()
 
-    _run(spark, run, schema, handle, prepare)
+def overwrite_partitions(df: DataFrame, table: str, partitions: Sequence[str]) -> None:
+    """Write ``df``, replacing only the partitions it holds."""
+    partitioned_writer(df, partitions, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
 
 
-def line_counts_table(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The keyed line-count table: partial counts of all batches folded per exchange and day."""
-    parts = spark.read.parquet(f"{sink_dir}/line_count_parts")
-    out = parts.groupBy("exchange_code", "trade_date").agg(
+def line_counts_table(spark: SparkSession, sink_dir: str, months: Sequence[str]) -> DataFrame:
+    """Lines, first arrival and delay per exchange and trade date of the given months."""
+    keys = ["exchange_code", "trade_date", MONTH_COLUMN]
+    arrivals = spark.read.parquet(f"{sink_dir}/line_arrivals").select(*keys, F.lit(0).alias("lines"), "first_landed")
+    lines = read_if_present(spark, f"{sink_dir}/line_keys")
+    if lines is not None:
+        never = F.lit(None).cast(arrivals.schema["first_landed"].dataType)
+        arrivals = arrivals.unionByName(lines.select(*keys, F.lit(1).alias("lines"), never.alias("first_landed")))
+    out = arrivals.where(F.col(MONTH_COLUMN).isin(list(months))).groupBy(*keys).agg(
         F.sum("lines").alias("lines"), F.min("first_landed").alias("first_landed")
     )
     return out.withColumn("late_days", F.datediff(F.to_date("first_landed"), F.col("trade_date")))
 
 
 def _table_run(spark: SparkSession, root: str, name: str, label: str) -> IngestRun:
+    """A run over ``<root>/<name>.parquet``, which is one file or a folder of part files."""
     folder = work_folder(spark, label)
-    return IngestRun(root, f"{name}.parquet", f"{folder}/tables", f"{folder}/checkpoint")
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    source, files = (path.toString(), "*.parquet") if status.isDirectory() else (root, path.getName())
+    return IngestRun(source, files, f"{folder}/tables", f"{folder}/checkpoint")
 
 
 def stream_investor_flows(spark: SparkSession, root: str) -> DataFrame:
@@ -343,11 +340,11 @@ STREAM_DAILY_LINE_COUNTS_SQL = f"""
 WITH keyed AS (
   SELECT string_split(archive, '/')[1] AS exchange_code,
          {iso_sql("regexp_extract(archive, 'mkt_summary(.*?)[.]Z', 1)")} AS trade_date,
-         member, line_no, line, landed_at
+         archive, member, line_no, line, landed_at
   FROM summary_lines
 )
 SELECT exchange_code, trade_date,
-       count(DISTINCT (member, line_no)) FILTER (WHERE member = 'closing11.lis' AND line <> '') AS lines,
+       count(DISTINCT (archive, member, line_no)) FILTER (WHERE member = 'closing11.lis' AND line <> '') AS lines,
        min(landed_at) AS first_landed,
        CAST(CAST(min(landed_at) AS DATE) - trade_date AS INTEGER) AS late_days
 FROM keyed GROUP BY exchange_code, trade_date
