@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exchflow.llm.token_store import id_lists
 from exchflow.llm.tokens import tokenizer, vocabulary_path
 from exchflow.session import read_table, stage
 
@@ -28,11 +29,20 @@ COUNTS_SCHEMA = "block long, pair long, everywhere long, target long"
 
 def token_pairs(ids: np.ndarray) -> np.ndarray:
     """Each token with the one before it, as one integer: before * 2**32 + token."""
+    if not len(ids):
+        return np.zeros(0, np.int64)
     return (np.concatenate([[START], ids[:-1]]).astype(np.int64) << 32) | ids.astype(np.int64)
 
 
-def _encode(path: str, texts: list[str | None]) -> list[np.ndarray]:
-    return [token_pairs(np.frombuffer(ids, dtype="<u4")) if ids else np.zeros(0, np.int64) for ids in tokenizer(path).encode(texts)]
+def _pairs(lists: pa.ChunkedArray) -> list[np.ndarray]:
+    """The token pairs of each document of a column of id lists."""
+    return [token_pairs(ids.values.to_numpy()) for ids in lists]
+
+
+def _own(values: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """For each value, how often it occurs among all ``values`` that occur ``times`` times."""
+    _, place = np.unique(values, return_inverse=True)
+    return np.bincount(place, weights=times)[place]
 
 
 def cross_entropy_difference(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -47,10 +57,17 @@ def cross_entropy_difference(docs: DataFrame, vocabulary: str | None = None) ->
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("target", F.lit(False)).alias("target"))
     size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
-    dealt = slim.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = id_lists(tokenizer(path).encode(batch.column(1).to_pylist()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, batch.column(2)], ["doc_id", "ids", "target"])
+
+    encoded = stage(slim.mapInArrow(encode, "doc_id long, ids array<int>, target boolean"), "encoded")
+    dealt = encoded.withColumn("block", F.pmod(F.xxhash64("doc_id", F.size("ids")), F.lit(blocks)))
 
     def count(keys: tuple, table: pa.Table) -> pa.Table:
-        pairs = _encode(path, table["text"].to_pylist())
+        pairs = _pairs(table["ids"])
         good = [p for p, target in zip(pairs, table["target"].to_pylist(), strict=True) if target]
         found, counts = np.unique(np.concatenate(pairs), return_counts=True)
         target = np.zeros(len(found), dtype=np.int64)
@@ -84,13 +101,13 @@ def cross_entropy_difference(docs: DataFrame, vocabulary: str | None = None) ->
         single, before = shared.value
         unique, times = np.unique(pairs, return_counts=True)
         tokens, last = unique & 0xFFFFFFFF, unique >> 32
-        out = []
+        own_first, own_alone, out = _own(last, times), _own(tokens, times), []
         for k in (1, 0):
-            mine = times if k == 0 or target else np.zeros_like(times)
-            joint = counts[np.searchsorted(known, unique), k] - mine
-            first = before[last, k] - np.bincount(last, weights=mine, minlength=width)[last]
-            alone = single[tokens, k] - np.bincount(tokens, weights=mine, minlength=width)[tokens]
-            rest = total[k] - mine.sum()
+            counted = int(k == 0 or target)  # whether this model's counts hold the document itself
+            joint = counts[np.searchsorted(known, unique), k] - counted * times
+            first = before[last, k] - counted * own_first
+            alone = single[tokens, k] - counted * own_alone
+            rest = total[k] - counted * times.sum()
             chance = PAIR_WEIGHT * joint / np.maximum(first, 1) + TOKEN_WEIGHT * alone / max(rest, 1)
             chance += (1 - PAIR_WEIGHT - TOKEN_WEIGHT) / size_of
             out.append(float(-(times * np.log(chance)).sum() / times.sum()))
@@ -101,7 +118,7 @@ def cross_entropy_difference(docs: DataFrame, vocabulary: str | None = None) ->
         order = np.argsort(known)
         counts = np.stack([model["everywhere"].to_numpy(), model["target"].to_numpy()], axis=1)[order]
         known, rows = known[order], []
-        for pairs, target in zip(_encode(path, texts["text"].to_pylist()), texts["target"].to_pylist(), strict=True):
+        for pairs, target in zip(_pairs(texts["ids"]), texts["target"].to_pylist(), strict=True):
             good, background = losses(pairs, known, counts, target) if len(pairs) else (None, None)
             rows.append((len(pairs), good, background, background - good if len(pairs) else 0.0))
         tokens, good, background, scores = zip(*rows, strict=True) if rows else ((),) * 4
