@@ -51,27 +51,36 @@ class WordTokenizer:
         if len(self._ids) > MEMO_WORDS:
             self._ids = {}
         known = self._ids
-        new = {word for words in split for word in words if word not in known}
+        new = list(set().union(*split).difference(known))
         # "Word." is the ids of "word" and of "."; the case of ASCII letters is dropped anyway.
-        parts = {
-            word: (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[:-1].isalpha() else (word, "")
-            for word in new
-        }
-        parts = {word: (stem.lower() if stem.isascii() else stem, mark) for word, (stem, mark) in parts.items()}
-        self._learn({part for pair in parts.values() for part in pair} - known.keys())
-        for word, (stem, mark) in parts.items():
-            known[word] = known[stem] + known[mark]
+        marks = [word[-1] if word.endswith((".", ",")) and word[:-1].isalpha() else "" for word in new]
+        stems = [word[:-1] if mark else word for word, mark in zip(new, marks, strict=True)]
+        stems = [stem.lower() if stem.isascii() else stem for stem in stems]
+        self._learn({*stems, *marks}.difference(known))
+        known.update(zip(new, [known[stem] + known[mark] for stem, mark in zip(stems, marks, strict=True)], strict=True))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def _learn(self, new: set[str]) -> None:
-        order = list(new)
-        for at in range(0, len(order), WORDS_AT_ONCE):
-            words = order[at : at + WORDS_AT_ONCE]
-            found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4").tobytes()
-            ends = (np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(words)), "right") * 4).tolist()
-            for word, start, end in zip(words, [0, *ends], ends, strict=False):
-                self._ids[word] = ids[start:end]
+        # Lower-case ASCII letters pass normalising and splitting unchanged, so the model can take them as they are.
+        plain = [word for word in new if word.isascii() and word.isalpha() and word.islower()]
+        model, found, ends = self._tokenizer.model, [], []
+        for word in plain:
+            found += [token.id for token in model.tokenize(word)]
+            ends.append(len(found))
+        self._keep(plain, found, ends)
+        others = list(new.difference(plain))
+        for at in range(0, len(others), WORDS_AT_ONCE):
+            words = others[at : at + WORDS_AT_ONCE]
+            encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ends = np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(words)), "right").tolist()
+            self._keep(words, encoded.ids, ends)
+
+    def _keep(self, words: list[str], found: list[int], ends: list[int]) -> None:
+        """Remember each word's ids: those of ``found`` from the end of the word before to its own."""
+        ids, start = np.array(found, dtype="<u4").tobytes(), 0
+        for word, end in zip(words, ends, strict=True):
+            self._ids[word] = ids[4 * start : 4 * end]
+            start = end
 
 
 @lru_cache(maxsize=2)
