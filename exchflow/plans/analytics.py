@@ -26,7 +26,10 @@ STALE_MIN_DAYS = 2
 
 
 def sector_flow_rotation(spark: SparkSession, root: str) -> DataFrame:
-    """Foreign net value per exchange, sector and month, with the change against the sector's previous month."""
+    """Foreign net value per exchange, sector and month, with the change against the month before.
+
+    The previous value is null where the sector has no flows in that month.
+    """
     monthly = (
         clean_investor_flows(spark, root)
         .where(F.col("kind") == "fipi")
@@ -34,7 +37,8 @@ def sector_flow_rotation(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.sum("net_value").alias("foreign_net"))
     )
     w = Window.partitionBy("exchange_code", "sec_code").orderBy("year", "month")
-    return monthly.withColumn("prev_foreign_net", F.lag("foreign_net").over(w)).withColumn(
+    number = F.col("year") * 12 + F.col("month")
+    return monthly.withColumn("prev_foreign_net", F.when(number - F.lag(number).over(w) == 1, F.lag("foreign_net").over(w))).withColumn(
         "change", F.col("foreign_net") - F.col("prev_foreign_net")
     )
 
@@ -99,8 +103,9 @@ monthly AS (
   SELECT exchange_code, sec_code, year, month, sum(net_value) AS foreign_net
   FROM clean WHERE kind = 'fipi' GROUP BY ALL
 )
-SELECT *, lag(foreign_net) OVER w AS prev_foreign_net, foreign_net - lag(foreign_net) OVER w AS change
-FROM monthly WINDOW w AS (PARTITION BY exchange_code, sec_code ORDER BY year, month)
+SELECT m.*, p.foreign_net AS prev_foreign_net, m.foreign_net - p.foreign_net AS change
+FROM monthly m LEFT JOIN monthly p
+  ON p.exchange_code = m.exchange_code AND p.sec_code = m.sec_code AND p.year * 12 + p.month = m.year * 12 + m.month - 1
 """
 
 OFF_MARKET_SHARE_SQL = f"""WITH {OFF_MARKET_CTE}, {SUMMARY_CTE},

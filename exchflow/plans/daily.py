@@ -9,6 +9,8 @@ failing file costs only its own rows, and ``undecodable_files`` lists it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,17 @@ DAILY_TABLES = {
     "six_month_summary": ("doc_id", ["doc_id", "row_no"]),
 }
 
+# The column of the listed stocks, and the text of a row, that tie a daily table to its stock.
+PARENT_TEXT = {
+    "ready_market": ("symbol", "symbol"),
+    "future_market": ("symbol", "regexp_replace(symbol, '-[^-]*\\\\z', '')"),
+    "off_market_broker": ("symbol", "symbol_code"),
+    "off_market_client": ("symbol", "symbol_code"),
+    "index_composition": ("symbol", "symbol"),
+    "open_interest": ("symbol", "regexp_replace(symbol, '-[^-]*\\\\z', '')"),
+    "board_meetings": ("company_name", "company"),
+}
+
 
 def _of_feed(routed: DataFrame, feed: str, column: str) -> DataFrame:
     return routed.where(F.col("feed") == feed).select(F.col("path").alias(column)).distinct()
@@ -98,6 +111,68 @@ def content_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
+def feed_tables(content: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The ten daily tables over whole content tables, whatever the landing catalog lists."""
+    ready, future = split_boards(parse_summary_lines(content["summary_lines"]))
+    lines, pages, grid = content["off_market_lines"], content["pdf_pages"], content["grid_rows"]
+    ensure_checkpoint_dir(pages.sparkSession)
+    ranges = quotation_ranges(pages).checkpoint()
+    return {
+        "ready_market": ready,
+        "future_market": future,
+        "off_market_broker": broker_trades(lines),
+        "off_market_client": client_trades(lines),
+        "index_composition": index_composition_rows(grid),
+        "open_interest": open_interest_rows(grid),
+        "macro_view": macro_view_rows(pages, grid, ranges),
+        "board_meetings": board_meetings_rows(pages, grid, ranges),
+        "sector_report": sector_report_rows(pages, grid, ranges),
+        "six_month_summary": six_month_rows(pages, grid, ranges),
+    }
+
+
+def with_parent(rows: DataFrame, table: str, stocks: DataFrame) -> DataFrame:
+    """Add ``parent_id``, the greatest id of the listed stocks that a row of ``table`` belongs to, or null.
+
+    Contracts belong to the stock before their last dash, meetings to the company of that name, and
+    exchange-wide tables to any stock of the exchange.
+    """
+    column, text = PARENT_TEXT.get(table, (None, None))
+    keys = ["exchange_code"] if column is None else ["exchange_code", "_parent"]
+    listed = stocks if column is None else stocks.withColumn("_parent", F.col(column))
+    parents = listed.groupBy(*keys).agg(F.max("stock_id").alias("parent_id"))
+    named = rows if column is None else rows.withColumn("_parent", F.expr(text))
+    return named.join(parents, keys, "left").select(*rows.columns, "parent_id")
+
+
+def load_daily_warehouse_into(content: dict[str, DataFrame], stocks: DataFrame, warehouse: str) -> DataFrame:
+    """Write the ten daily tables with each row's parent; return what was loaded and rejected per exchange.
+
+    A table's rows lie in ``loaded=true``, those without a parent in ``loaded=false``.  Cities that only
+    meetings name go to ``new_cities`` before the meetings are written.  Tables are replaced as a whole,
+    so a rerun stores no row twice.
+    """
+    spark, tally = stocks.sparkSession, []
+    tables = feed_tables(content)
+    cities = tables["board_meetings"].select(F.col("city").alias("city_name")).where("city_name is not null").distinct()
+    cities.join(stocks.select("city_name"), "city_name", "left_anti").write.mode("overwrite").parquet(f"{warehouse}/new_cities")
+    for name, rows in tables.items():
+        placed = with_parent(rows, name, stocks).withColumn("loaded", F.col("parent_id").isNotNull())
+        placed.write.mode("overwrite").partitionBy("loaded").parquet(f"{warehouse}/{name}")
+        stored = spark.read.schema("exchange_code string, loaded boolean").parquet(f"{warehouse}/{name}")
+        tally.append(stored.groupBy("exchange_code").agg(
+            F.count("*").alias("rows_in"), F.count_if("loaded").alias("loaded"), F.count_if(~F.col("loaded")).alias("rejected")
+        ).select("exchange_code", F.lit(name).alias("table_name"), "rows_in", "loaded", "rejected"))
+    return reduce(DataFrame.unionByName, tally)
+
+
+def load_daily_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Load the daily feeds with their parent stocks; rows in, loaded and rejected per exchange and table."""
+    return load_daily_warehouse_into(
+        content_tables(spark, root), read_table(spark, root, "listed_stocks"), work_folder(spark, "daily-warehouse")
+    )
+
+
 def run_daily_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Build and write all ten daily tables for every landed file; return what each table got.
 

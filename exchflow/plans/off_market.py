@@ -197,6 +197,41 @@ def counterparty_groups(spark: SparkSession, root: str) -> DataFrame:
     return counterparties(off_market_broker_trades(spark, root))
 
 
+def counterparty_concentration(broker: DataFrame) -> DataFrame:
+    """Per member and month, how much of its deal value was done with its largest counterparty.
+
+    A deal counts for its buyer and for its seller.  Equal values go to the smallest code; a deal
+    without a value counts as 0.
+    """
+    sides = broker.where(
+        F.col("trade_date").isNotNull() & F.col("buyer").isNotNull() & F.col("seller").isNotNull()
+    ).select(
+        "exchange_code", F.year("trade_date").alias("year"), F.month("trade_date").alias("month"), "trade_value",
+        F.explode(F.array(
+            F.struct(F.col("buyer").alias("member_code"), F.col("seller").alias("other")),
+            F.struct(F.col("seller").alias("member_code"), F.col("buyer").alias("other")),
+        )).alias("side"),
+    )
+    member = ["exchange_code", "member_code", "year", "month"]
+    per_pair = sides.select("*", "side.*").groupBy(*member, "other").agg(
+        F.coalesce(F.sum("trade_value"), F.lit(0)).cast("bigint").alias("value")
+    )
+    out = per_pair.groupBy(*member).agg(
+        F.sum("value").alias("total_value"), F.count("*").alias("counterparties"),
+        F.min(F.struct((-F.col("value")).alias("minus"), "other", "value")).alias("top"),
+    )
+    return out.select(
+        *member, "total_value", "counterparties", F.col("top.other").alias("top_counterparty"),
+        F.col("top.value").alias("top_value"),
+        F.when(F.col("total_value") != 0, F.col("top.value") / F.col("total_value")).alias("top_share"),
+    )
+
+
+def member_counterparty_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each member's monthly broker-to-broker value done with its largest counterparty."""
+    return counterparty_concentration(off_market_broker_trades(spark, root))
+
+
 def _f(i: int) -> str:
     return f"nullif(string_split(line, ',')[{i}], '')"
 
@@ -306,3 +341,24 @@ reach(exchange_code, node, other) AS (
 SELECT exchange_code, node AS member_code, min(other) AS group_id, count(DISTINCT other) AS group_size
 FROM reach GROUP BY exchange_code, node
 """
+
+MEMBER_COUNTERPARTY_CONCENTRATION_SQL = f"""WITH {OFF_MARKET_CTE},
+dated AS (SELECT * FROM broker WHERE trade_date IS NOT NULL AND buyer IS NOT NULL AND seller IS NOT NULL),
+sides AS (
+  SELECT exchange_code, trade_date, buyer AS member_code, seller AS other, trade_value FROM dated
+  UNION ALL SELECT exchange_code, trade_date, seller, buyer, trade_value FROM dated
+),
+pairs AS (
+  SELECT exchange_code, member_code, year(trade_date) AS year, month(trade_date) AS month, other,
+         coalesce(sum(trade_value), 0) AS value
+  FROM sides GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY exchange_code, member_code, year, month ORDER BY value DESC, other) AS place
+  FROM pairs
+)
+SELECT exchange_code, member_code, year, month, sum(value) AS total_value, count(*) AS counterparties,
+       max(other) FILTER (WHERE place = 1) AS top_counterparty, max(value) FILTER (WHERE place = 1) AS top_value,
+       CASE WHEN sum(value) <> 0 THEN max(value) FILTER (WHERE place = 1) / sum(value) END AS top_share
+FROM ranked GROUP BY exchange_code, member_code, year, month
+"""

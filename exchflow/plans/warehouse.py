@@ -20,6 +20,11 @@ from exchflow.session import ensure_checkpoint_dir, read_table, work_folder
 from exchflow.sinks import partitioned_writer
 
 AUDIT_USER = 1000
+REPORT_DAY = ["exchange_code", "kind", "date"]
+FACT_SCHEMA = ", ".join([
+    "path string, line_no int, exchange_code string, client_id long, date date", *(f"{m} double" for m in MEASURES),
+    "contract_month int, month int, year int",
+])
 
 # Dimension name in flow_dimensions for each looked-up flow column.
 LOOKUPS = {
@@ -130,13 +135,13 @@ def assign_client_keys(spark: SparkSession, root: str, kind: str = "lipi") -> Da
     return client_dimension(complete, read_table(spark, root, "flow_clients"))
 
 
-def fact_rows(resolved: DataFrame, clients: DataFrame) -> DataFrame:
-    """Fact rows of resolved flows, keyed by client id (greatest per triple)."""
+def fact_rows(resolved: DataFrame, clients: DataFrame, keep_source: bool = False) -> DataFrame:
+    """Fact rows of resolved flows, keyed by client id (greatest per triple), with exchange and kind if ``keep_source``."""
     triple = ["client_type_id", "market_type_id", "sector_id"]
     client_ids = clients.groupBy(*triple).agg(F.max("client_id").alias("client_id"))
     accepted = resolved.dropna(subset=triple)
     return accepted.join(client_ids, on=triple, how="inner").select(
-        "path", "line_no", "client_id", "date", *MEASURES,
+        *[c for c in ("exchange_code", "kind") if keep_source], "path", "line_no", "client_id", "date", *MEASURES,
         F.col("future_contract_month").alias("contract_month"), "month", "year",
     )
 
@@ -175,8 +180,10 @@ def load_flow_facts_into(
     first, new client triples to ``flow_clients`` next, then the facts (with
     audit columns) and the rejected rows with their missing dimensions.  Each
     new-key set is checkpointed before it is appended to the table it was
-    computed from.  Running again on the same input adds no keys.
+    computed from.  Facts and rejects replace those of the same exchange, kind
+    and report date, so a repeated or corrected report is never stored twice.
     """
+    ensure_checkpoint_dir(spark)
     flows = flows.where(F.col("kind") == kind)
     dims_path, clients_path = f"{warehouse}/flow_dimensions", f"{warehouse}/flow_clients"
 
@@ -199,17 +206,18 @@ def load_flow_facts_into(
         "added_at", F.lit(dt.datetime.combine(as_of, dt.time()))
     ).write.mode("append").parquet(clients_path)
 
-    facts = fact_rows(resolved, spark.read.parquet(clients_path))
-    partitioned_writer(with_audit(facts, as_of, user_id), ["year"]).parquet(f"{warehouse}/flow_facts")
+    days = flows.select(*REPORT_DAY, "year").distinct().checkpoint()
+    facts = with_audit(fact_rows(resolved, spark.read.parquet(clients_path), keep_source=True), as_of, user_id)
+    replace_report_days(f"{warehouse}/flow_facts", facts, days)
     rejects = resolved.where(
         F.col("client_type_id").isNull() | F.col("sector_id").isNull() | F.col("market_type_id").isNull()
     ).select(
-        "path", "line_no", "client_type", "sec_code", "market_type_name",
+        *REPORT_DAY, "year", "path", "line_no", "client_type", "sec_code", "market_type_name",
         F.col("client_type_id").isNull().alias("missing_client_type"),
         F.col("sector_id").isNull().alias("missing_sector"),
         F.col("market_type_id").isNull().alias("missing_market_type"),
     )
-    rejects.write.mode("append").parquet(f"{warehouse}/flow_rejects")
+    replace_report_days(f"{warehouse}/flow_rejects", rejects, days)
     return {"market_types": seeded.count(), "clients": new_clients.count()}
 
 
@@ -219,22 +227,51 @@ def start_warehouse(spark: SparkSession, root: str, warehouse: str) -> None:
     read_table(spark, root, "flow_clients").write.mode("errorifexists").parquet(f"{warehouse}/flow_clients")
 
 
+def replace_report_days(table_path: str, rows: DataFrame, days: DataFrame) -> None:
+    """Put ``rows`` in place of all stored rows of the report ``days`` (exchange_code, kind, date, year).
+
+    The table is partitioned by year and made if it is missing.  Only the
+    years of ``days`` are rewritten (dynamic partition overwrite); inside
+    them every other report day is read back and kept.  The new content is
+    checkpointed before the overwrite because it is read from the same folder.
+    """
+    spark = rows.sparkSession
+    writer = partitioned_writer(rows.limit(0), ["year"])
+    writer.parquet(table_path)  # adds no row; makes the folder of a new table
+    years = days.select("year").distinct()
+    stored = spark.read.schema(rows.schema).parquet(table_path).join(years, "year", "left_semi")
+    kept = stored.join(days, REPORT_DAY, "left_anti")
+    merged = kept.select(*rows.columns).unionByName(rows).checkpoint()
+    partitioned_writer(merged, ["year"], "overwrite").option("partitionOverwriteMode", "dynamic").parquet(table_path)
+    # A dynamic overwrite leaves a year alone that has no rows any more.
+    for row in years.join(merged, "year", "left_anti").collect():
+        merged.drop("year").limit(0).write.mode("overwrite").parquet(f"{table_path}/year={row.year}")
+
+
 def replace_dates(table_path: str, spark: SparkSession, batch: DataFrame) -> None:
-    """Replace whole (exchange, kind, date) report days of a year-partitioned table.
+    """Replace whole (exchange, kind, date) report days of a year-partitioned table of cleaned flows."""
+    replace_report_days(table_path, batch.select(*CLEAN_COLUMNS), batch.select(*REPORT_DAY, "year").distinct())
+
 
-    Only the years the batch touches are rewritten (dynamic partition
-    overwrite); inside them every other date is read back and kept.  The new
-    partition content is checkpointed before the overwrite because it is
-    read from the same folder.
+def refresh_flow_facts(
+    spark: SparkSession,
+    root: str,
+    kind: str = "lipi",
+    until: dt.datetime = dt.datetime(2024, 1, 1),
+    since: dt.datetime = dt.datetime(2023, 7, 1),
+    as_of: dt.date | None = None,
+) -> DataFrame:
+    """Facts after loading the reports landed before ``until`` and then those landed from ``since`` on.
+
+    Reports landed in between are loaded twice.  The second load replaces the report days that it
+    holds and keeps the keys that the first one gave.
     """
-    days = batch.select("exchange_code", "kind", "date").distinct()
-    years = batch.select("year").distinct()
-    stored = spark.read.schema(batch.schema).parquet(table_path).join(years, "year", "left_semi")
-    kept = stored.join(days, ["exchange_code", "kind", "date"], "left_anti")
-    merged = kept.select(*CLEAN_COLUMNS).unionByName(batch.select(*CLEAN_COLUMNS)).checkpoint()
-    partitioned_writer(merged, ["year"], "overwrite").option("partitionOverwriteMode", "dynamic").parquet(
-        table_path
-    )
+    warehouse = work_folder(spark, "flow-warehouse")
+    start_warehouse(spark, root, warehouse)
+    rows = read_table(spark, root, "flow_report_rows")
+    for landed in (F.col("landed_at") < F.lit(until), F.col("landed_at") >= F.lit(since)):
+        load_flow_facts_into(spark, clean_flows(rows.where(landed)), warehouse, kind, as_of or dt.date.today())
+    return spark.read.schema(FACT_SCHEMA).parquet(f"{warehouse}/flow_facts")
 
 
 def replace_flow_dates(

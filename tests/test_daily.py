@@ -56,3 +56,28 @@ def test_incremental_ingest_counts_each_file_once_across_restarts(spark, scratch
     assert {r["path"]: r["rows_out"] for r in got.collect() if r["rows_out"]} == want
     ready = spark.read.parquet(f"{scratch_dir}/tables/ready_market")
     assert ready.count() == summary.market_summary(spark, ROOT).where("board = 'ready'").count()
+
+
+def test_rows_find_their_parent(spark):
+    """Contracts match the stock before the last dash; of several parents the greatest id counts."""
+    listed = spark.createDataFrame(
+        [(1, "X", "A-B", "One"), (2, "X", "A-B", "One"), (3, "Y", "C", "Two")],
+        "stock_id long, exchange_code string, symbol string, company_name string",
+    )
+    contracts = spark.createDataFrame(
+        [("X", "A-B-JAN"), ("X", "A-B"), ("Y", "C"), ("X", "C-JAN"), ("X", None)], "exchange_code string, symbol string"
+    )
+    got = {(r.exchange_code, r.symbol): r.parent_id for r in daily.with_parent(contracts, "future_market", listed).collect()}
+    assert got == {("X", "A-B-JAN"): 2, ("X", "A-B"): None, ("Y", "C"): 3, ("X", "C-JAN"): None, ("X", None): None}
+    meetings = spark.createDataFrame([("X", "One"), ("Y", "One")], "exchange_code string, company string")
+    assert {r.exchange_code: r.parent_id for r in daily.with_parent(meetings, "board_meetings", listed).collect()} == {"X": 2, "Y": None}
+    report = spark.createDataFrame([("X",), ("Z",)], "exchange_code string")
+    assert {r.exchange_code: r.parent_id for r in daily.with_parent(report, "macro_view", listed).collect()} == {"X": 2, "Z": None}
+
+
+def test_warehouse_load_counts_every_row(spark):
+    got = {(r.exchange_code, r.table_name): r for r in daily.load_daily_warehouse(spark, ROOT).collect()}
+    assert all(r.rows_in == r.loaded + r.rejected for r in got.values())
+    tables = daily.feed_tables(daily.content_tables(spark, ROOT))
+    for name in ("ready_market", "board_meetings", "macro_view"):
+        assert sum(r.rows_in for key, r in got.items() if key[1] == name) == tables[name].count()
