@@ -8,6 +8,8 @@ the ids of the words it has met; only new words go through the tokenizer.
 from __future__ import annotations
 
 import os
+import re
+import string
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -17,6 +19,7 @@ VOCABULARY = "word_bpe_49k.json"
 TEXTS_CHARS = 1_000_000  # texts split at once
 WORDS_AT_ONCE = 2_000
 MEMO_WORDS = 1_000_000  # about 200 MB
+WESTERN = re.compile("[a-zß-öø-ÿ]+")  # lower-case letters that normalising and splitting leave as they are
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -29,9 +32,12 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        # How the model spells the letters beyond ASCII: by their bytes.
+        self._spelling = {code: spell(chr(code))[0][0] for code in range(0xDF, 0x100)}
         self._ids: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
@@ -52,20 +58,24 @@ class WordTokenizer:
             self._ids = {}
         known = self._ids
         new = list(set().union(*split).difference(known))
-        # "Word." is the ids of "word" and of "."; the case of ASCII letters is dropped anyway.
-        marks = [word[-1] if word.endswith((".", ",")) and word[:-1].isalpha() else "" for word in new]
-        stems = [word[:-1] if mark else word for word, mark in zip(new, marks, strict=True)]
-        stems = [stem.lower() if stem.isascii() else stem for stem in stems]
+        # "Word..." is the ids of "word" and of "..."; case is dropped anyway.
+        stems, marks = [], []
+        for word in new:
+            stem = word.rstrip(string.punctuation)
+            small = stem.lower()
+            if not small.isalpha():
+                stem = small = word
+            marks.append(word[len(stem) :])
+            stems.append(small if WESTERN.fullmatch(small) else stem)
         self._learn({*stems, *marks}.difference(known))
         known.update(zip(new, [known[stem] + known[mark] for stem, mark in zip(stems, marks, strict=True)], strict=True))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def _learn(self, new: set[str]) -> None:
-        # Lower-case ASCII letters pass normalising and splitting unchanged, so the model can take them as they are.
-        plain = [word for word in new if word.isascii() and word.isalpha() and word.islower()]
+        plain = [word for word in new if WESTERN.fullmatch(word)]
         model, found, ends = self._tokenizer.model, [], []
         for word in plain:
-            found += [token.id for token in model.tokenize(word)]
+            found += [token.id for token in model.tokenize(word if word.isascii() else word.translate(self._spelling))]
             ends.append(len(found))
         self._keep(plain, found, ends)
         others = list(new.difference(plain))
