@@ -1,27 +1,32 @@
 """The daily landing folder turned into the ten daily tables in one run.
 
-Landed files are routed by name to their feed; each feed's parser reads only
-the content rows of its files (a semi-join on the path), so any number of
-days runs as one plan per table.  An archive or document that could not be
+Landed files are routed by name to their feed.  The content rows of the files
+are read once, by a path range that the scan can use and a join on the path,
+and kept for the tables built from them, so any number of days runs as one
+plan per table.  An archive or document that could not be
 decoded is a single error row in the content tables; parsers skip it, so a
 failing file costs only its own rows, and ``undecodable_files`` lists it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exchflow.functions import path_part
 from exchflow.plans.landing import route
-from exchflow.plans.off_market import broker_trades, client_trades
+from exchflow.plans.off_market import all_trades, split_sections
 from exchflow.plans.quotation import (
     board_meetings_rows,
     macro_view_rows,
     quotation_ranges,
     sector_report_rows,
     six_month_rows,
+    titled_pages,
 )
 from exchflow.plans.summary import parse_summary_lines, split_boards
 from exchflow.plans.workbooks import index_composition_rows, open_interest_rows
@@ -53,42 +58,70 @@ PARENT_TEXT = {
 }
 
 
-def _of_feed(routed: DataFrame, feed: str, column: str) -> DataFrame:
-    return routed.where(F.col("feed") == feed).select(F.col("path").alias(column)).distinct()
+def near_files(files: DataFrame) -> Callable[[str], Column]:
+    """A condition on a path column: between the first and the last of ``files`` of one exchange.
+
+    Parquet can push it down, so a scan skips the days before and after the files.
+    """
+    spans = (
+        files.where(F.col("path").isNotNull()).groupBy(path_part(F.col("path"), 1))
+        .agg(F.min("path").alias("first"), F.max("path").alias("last")).collect()  # a row per exchange
+    )
+    return lambda column: reduce(or_, (F.col(column).between(s["first"], s["last"]) for s in spans), F.lit(False))
 
 
-def daily_tables(
+def landed_content(
     files: DataFrame,
     summary_lines: DataFrame,
     off_market_lines: DataFrame,
     grid_rows: DataFrame,
     pdf_pages: DataFrame,
 ) -> dict[str, DataFrame]:
-    """All ten daily tables for the landed ``files``."""
-    routed = route(files).where(F.col("feed").isNotNull())
-    archives = _of_feed(routed, "market_summary", "archive")
-    reports = _of_feed(routed, "off_market", "path")
-    docs = {feed: _of_feed(routed, feed, "doc_id") for feed in ("index_composition", "open_interest", "quotation")}
+    """The parsed content of the landed ``files``: ``bars``, ``deals``, ``grid`` and ``pages``.
+
+    Each is kept once computed, as several daily tables come from it; unpersist them after use.
+    """
+    routed = route(files).where(F.col("feed").isNotNull()).select("path", "feed").distinct()
+    near = near_files(routed)
+
+    def landed(rows: DataFrame, column: str, *feeds: str) -> DataFrame:
+        wanted = routed.where(F.col("feed").isin(*feeds)).withColumnRenamed("path", column)
+        return rows.where(near(column)).join(wanted, column)
+
+    return {
+        "bars": parse_summary_lines(landed(summary_lines, "archive", "market_summary")).persist(),
+        "deals": all_trades(landed(off_market_lines, "path", "off_market")).persist(),
+        "grid": landed(grid_rows, "doc_id", "index_composition", "open_interest", "quotation").persist(),
+        "pages": titled_pages(landed(pdf_pages, "doc_id", "quotation")).persist(),
+    }
+
+
+def daily_tables(bars: DataFrame, deals: DataFrame, grid: DataFrame, pages: DataFrame) -> dict[str, DataFrame]:
+    """All ten daily tables from parsed content.
+
+    If ``grid`` has a column ``feed``, each table takes the rows of its own feed only.
+    """
+
+    def of_feed(feed: str) -> DataFrame:
+        return grid.where(F.col("feed") == feed).drop("feed") if "feed" in grid.columns else grid
 
-    bars = parse_summary_lines(summary_lines.join(archives, "archive", "left_semi"))
     ready, future = split_boards(bars)
-    lines = off_market_lines.join(reports, "path", "left_semi")
-    quote_pages = pdf_pages.join(docs["quotation"], "doc_id", "left_semi")
-    quote_grid = grid_rows.join(docs["quotation"], "doc_id", "left_semi")
+    broker, client = split_sections(deals)
+    quotes = of_feed("quotation")
     # Page text is searched for section titles once; the four extractors share the small result.
-    ensure_checkpoint_dir(pdf_pages.sparkSession)
-    ranges = quotation_ranges(quote_pages).checkpoint()
+    ensure_checkpoint_dir(pages.sparkSession)
+    ranges = quotation_ranges(pages).checkpoint()
     return {
         "ready_market": ready,
         "future_market": future,
-        "off_market_broker": broker_trades(lines),
-        "off_market_client": client_trades(lines),
-        "index_composition": index_composition_rows(grid_rows.join(docs["index_composition"], "doc_id", "left_semi")),
-        "open_interest": open_interest_rows(grid_rows.join(docs["open_interest"], "doc_id", "left_semi")),
-        "macro_view": macro_view_rows(quote_pages, quote_grid, ranges),
-        "board_meetings": board_meetings_rows(quote_pages, quote_grid, ranges),
-        "sector_report": sector_report_rows(quote_pages, quote_grid, ranges),
-        "six_month_summary": six_month_rows(quote_pages, quote_grid, ranges),
+        "off_market_broker": broker,
+        "off_market_client": client,
+        "index_composition": index_composition_rows(of_feed("index_composition")),
+        "open_interest": open_interest_rows(of_feed("open_interest")),
+        "macro_view": macro_view_rows(pages, quotes, ranges),
+        "board_meetings": board_meetings_rows(pages, quotes, ranges),
+        "sector_report": sector_report_rows(pages, quotes, ranges),
+        "six_month_summary": six_month_rows(pages, quotes, ranges),
     }
 
 
@@ -113,22 +146,10 @@ def content_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def feed_tables(content: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The ten daily tables over whole content tables, whatever the landing catalog lists."""
-    ready, future = split_boards(parse_summary_lines(content["summary_lines"]))
-    lines, pages, grid = content["off_market_lines"], content["pdf_pages"], content["grid_rows"]
-    ensure_checkpoint_dir(pages.sparkSession)
-    ranges = quotation_ranges(pages).checkpoint()
-    return {
-        "ready_market": ready,
-        "future_market": future,
-        "off_market_broker": broker_trades(lines),
-        "off_market_client": client_trades(lines),
-        "index_composition": index_composition_rows(grid),
-        "open_interest": open_interest_rows(grid),
-        "macro_view": macro_view_rows(pages, grid, ranges),
-        "board_meetings": board_meetings_rows(pages, grid, ranges),
-        "sector_report": sector_report_rows(pages, grid, ranges),
-        "six_month_summary": six_month_rows(pages, grid, ranges),
-    }
+    return daily_tables(
+        parse_summary_lines(content["summary_lines"]), all_trades(content["off_market_lines"]),
+        content["grid_rows"], content["pdf_pages"],
+    )
 
 
 def with_parent(rows: DataFrame, table: str, stocks: DataFrame) -> DataFrame:
@@ -181,9 +202,9 @@ def run_daily_feeds(spark: SparkSession, root: str) -> DataFrame:
     """
     folder = f"{work_folder(spark, 'daily-feeds')}/tables"
     content = content_tables(spark, root)
-    tables = daily_tables(read_table(spark, root, "landed_files"), **content)
+    landed = landed_content(read_table(spark, root, "landed_files"), **content)
     written = None
-    for name, df in tables.items():
+    for name, df in daily_tables(**landed).items():
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
         source = DAILY_TABLES[name][0]
         # Counted from the written files: a scan of one column, no recomputation of the plan.
@@ -191,6 +212,8 @@ def run_daily_feeds(spark: SparkSession, root: str) -> DataFrame:
             F.count(F.lit(1)).alias("rows"), F.countDistinct(source).alias("files")
         ).select(F.lit(name).alias("table_name"), "rows", "files")
         written = counts if written is None else written.unionByName(counts)
+    for df in landed.values():
+        df.unpersist()
     failed = (
         content["summary_lines"].where(F.col("member").isNull()).select(F.col("archive").alias("path"))
         .unionByName(content["grid_rows"].where(F.col("sheet_or_page") == 0).select(F.col("doc_id").alias("path")))

@@ -90,14 +90,22 @@ def all_trades(lines: DataFrame) -> DataFrame:
     )
 
 
+def split_sections(deals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(broker deals, client deals) of ``all_trades``, each with its own columns."""
+    return (
+        deals.where(F.col("section") == "broker").select(*BROKER_COLUMNS),
+        deals.where(F.col("section") == "client").select(*CLIENT_COLUMNS),
+    )
+
+
 def broker_trades(lines: DataFrame) -> DataFrame:
     """Typed broker-to-broker deals with buyer and seller member codes."""
-    return all_trades(lines).where(F.col("section") == "broker").select(*BROKER_COLUMNS)
+    return split_sections(all_trades(lines))[0]
 
 
 def client_trades(lines: DataFrame) -> DataFrame:
     """Typed client-to-client deals with the reporting member's code."""
-    return all_trades(lines).where(F.col("section") == "client").select(*CLIENT_COLUMNS)
+    return split_sections(all_trades(lines))[1]
 
 
 def off_market_broker_trades(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,9 @@ physical size bounds.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,6 +95,12 @@ def section_page_range(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def titled_pages(pages: DataFrame) -> DataFrame:
+    """Pages with their text only where it names a section, so that few texts are kept."""
+    named = reduce(or_, (F.col("text").contains(title) for title in SECTION_TITLES.values()))
+    return pages.select("doc_id", "page_no", "created", F.when(named, F.col("text")).alias("text"))
+
+
 def quotation_ranges(pages: DataFrame) -> DataFrame:
     """Page ranges of every section of every quotation document (a small table)."""
     return page_ranges(pages.where(is_quotation(F.col("doc_id"))))

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from exchflow.functions import path_part
 from exchflow.functions.dates import parse_iso_date
-from exchflow.plans.daily import DAILY_TABLES, content_tables, daily_tables, rows_per_file
+from exchflow.plans.daily import DAILY_TABLES, content_tables, daily_tables, landed_content, rows_per_file
 from exchflow.plans.flows import CLEAN_COLUMNS, clean_flows
 from exchflow.plans.landing import ROUTED_CTE, route
 from exchflow.plans.quotation import BOARD_MEETINGS_SQL, MACRO_VIEW_SQL, SECTOR_REPORT_SQL, SIX_MONTH_SUMMARY_SQL
@@ -299,7 +299,8 @@ def ingest_landed_files(
             files = files.join(done.where(F.col(BATCH_COLUMN) < batch_id).select("path"), "path", "left_anti")
         files = files.persist()
         # Each feed table is computed once per batch: kept for the write and the per-file counts.
-        tables = {name: df.persist() for name, df in daily_tables(files.select("path"), **content).items()}
+        landed = landed_content(files.select("path"), **content)
+        tables = {name: df.persist() for name, df in daily_tables(**landed).items()}
         for name, df in tables.items():
             source, keys = DAILY_TABLES[name]
             write_batch(
@@ -312,7 +313,7 @@ def ingest_landed_files(
         )
         write_batch(record.withColumn(MONTH_COLUMN, landing_month(F.col("path"))), processed, batch_id, ["path"],
                     cluster=MONTH_COLUMN)
-        for df in tables.values():
+        for df in (*tables.values(), *landed.values()):
             df.unpersist()
         files.unpersist()
 

@@ -18,7 +18,9 @@ ROOT = sf_dir("0.01")
 
 
 def _expected_rows_out(spark):
-    tables = daily.daily_tables(read_table(spark, ROOT, "landed_files"), **daily.content_tables(spark, ROOT))
+    tables = daily.daily_tables(
+        **daily.landed_content(read_table(spark, ROOT, "landed_files"), **daily.content_tables(spark, ROOT))
+    )
     return {r["path"]: r["rows_out"] for r in daily.rows_per_file(tables).collect()}
 
 
