@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from exchflow.operators import islands, latest_per_key
+from exchflow.operators import latest_per_key
 from exchflow.plans.flows import clean_investor_flows
 from exchflow.plans.off_market import OFF_MARKET_CTE, all_trades
 from exchflow.plans.sql_fragments import CLEAN_FLOWS_CTE
@@ -73,8 +73,9 @@ def off_market_share(spark: SparkSession, root: str) -> DataFrame:
 def stale_quotes(spark: SparkSession, root: str, min_days: int = STALE_MIN_DAYS) -> DataFrame:
     """Runs of at least ``min_days`` consecutive summary days with close equal to previous close.
 
-    One row per symbol and summary day first (greatest archive, then line),
-    so the window per exchange and symbol is bounded by the calendar.
+    A day on which the exchange has a summary but the symbol is not in it ends
+    a run.  One row per symbol and summary day first (greatest archive, then
+    line), so the window per exchange and symbol is bounded by the calendar.
     """
     days = latest_per_key(
         ready_rows(spark, root).where(F.col("symbol").isNotNull()).select(
@@ -83,10 +84,16 @@ def stale_quotes(spark: SparkSession, root: str, min_days: int = STALE_MIN_DAYS)
         ["exchange_code", "symbol", "date"],
         ["archive", "line_no"],
     )
-    runs = islands(days, ["exchange_code", "symbol"], "date", F.col("close") == F.col("ldcp"))
+    calendar = days.select("exchange_code", "date").distinct().withColumn(
+        "day_no", F.row_number().over(Window.partitionBy("exchange_code").orderBy("date"))
+    )
+    # Within a run, the number of the day and the position among the symbol's flat days grow alike.
+    position = F.row_number().over(Window.partitionBy("exchange_code", "symbol").orderBy("date"))
     return (
-        runs.where(F.col("__island").isNotNull())
-        .groupBy("exchange_code", "symbol", "__island")
+        days.where(F.col("close") == F.col("ldcp"))
+        .join(calendar, ["exchange_code", "date"])
+        .withColumn("run", F.col("day_no") - position)
+        .groupBy("exchange_code", "symbol", "run")
         .agg(
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
@@ -94,7 +101,7 @@ def stale_quotes(spark: SparkSession, root: str, min_days: int = STALE_MIN_DAYS)
             F.max_by("close", "date").alias("last_close"),
         )
         .where(F.col("days") >= min_days)
-        .drop("__island")
+        .drop("run")
     )
 
 
@@ -134,16 +141,16 @@ days AS (
          arg_max(ldcp, (archive, line_no)) AS ldcp
   FROM summary WHERE board = 'ready' AND date IS NOT NULL AND symbol IS NOT NULL GROUP BY ALL
 ),
+numbered AS (
+  SELECT *, dense_rank() OVER (PARTITION BY exchange_code ORDER BY date) AS day_no FROM days
+),
 marked AS (
-  SELECT *, coalesce(close = ldcp, false) AS flat,
-         row_number() OVER (PARTITION BY exchange_code, symbol ORDER BY date)
-         - sum(CASE WHEN coalesce(close = ldcp, false) THEN 1 ELSE 0 END)
-             OVER (PARTITION BY exchange_code, symbol ORDER BY date ROWS UNBOUNDED PRECEDING) AS grp
-  FROM days
+  SELECT *, day_no - row_number() OVER (PARTITION BY exchange_code, symbol ORDER BY date) AS grp
+  FROM numbered WHERE close = ldcp
 )
 SELECT exchange_code, symbol, min(date) AS first_date, max(date) AS last_date, count(*) AS days,
        arg_max(close, date) AS last_close
-FROM marked WHERE flat GROUP BY exchange_code, symbol, grp HAVING count(*) >= 2
+FROM marked GROUP BY exchange_code, symbol, grp HAVING count(*) >= 2
 """
 
 

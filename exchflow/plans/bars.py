@@ -19,7 +19,7 @@ from exchflow.functions import calendar_parts, parse_trade_date
 from exchflow.operators import latest_per_key
 from exchflow.plans.sql_fragments import trade_date_sql
 from exchflow.session import read_table, work_folder
-from exchflow.sinks import partitioned_writer
+from exchflow.sinks import partitioned_writer, with_audit
 
 BAR_COLUMNS = [
     "stock_id", "date", "open", "high", "low", "close", "volume", "ldcp",
@@ -27,8 +27,8 @@ BAR_COLUMNS = [
 ]
 
 TREND_ORIGIN = dt.date(2019, 1, 1)
-# Exact type for sums of prices printed with a few decimals.
-PRICE_DECIMAL = "decimal(20,6)"
+# Exact type for sums of printed numbers, with room for sixteen digits before the point and twelve after it.
+PRICE_DECIMAL = "decimal(28,12)"
 
 
 def symbol_lookup(stocks: DataFrame) -> DataFrame:
@@ -89,9 +89,9 @@ def load_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     return daily_bars(read_table(spark, root, "price_history_rows"), read_table(spark, root, "listed_stocks"))
 
 
-def write_daily_bars(bars: DataFrame, path: str) -> None:
-    """Append bars to ``stock_daily_data`` by column name, partitioned by year."""
-    partitioned_writer(bars.select(*BAR_COLUMNS), ["year"]).parquet(path)
+def write_daily_bars(bars: DataFrame, path: str, as_of: dt.date | None = None) -> None:
+    """Append bars with audit columns to ``stock_daily_data`` by column name, partitioned by year."""
+    partitioned_writer(with_audit(bars.select(*BAR_COLUMNS), as_of), ["year"]).parquet(path)
 
 
 def load_bars_into(rows: DataFrame, stocks: DataFrame, warehouse: str) -> None:
@@ -248,8 +248,8 @@ def with_moving_averages(bars: DataFrame) -> DataFrame:
         "stock_id",
         "date",
         "close",
-        (F.col("__sum20") / 20).cast("double").alias("ma_20"),
-        (F.col("__sum50") / 50).cast("double").alias("ma_50"),
+        (F.col("__sum20").cast("double") / 20).alias("ma_20"),
+        (F.col("__sum50").cast("double") / 50).alias("ma_50"),
         (F.col("__close") * 50 > F.col("__sum50")).alias("above_ma_50"),
     )
 
@@ -406,11 +406,11 @@ FROM w
 MOVING_AVERAGES_SQL = f"""
 WITH {BARS_CTE},
 w AS (
-  SELECT stock_id, date, close, TRY_CAST(close AS DECIMAL(20, 6)) AS exact,
+  SELECT stock_id, date, close, TRY_CAST(close AS DECIMAL(28, 12)) AS exact,
          count(close) OVER (PARTITION BY stock_id ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS n20,
-         sum(TRY_CAST(close AS DECIMAL(20, 6))) OVER (PARTITION BY stock_id ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS s20,
+         sum(TRY_CAST(close AS DECIMAL(28, 12))) OVER (PARTITION BY stock_id ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS s20,
          count(close) OVER (PARTITION BY stock_id ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS n50,
-         sum(TRY_CAST(close AS DECIMAL(20, 6))) OVER (PARTITION BY stock_id ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS s50
+         sum(TRY_CAST(close AS DECIMAL(28, 12))) OVER (PARTITION BY stock_id ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS s50
   FROM bars
 )
 SELECT stock_id, date, close, CASE WHEN n20 = 20 THEN CAST(s20 AS DOUBLE) / 20 END AS ma_20,

@@ -21,6 +21,10 @@ STOCK_COLUMNS = [
     "sector_code", "sector_name", "face_value", "lot_size", "shares_outstanding", "free_float_shares",
     "pct_free_float", "shareholders",
 ]
+INFO_COLUMNS = [
+    "stock_id", "listed_on", "face_value", "lot_size", "shares_outstanding", "free_float_shares", "pct_free_float",
+    "shareholders",
+]
 
 
 def industry_sectors(dimensions: DataFrame) -> DataFrame:
@@ -44,10 +48,10 @@ def pct_free_float() -> Column:
     )
 
 
-def stock_entities(stocks: DataFrame, dimensions: DataFrame) -> DataFrame:
+def stock_entities(stocks: DataFrame, dimensions: DataFrame, columns: list[str] = STOCK_COLUMNS) -> DataFrame:
     sectors = industry_sectors(dimensions)
     return stocks.join(sectors, "sector_code", "inner").select(
-        *[pct_free_float().alias(c) if c == "pct_free_float" else F.col(c) for c in STOCK_COLUMNS]
+        *[pct_free_float().alias(c) if c == "pct_free_float" else F.col(c) for c in columns]
     )
 
 
@@ -86,10 +90,7 @@ def entity_tables(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame,
     )
     stock = stock_entities(stocks, dims)
     stock_orphans = orphan_rows(stocks, dims)
-    info = stock.select(
-        "stock_id", "face_value", "lot_size", "shares_outstanding", "free_float_shares", "pct_free_float",
-        "shareholders",
-    )
+    info = stock_entities(stocks, dims, INFO_COLUMNS)
     macro = macro_view_wide(macro_view(spark, root)).drop("doc_id", "c_ex_id")
     macro_ok, macro_orphans = check_foreign_key(macro, exchange, ["exchange_code"])
     names = stocks.select(F.col("company_name").alias("company"), "stock_id", "exchange_code")

@@ -20,10 +20,9 @@ from exchflow.plans.bars import BAR_COLUMNS, BARS_CTE, daily_returns, load_daily
 from exchflow.plans.entities import pct_free_float
 from exchflow.plans.quotation import BOARD_MEETINGS_SQL, board_meetings
 from exchflow.plans.summary import SUMMARY_CTE, latest_ready_close, ready_rows
-from exchflow.plans.warehouse import with_audit
 from exchflow.plans.workbooks import INDEX_WEIGHT_CHANGES_SQL, index_weight_changes
 from exchflow.session import read_table, work_folder
-from exchflow.sinks import partitioned_writer
+from exchflow.sinks import partitioned_writer, with_audit
 
 PRICES = ["open", "high", "low", "close", "volume"]
 YEAR_DAYS = 364  # with the last day itself, 52 whole weeks

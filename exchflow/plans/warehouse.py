@@ -17,9 +17,8 @@ from exchflow.operators import number_new_keys
 from exchflow.plans.flows import CLEAN_COLUMNS, MEASURES, clean_flows, clean_investor_flows
 from exchflow.plans.sql_fragments import CLEAN_FLOWS_CTE
 from exchflow.session import ensure_checkpoint_dir, read_table, work_folder
-from exchflow.sinks import partitioned_writer
+from exchflow.sinks import AUDIT_USER, partitioned_writer, with_audit
 
-AUDIT_USER = 1000
 REPORT_DAY = ["exchange_code", "kind", "date"]
 FACT_SCHEMA = ", ".join([
     "path string, line_no int, exchange_code string, client_id long, date date", *(f"{m} double" for m in MEASURES),
@@ -154,18 +153,6 @@ def load_flow_facts(spark: SparkSession, root: str, kind: str = "lipi") -> DataF
     return fact_rows(resolved, clients)
 
 
-def with_audit(df: DataFrame, as_of: dt.date, user_id: int = AUDIT_USER) -> DataFrame:
-    """Add added/modified date and user columns."""
-    return df.withColumns(
-        {
-            "added_date": F.lit(as_of).cast("date"),
-            "added_by": F.lit(user_id),
-            "modified_date": F.lit(as_of).cast("date"),
-            "modified_by": F.lit(user_id),
-        }
-    )
-
-
 def load_flow_facts_into(
     spark: SparkSession,
     flows: DataFrame,

@@ -133,12 +133,12 @@ def index_weight_check(spark: SparkSession, root: str) -> DataFrame:
     rows = index_composition(spark, root)
     member = F.col("symbol").isNotNull() & (F.col("symbol") != "Total")
     # Weights are summed in decimal so the 0.01 tolerance is decided exactly, whatever the order.
-    exact = F.when(member, F.col("idx_wt_pct").try_cast("decimal(20,6)"))
+    exact = F.when(member, F.col("idx_wt_pct").try_cast("decimal(28,12)"))
     out = rows.groupBy("doc_id").agg(
         F.first("exchange_code").alias("exchange_code"),
         F.first("date").alias("date"),
         F.count(F.when(member, 1)).alias("constituents"),
-        F.coalesce(F.sum(exact), F.lit(0).cast("decimal(30,6)")).alias("__sum"),
+        F.coalesce(F.sum(exact), F.lit(0).cast("decimal(38,12)")).alias("__sum"),
         F.count(F.when(member & F.col("idx_wt_pct").isNull(), 1)).alias("missing_weights"),
     )
     return out.select(
@@ -197,7 +197,7 @@ INDEX_WEIGHT_CHECK_SQL = f"""WITH {INDEX_COMPOSITION_CTE},
 sums AS (
   SELECT doc_id, any_value(exchange_code) AS exchange_code, any_value(date) AS date,
          count(*) FILTER (WHERE symbol IS NOT NULL AND symbol <> 'Total') AS constituents,
-         coalesce(sum(TRY_CAST(idx_wt_pct AS DECIMAL(20, 6))) FILTER (WHERE symbol IS NOT NULL AND symbol <> 'Total'), 0) AS s,
+         coalesce(sum(TRY_CAST(idx_wt_pct AS DECIMAL(28, 12))) FILTER (WHERE symbol IS NOT NULL AND symbol <> 'Total'), 0) AS s,
          count(*) FILTER (WHERE symbol IS NOT NULL AND symbol <> 'Total' AND idx_wt_pct IS NULL) AS missing_weights
   FROM composition GROUP BY doc_id
 )

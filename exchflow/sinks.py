@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
+from pyspark.sql import functions as F
 
 # Upper bound on rows per written file, so a large partition becomes several evenly sized files.
 MAX_RECORDS_PER_FILE = 5_000_000
+AUDIT_USER = 1000
+
+
+def with_audit(df: DataFrame, as_of: dt.date | None = None, user_id: int = AUDIT_USER) -> DataFrame:
+    """Add added/modified date (today unless given) and user columns."""
+    date = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+    return df.withColumns(
+        {"added_date": date, "added_by": F.lit(user_id), "modified_date": date, "modified_by": F.lit(user_id)}
+    )
 
 
 def partitioned_writer(df: DataFrame, partition_by: Sequence[str] = (), mode: str = "append"):

@@ -41,7 +41,9 @@ def test_bar_load_writes_bars_and_rejects(spark, scratch_dir):
     bars.load_bars_into(rows, stocks, scratch_dir)
     stored = spark.read.parquet(f"{scratch_dir}/stock_daily_data")
     assert stored.count() == bars.load_daily_bars(spark, ROOT).count()
-    assert {f.name for f in stored.schema.fields} == set(bars.BAR_COLUMNS)
+    assert {f.name for f in stored.schema.fields} == {
+        *bars.BAR_COLUMNS, "added_date", "added_by", "modified_date", "modified_by"
+    }
     rejects = spark.read.parquet(f"{scratch_dir}/stock_daily_rejects")
     known = {r["symbol"] for r in stocks.select("symbol").collect()}
     assert rejects.count() == rows.where(~rows.symbol.isin(*known)).count()

@@ -24,6 +24,14 @@ def _expected_rows_out(spark):
     return {r["path"]: r["rows_out"] for r in daily.rows_per_file(tables).collect()}
 
 
+def test_content_scans_skip_other_days(spark, capsys):
+    first_files = read_table(spark, ROOT, "landed_files").orderBy("path").limit(3)
+    near = daily.near_files(first_files)
+    read_table(spark, ROOT, "summary_lines").where(near("archive")).explain("formatted")
+    pushed = next(line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(archive" in pushed and "LessThanOrEqual(archive" in pushed
+
+
 def test_run_daily_feeds_matches_each_feed_job(spark):
     tally = {r["table_name"]: r["rows"] for r in daily.run_daily_feeds(spark, ROOT).collect()}
     bars = summary.market_summary(spark, ROOT)
