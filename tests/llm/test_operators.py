@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from exchflow.llm import language, mixing, neighbours, packing, quality, simhash, token_store, toxicity, vector_copies, warc
-from exchflow.llm.tokens import vocabulary_path
+from exchflow.llm.tokens import WordTokenizer, vocabulary_path
 from exchflow.session import stage, work_folder
 
 DOCS = "doc_id long, text string, lang string, source string, block int, rank int, score double"
@@ -117,6 +117,13 @@ def test_token_store_round_trip(docs, texts, encode):
         start += len(ids)
 
 
+def test_remembered_words_have_the_tokenizers_ids(encode):
+    texts = ["Word... wörd!!! İ< ẞa$$$ don't dogs' ΑΣ. <|endoftext|>, a1b2? e\u0301t\u00e9.", "word, WORD wörd... x_y_ ¾ ªº İ.", "", None]
+    tokenizer = WordTokenizer(vocabulary_path())
+    for _ in range(2):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(texts)] == [encode(text) for text in texts]
+
+
 def test_scores_prefer_the_target(spark):
     rng = random.Random(5)
     good, bad = "th er on an re", "zu ung keit sch ver"
