@@ -1,10 +1,11 @@
 """Pack tokenised documents into fixed-length sequences with as few sequences as possible.
 
-Everything is planned on the histogram of piece lengths, which has at most ``capacity`` entries
-whatever the corpus size.  Patterns of a few lengths that fill a sequence get repeat counts by
-non-negative least squares against the histogram; what the rounded counts leave over goes, longest
-first, into the tightest gap that holds it.  Documents then find their place by their rank among
-the pieces of equal length.
+Long stretches of the corpus are packed one by one, each planned on its histogram of piece lengths.
+Patterns of a few lengths that fill a sequence get repeat counts by non-negative least squares
+against the histogram; what the rounded counts leave over goes, longest first, into the tightest gap
+that holds it.  Pieces of equal length are interchangeable, so they are dealt out in the order in
+which the documents are stored, and the sequences are numbered in that order: a mix of sources in
+the documents is also one in the sequences.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exchflow.llm.ranks import rank_within
 from exchflow.llm.token_store import id_lists
 from exchflow.llm.tokens import tokenizer, vocabulary_path
 from exchflow.session import read_table, stage
@@ -25,7 +26,18 @@ from exchflow.session import read_table, stage
 CAPACITY = 4096
 END_ID = 1
 BINS = 128  # lengths are rounded up to this many steps while patterns are fitted
-PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+STRETCH_DOCS = 32_000  # documents that are packed together, about; each stretch may leave a few sequences part empty
+ORDER_ROUNDS = 8
+PIECES_SCHEMA = "file string, row long, doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+
+
+def with_stored_place(docs: DataFrame) -> DataFrame:
+    """``file, row, doc_id, text`` of every document; a table that doesn't come from files is stored first."""
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+    try:
+        return docs.select(*place, F.col("doc_id").cast("long").alias("doc_id"), "text")
+    except AnalysisException:
+        return stage(docs.select("doc_id", "text"), "unpacked").select(*place, F.col("doc_id").cast("long").alias("doc_id"), "text")
 
 
 def pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID, vocabulary: str | None = None) -> DataFrame:
@@ -36,20 +48,21 @@ def pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID, voca
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer(path).encode(batch.column(1).to_pylist()), strict=True):
+            file, row, doc_id, text = (column.to_pylist() for column in batch.columns)
+            for *doc, ids in zip(file, row, doc_id, tokenizer(path).encode(text), strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
+                    rows.append((*doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
             if rows:
                 *columns, parts = zip(*rows, strict=True)
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                types = (pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.array(c, t) for c, t in zip(columns, types, strict=True)), id_lists(list(parts))],
-                    ["doc_id", "piece", "start", "length", "ids_crc32", "ids"],
+                    ["file", "row", "doc_id", "piece", "start", "length", "ids_crc32", "ids"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, PIECES_SCHEMA)
+    return with_stored_place(docs).mapInArrow(run, PIECES_SCHEMA)
 
 
 def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -146,34 +159,66 @@ def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int,
     return runs
 
 
-def pack(tokenised: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def arrange(lengths: np.ndarray, places: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of each piece, in sequences that follow the order of ``places``.
+
+    A sequence stands at the mean place of its tokens.  That depends on which pieces of a length it
+    holds, and they are dealt out in the order of the sequences, so both are settled in turns.
+    """
+    runs = np.array(plan(dict(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True)), strict=True)), capacity))
+    length, _, _, first, offset = (np.repeat(column, runs[:, 2]) for column in runs.T)
+    sequence = first + np.arange(len(first)) - np.repeat(np.cumsum(runs[:, 2]) - runs[:, 2], runs[:, 2])
+    pieces_in_order, tokens = np.lexsort((places, lengths)), np.bincount(sequence, weights=length)
+    stands, held = np.arange(len(tokens)), np.empty(len(lengths), dtype=np.int64)
+    for _ in range(ORDER_ROUNDS):
+        held[np.lexsort((stands[sequence], length))] = pieces_in_order
+        mean = np.bincount(sequence, weights=length * places[held].astype(float)) / tokens
+        stands[np.argsort(mean, kind="stable")] = np.arange(len(tokens))
+    found = np.empty((2, len(lengths)), dtype=np.int64)
+    found[:, held] = stands[sequence], offset
+    return found[0], found[1]
+
+
+def pack(tokenised: DataFrame, capacity: int = CAPACITY, stretch_docs: int = STRETCH_DOCS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the rows of :func:`pieces`, which must be stored.
 
     Sequences are filled without gaps from offset 0.  Repeated rows get places of their own.
     """
-    counts = {int(n): int(rows) for n, rows in tokenised.groupBy("length").count().collect()}
-    runs = plan(counts, capacity)
-    by_length: dict[int, list] = {}
-    for length, *run in runs:
-        by_length.setdefault(length, []).append(tuple(run))
-    places = tokenised.sparkSession.createDataFrame(
-        list(by_length.items()), "length long, runs array<struct<rank: long, count: long, sequence: long, offset: long>>"
+    spark = tokenised.sparkSession
+    files, docs = [], 0
+    for file, rows in sorted(map(tuple, tokenised.groupBy("file").agg(F.max("row") + 1).collect())):
+        files.append((file, docs))
+        docs += rows
+    stretches = max(1, round(docs / stretch_docs))
+    # A row per file fits every executor.
+    placed = (
+        tokenised.join(F.broadcast(spark.createDataFrame(files, "file string, before long")), "file")
+        .withColumn("place", F.col("before") + F.col("row")).drop("file", "row", "before")
     )
-    ranked = rank_within(tokenised, "length", ["doc_id", "piece"])
-    # At most one row per possible length, so it fits every executor.
-    return (
-        ranked.join(F.broadcast(places), "length")
-        .withColumn("run", F.expr("filter(runs, r -> rank >= r.rank and rank < r.rank + r.count)[0]"))
-        .select(
-            *tokenised.columns,
-            (F.col("run.sequence") + F.col("rank") - F.col("run.rank")).alias("sequence_id"),
-            F.col("run.offset").alias("offset"),
-        )
+
+    def run(table: pa.Table) -> pa.Table:
+        sequence, offset = arrange(table["length"].to_numpy(), table["place"].to_numpy(), capacity)
+        return table.drop_columns(["length"]).append_column("sequence", pa.array(sequence)).append_column("offset", pa.array(offset))
+
+    arranged = stage(
+        placed.select(F.expr(f"place * {stretches} div {max(1, docs)}").alias("stretch"), "place", "piece", "length")
+        .groupBy("stretch").applyInArrow(run, "stretch long, place long, piece int, sequence long, offset long"), "places",
+    )
+    starts, sequences = [], 0
+    for stretch, count in sorted(map(tuple, arranged.groupBy("stretch").agg(F.max("sequence") + 1).collect())):
+        starts.append((stretch, sequences))
+        sequences += count
+    numbered = arranged.join(F.broadcast(spark.createDataFrame(starts, "stretch long, first long")), "stretch")
+    return placed.join(numbered, ["place", "piece"]).select(
+        *(c for c in tokenised.columns if c not in ("file", "row")), (F.col("first") + F.col("sequence")).alias("sequence_id"), "offset"
     )
 
 
 def packed_sequences(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenise ``docs`` and give each piece, ids included, its place in a sequence."""
+    """Tokenise ``docs`` and give each piece, ids included, its place in a sequence.
+
+    Sequences follow the order in which the documents are stored.
+    """
     return pack(stage(pieces(docs, capacity), "pieces"), capacity)
 
 

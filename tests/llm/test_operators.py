@@ -79,6 +79,18 @@ def test_packing_places_every_token_once(docs, texts, encode):
     assert len(sequences) <= 1.05 * total / 512 + 1
 
 
+def test_sequences_keep_the_stored_mix(spark):
+    rng = random.Random(4)
+    rows = [(k, words(rng, rng.randint(5, 60)), "b" if k < 1000 and k % 2 else "a") for k in range(2000)]
+    mixed = stage(spark.createDataFrame(rows, "doc_id long, text string, source string").repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id"), "mixed")
+    packed = packing.packed_sequences(mixed, 512).collect()
+    last, seen = max(r["sequence_id"] for r in packed) + 1, defaultdict(Counter)
+    for r in packed:
+        seen[r["sequence_id"] * 10 // last][rows[r["doc_id"]][2]] += r["length"]
+    shares = [seen[part]["b"] / seen[part].total() for part in range(10)]
+    assert all(abs(share - 0.5) < 0.15 for share in shares[:4]) and max(shares[6:]) < 0.1, shares
+
+
 def test_pattern_plan_is_close_to_the_bound():
     rng = np.random.default_rng(0)
     lengths = Counter(map(int, np.minimum(4096, rng.lognormal(6, 1, 20000) + 1)))
