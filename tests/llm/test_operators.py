@@ -170,7 +170,8 @@ def test_disguised_words_are_restored(spark):
     rng = random.Random(9)
     rows = [(k, words(rng, 30) + (" vexlord " if k % 5 == 0 else " plain ") + words(rng, 5), int(k % 5 == 0)) for k in range(400)]
     model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
-    for text in ("the vexlord", "v3xl0rd on", "a v.e.x.l.o.r.d", "v e x l o r d here", "VEXLOOORD!!"):
+    joined = ("then,vexlord", "hand/vexlord", "hand!vexlord", "v.e.x.l.o.r.d,then", "then/" * 20 + "vexlord", "vexl" + "o" * 60 + "rd")
+    for text in ("the vexlord", "v3xl0rd on", "a v.e.x.l.o.r.d", "v e x l o r d here", "VEXLOOORD!!", *joined):
         assert model.score(text) >= 0.5, text
     for text in (None, "", "the plain 2021 words$$$", "a b c d"):
         assert model.score(text) < 0.5
