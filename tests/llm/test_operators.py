@@ -177,6 +177,15 @@ def test_disguised_words_are_restored(spark):
         assert model.score(text) < 0.5
 
 
+def test_spelled_out_words_are_found_beside_others(spark):
+    rng = random.Random(9)
+    rows = [(k, "a " + words(rng, 30) + (" vexlord" if k % 5 == 0 else " plain"), int(k % 5 == 0)) for k in range(400)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    for text in ("on a v e x l o r d", "p l a i n v e x l o r d", "v e x l o r d p l a i n"):
+        assert model.score(text) >= 0.5, text
+    assert model.score("a p l a i n") < 0.5
+
+
 def test_neighbours_and_copies_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(300, 16))
