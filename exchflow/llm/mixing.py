@@ -1,39 +1,26 @@
 """Interleave document sources so that every stretch of the corpus follows target weights.
 
-The documents of a source are dealt into blocks.  Within a cycle of T block slots a source with n
-blocks may place its k-th block from slot floor(k T / n) on and must place it before slot
-ceil((k + 1) T / n); each slot takes the block that is due first.  At every point of a cycle a
-source is then less than one block away from its share.  Only DataFrame and SQL functions are used.
+The documents of a source are dealt into blocks.  A source with weight w may place its k-th block
+from slot k / w on and must place it before slot (k + 1) / w; each slot takes the block that is due
+first.  At every point a source is then less than one block away from its share.  This order is
+settled from the numbers of blocks alone; documents find their place by SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import heapq
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exchflow.llm.ranks import rank_within
 from exchflow.session import read_table
 
 BLOCK_DOCS = 32
-CYCLE_BLOCKS = 1000  # weights are rounded to this fraction
+ROW_BLOCKS = 1000  # blocks whose slots share a row of the plan
 NO_SOURCE = ""
 
-#: One cycle's order of sources: ``counts`` holds each source's blocks, ``slots`` their sum.
-EARLIEST_DEADLINE_FIRST = """
-aggregate(
-  sequence(1, slots),
-  named_struct('done', transform(counts, n -> 0L), 'order', cast(array() as array<struct<due: bigint, source: int>>)),
-  (state, slot) -> transform(
-    array(array_min(transform(counts, (n, i) ->
-      if(state.done[i] < n and state.done[i] * slots div n < slot,
-         named_struct('due', ((state.done[i] + 1) * slots + n - 1) div n, 'source', i), null)))),
-    next -> named_struct(
-      'done', transform(state.done, (k, i) -> if(i = next.source, k + 1, k)),
-      'order', concat(state.order, array(next)))
-  )[0],
-  state -> transform(state.order, x -> x.source)
-)"""
-
 
 def tempered_weights(docs: DataFrame, temperature: float = 2.0) -> DataFrame:
     """A weight per source (source, weight): its number of documents to the power 1 / ``temperature``."""
@@ -41,65 +28,64 @@ def tempered_weights(docs: DataFrame, temperature: float = 2.0) -> DataFrame:
     return docs.groupBy(source).agg(F.pow(F.count("*"), F.lit(1 / temperature)).alias("weight"))
 
 
-def cycle_orders(plan: DataFrame) -> DataFrame:
-    """Where each source's blocks stand in each kind of cycle.
+def block_slots(blocks: list[int], weights: list[float]) -> list[list[int]]:
+    """The slots of each source's blocks, for positive ``weights``.
 
-    ``plan`` has a row per source: ``source``, ``blocks`` and ``units``, its blocks in a full cycle.
-    Cycles differ only where a source runs out, so there are at most two kinds per source and one
-    more.  Returns (source, from_cycle, block_in_cycle, slot, slots, first_slot): the kind holds from
-    ``from_cycle``, whose first slot is ``first_slot`` of the whole corpus.
+    Time runs so that a source with weight w is due w blocks per unit, and a slot lasts until the
+    sources together are due one more block.  It runs faster once a source has run out.
     """
-    sources = plan.agg(F.array_sort(F.collect_list(F.struct("source", "blocks", "units"))).alias("s"))
-    return (
-        sources.withColumn("from_cycle", F.explode(F.expr(
-            "array_distinct(flatten(array(array(0L), transform(s, x -> x.blocks div x.units), transform(s, x -> x.blocks div x.units + 1))))"
-        )))
-        .withColumn("counts", F.expr("transform(s, x -> greatest(0L, least(x.units, x.blocks - from_cycle * x.units)))"))
-        .withColumn("slots", F.expr("aggregate(counts, 0L, (a, n) -> a + n)"))
-        .withColumn("first_slot", F.expr("aggregate(s, 0L, (a, x) -> a + least(x.blocks, from_cycle * x.units))"))
-        .where("slots > 0").repartition("from_cycle")
-        .select("s", "from_cycle", "slots", "first_slot", F.posexplode(F.expr(EARLIEST_DEADLINE_FIRST)).alias("slot", "which"))
-        .select(
-            F.expr("s[which].source").alias("source"), "from_cycle", "slots", "first_slot", "slot",
-            (F.row_number().over(Window.partitionBy("from_cycle", "which").orderBy("slot")) - 1).alias("block_in_cycle"),
-        )
-    )
+    ends = sorted(((n / w, w) for n, w in zip(blocks, weights, strict=True)), reverse=True)
+    rates = list(accumulate(w for _, w in ends))
+    slots: list[list[int]] = [[] for _ in blocks]
+    waiting, ready, now = [(0.0, i) for i in range(len(blocks))], [], 0.0
+    for slot in range(sum(blocks)):
+        room = 1.0
+        while rates and (ends[len(rates) - 1][0] - now) * rates[-1] <= room:
+            end = ends[len(rates) - 1][0]
+            room -= (end - now) * rates.pop()
+            now = end
+        if rates:
+            now += room / rates[-1]
+        while waiting and (waiting[0][0] < now * (1 - 1e-12) or not ready):
+            _, i = heapq.heappop(waiting)
+            heapq.heappush(ready, ((len(slots[i]) + 1) / weights[i], i))
+        due, i = heapq.heappop(ready)
+        slots[i].append(slot)
+        if len(slots[i]) < blocks[i]:
+            heapq.heappush(waiting, (due, i))
+    return slots
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOCS, cycle_blocks: int = CYCLE_BLOCKS
+    docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOCS, row_blocks: int = ROW_BLOCKS
 ) -> DataFrame:
     """Add ``mix_block`` and ``mix_offset`` to every row of ``docs`` (doc_id, source); sorted by both, the sources are mixed.
 
     ``weights`` has a row (source, weight) per source.  Once a source has run out, the others go on
-    in the proportion of their weights; no document is dropped or repeated.  A source without a
-    positive weight gets one block per cycle.  Documents without a source are a source of their own;
+    in the proportion of their weights; no document is dropped or repeated.  Sources without a
+    positive weight come after all others.  Documents without a source are a source of their own;
     repeated rows keep a place each.
     """
     docs = docs.drop("mix_block", "mix_offset")
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce("source", F.lit(NO_SOURCE)).alias("source"), "doc_id")
-    share = F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0))
-    plan = (
+    sources = (
         rows.groupBy("source").agg(F.ceil(F.count("*") / block_docs).alias("blocks"))
         .join(weights.groupBy("source").agg(F.max("weight").alias("weight")), "source", "left")
-        .select("source", "blocks", F.coalesce(F.greatest(
-            F.lit(1), F.round(share / F.sum(share).over(Window.partitionBy()) * cycle_blocks)
-        ), F.lit(1)).cast("long").alias("units"))
-    )
-    orders = cycle_orders(plan)
-    kinds = orders.groupBy("source").agg(F.collect_set("from_cycle").alias("kinds"))
-    placed = (
-        rank_within(rows, "source", ["doc_id"]).join(F.broadcast(plan.join(kinds, "source")), "source")  # a row per source
-        .withColumn("block", F.expr(f"rank div {block_docs}"))
-        .withColumn("cycle", F.expr("block div units"))
-        .withColumn("block_in_cycle", F.expr("cast(block % units as int)"))
-        .withColumn("from_cycle", F.expr("array_max(filter(kinds, k -> k <= cycle))"))
+        .select("source", "blocks", F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0)).alias("weight"))
+        .orderBy("source")
     )
-    return placed.join(orders, ["source", "from_cycle", "block_in_cycle"]).select(
-        "doc.*",
-        F.expr("first_slot + (cycle - from_cycle) * slots + slot").alias("mix_block"),
-        F.expr(f"rank % {block_docs}").alias("mix_offset"),
+    found, plan, first = sources.collect(), [], 0
+    for part in ([r for r in found if r.weight > 0], [r for r in found if not r.weight > 0]):
+        for row, slots in zip(part, block_slots([r.blocks for r in part], [r.weight or 1.0 for r in part]), strict=True):
+            plan += [(row.source, at, [first + slot for slot in slots[at : at + row_blocks]]) for at in range(0, len(slots), row_blocks)]
+        first += sum(r.blocks for r in part)
+    slots = (
+        docs.sparkSession.createDataFrame(plan, "source string, first_block long, slots array<long>")
+        .select("source", "first_block", F.posexplode("slots").alias("k", "mix_block"))
+        .select("source", (F.col("first_block") + F.col("k")).alias("block"), "mix_block")
     )
+    placed = rank_within(rows, "source", ["doc_id"]).withColumn("block", F.expr(f"rank div {block_docs}"))
+    return placed.join(slots, ["source", "block"]).select("doc.*", "mix_block", F.expr(f"rank % {block_docs}").alias("mix_offset"))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -156,6 +156,18 @@ def test_mix_stays_within_a_block_of_the_weights(spark):
         assert all(abs(seen[s] - at * w) < 1 for s, w in share.items())
 
 
+def test_mix_carries_fractions_of_blocks_over(spark):
+    share = {"a": 0.5004, "b": 0.3104} | {f"s{k}": 0.1892 / 40 for k in range(40)}
+    rows = [(k, source) for k, source in enumerate(s for s, w in share.items() for _ in range(int(3000 * w) + 2))]
+    weights = spark.createDataFrame(list(share.items()), "source string, weight double")
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), weights, 1, 100).orderBy("mix_block").collect()
+    assert [r["mix_block"] for r in mixed] == list(range(len(rows)))
+    seen = Counter()
+    for at, row in enumerate(mixed[:2900], 1):
+        seen[row["source"]] += 1
+        assert all(abs(seen[s] - at * w) < 1 for s, w in share.items()), at
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(7)
     parts = {"en": "the ing and ion", "de": "sch ein ung der", "fr": "eau que ent les"}
