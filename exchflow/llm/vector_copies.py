@@ -2,7 +2,8 @@
 
 Iterative quantisation learns rotations after which the signs of the coordinates make balanced codes
 that lose little.  Codes are cut into substrings, one hash table each; vectors that share a substring
-are compared exactly.  Several rotations give enough tables that pairs above the limit share one.
+are compared exactly.  Several rotations give enough tables that pairs above the limit share one; how
+many that takes depends on how closely the vectors gather around their mean, and is measured.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ from exchflow.operators.graph import connected_components
 from exchflow.session import read_table, stage
 
 MIN_COSINE = 0.98
-TABLES, TABLE_BITS = 24, 16  # a pair at cosine 0.98 shares no table in 3 of 100,000 cases
+MISSED = 3e-5  # share of the pairs at the limit that may have no table in common
+MOST_BITS = 24
+NEAREST_MEAN = 0.01  # share of vectors that may lie closer to the mean than the tables are made for
+ENTRY_PAIRS = 512  # an entry in a table costs about as much as comparing so many pairs
 ROUNDS = 20
 SAMPLE_ROWS = 20_000  # vectors that the rotations are learned from, about
 CELL_ROWS = 512  # larger buckets are compared part by part
@@ -35,10 +39,26 @@ def learn_rotation(centred: np.ndarray, rng: np.random.Generator, rounds: int =
     return rotation
 
 
-def table_keys(unit: np.ndarray, mean: np.ndarray, axes: np.ndarray) -> np.ndarray:
-    """For each unit vector, its substring of ``TABLE_BITS`` bits in every table."""
-    bits = ((unit - mean) @ axes > 0).reshape(len(unit), -1, TABLE_BITS)
-    return bits @ (1 << np.arange(TABLE_BITS))
+def choose_tables(length: float, vectors: int, least: float) -> tuple[int, int]:
+    """The cheapest number of tables and bits that misses ``MISSED`` of the pairs at cosine ``least``.
+
+    ``length`` is that of the centred unit vectors: the shorter, the wider the angle between two near
+    copies as seen from the mean.  No bits at all means that all pairs are compared.
+    """
+    angle = np.arccos(np.clip(1 - (1 - least) / max(length, 1e-9) ** 2, -1, 1))
+    choices = [(vectors + ENTRY_PAIRS, 1, 0)]
+    for bits in range(1, MOST_BITS + 1):
+        shared = (1 - angle / np.pi) ** bits
+        if shared > 1e-6:
+            tables = int(np.ceil(np.log(MISSED) / np.log1p(-min(shared, 1 - 1e-9))))
+            choices.append((tables * (vectors / 2**bits + ENTRY_PAIRS), tables, bits))
+    return min(choices)[1:]
+
+
+def table_keys(unit: np.ndarray, mean: np.ndarray, axes: np.ndarray, tables: int) -> np.ndarray:
+    """For each unit vector, its substring of bits in every table."""
+    bits = ((unit - mean) @ axes > 0).reshape(len(unit), tables, axes.shape[1] // tables)
+    return bits @ (1 << np.arange(bits.shape[2]))
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -46,16 +66,23 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def fit_codes(classes: DataFrame, width: int, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and sign axes of all tables, learned from a sample taken by hash."""
+def fit_codes(classes: DataFrame, width: int, least: float, seed: int = 11) -> tuple[np.ndarray, np.ndarray, int]:
+    """Mean, sign axes of all tables and the number of tables, learned from a sample taken by hash."""
     total = classes.count()
     picked = classes.where(F.pmod(F.xxhash64(F.lit("sample"), "class"), F.lit(1_000_000)) * total < 1_000_000 * SAMPLE_ROWS)
     rows = [r.vector for r in picked.select("vector").collect()]
     sample = unit_rows(np.array(rows, dtype=np.float64).reshape(-1, width)) if rows else np.eye(width)
-    rng, mean, axes = np.random.default_rng(seed), sample.mean(axis=0), []
-    while sum(a.shape[1] for a in axes) < TABLES * TABLE_BITS:
+    return learn_codes(sample, total, least, seed)
+
+
+def learn_codes(sample: np.ndarray, vectors: int, least: float, seed: int = 11) -> tuple[np.ndarray, np.ndarray, int]:
+    """What :func:`fit_codes` returns, for ``vectors`` vectors like the unit vectors ``sample``."""
+    rng, mean = np.random.default_rng(seed), sample.mean(axis=0)
+    tables, bits = choose_tables(float(np.quantile(np.linalg.norm(sample - mean, axis=1), NEAREST_MEAN)), vectors, least)
+    axes = [np.zeros((sample.shape[1], 0))]
+    while sum(a.shape[1] for a in axes) < tables * bits:
         axes.append(learn_rotation(sample - mean, rng))
-    return mean, np.concatenate(axes, axis=1)[:, : TABLES * TABLE_BITS]
+    return mean, np.concatenate(axes, axis=1)[:, : tables * bits], tables
 
 
 def compare_cell(ids: np.ndarray, unit: np.ndarray, keys: np.ndarray, copies: np.ndarray, parts: np.ndarray, table: int, least: float):
@@ -97,13 +124,13 @@ def link_copies(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
     classes = stage(
         rows.where(fit).groupBy("label", "vector").agg(F.min("vec_id").alias("class"), F.count("*").alias("copies")), "vector_classes"
     )
-    shared = vectors.sparkSession.sparkContext.broadcast(fit_codes(classes, width))
+    shared = vectors.sparkSession.sparkContext.broadcast(fit_codes(classes, width, least))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 keys = table_keys(unit_rows(matrix(batch.column(1), width)), *shared.value).astype(np.int32)
-                lists = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * TABLES, pa.array(keys.ravel()))
+                lists = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1], pa.array(keys.ravel()))
                 yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["class", "keys"])
 
     keyed = classes.select("class", "vector").mapInArrow(look_up, "class long, keys array<int>").join(classes.select("class", "label"), "class")

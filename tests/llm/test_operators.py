@@ -228,6 +228,19 @@ def test_neighbours_and_copies_match_brute_force(spark):
     assert hits >= 0.9 * 5 * len(range(0, len(rows), 20))
 
 
+def test_copies_share_a_table_when_vectors_gather_around_a_direction():
+    rng = np.random.default_rng(6)
+    for together in (0.0, 0.7, 0.8):  # average cosine of two vectors
+        common = np.eye(64)[0] * np.sqrt(together)
+        points = vector_copies.unit_rows(common + rng.normal(size=(20_000, 64)) * np.sqrt((1 - together) / 64))
+        aside = rng.normal(size=points.shape)
+        aside = vector_copies.unit_rows(aside - (aside * points).sum(axis=1, keepdims=True) * points)
+        copies = 0.98 * points + np.sqrt(1 - 0.98**2) * aside
+        codes = vector_copies.learn_codes(points[:5000], 1_000_000, 0.98)
+        missed = ~(vector_copies.table_keys(points, *codes) == vector_copies.table_keys(copies, *codes)).any(axis=1)
+        assert missed.mean() <= 3e-4, (together, missed.mean())
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS + ", toxic int, target boolean")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
