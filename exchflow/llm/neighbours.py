@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exchflow.llm.vectors import matrix, usable
-from exchflow.session import read_table
+from exchflow.session import read_table, stage
 
 NEIGHBOURS = 20
 CURVES, CURVE_DIMS, CURVE_BITS = 16, 4, 8
@@ -121,15 +121,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, reach:
     widths = vectors.where(usable("embedding")).groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if widths is None:
         return spark.createDataFrame([], schema)
-    width, total = widths
+    width = widths.n
 
     def clean(rows: DataFrame) -> DataFrame:
         kept = rows.where(usable("embedding") & (F.size("embedding") == width) & F.col("vec_id").isNotNull())
         return kept.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
 
+    # A vector's copies beyond the k + 1 smallest ids are never among the k nearest of any query.
+    place_of_copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    copies = clean(vectors).distinct().withColumn("copy", place_of_copy).where(F.col("copy") <= k + 1)
+    classes = stage(copies.groupBy("vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids")).select("id", "vector", "ids"), "distinct_vectors")
+    held_once, total = classes.select("id", "vector"), classes.count()
     side = max(1, math.ceil(total * reach / RANGE_ROWS))
     ranges = max(2 * side + 1, round(side / reach))
-    shared = spark.sparkContext.broadcast(fit_curves(clean(vectors), width, ranges))
+    shared = spark.sparkContext.broadcast(fit_curves(held_once, width, ranges))
 
     def place(query: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +146,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, reach:
         return run
 
     placed = "id long, vector array<double>, ranges array<int>"
-    stored = clean(vectors).mapInArrow(place(False), placed).select("id", "vector", F.posexplode("ranges").alias("curve", "range"))
+    stored = held_once.mapInArrow(place(False), placed).select("id", "vector", F.posexplode("ranges").alias("curve", "range"))
     first = F.greatest(F.lit(0), F.least(F.col("own") - side, F.lit(ranges - 2 * side - 1)))
     asked = (
         clean(queries).mapInArrow(place(True), placed).select("id", "vector", F.posexplode("ranges").alias("curve", "own"))
@@ -157,13 +162,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, reach:
             for at in range(0, len(query_ids), QUERIES_AT_ONCE):
                 own = query_ids[at : at + QUERIES_AT_ONCE]
                 scores = all_wanted[at : at + QUERIES_AT_ONCE] @ all_held.T
-                scores[own[:, None] == ids[None, :]] = -np.inf
-                least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+                most = min(k + 1, len(ids))  # one more, as the query itself may be among them
+                least = np.partition(scores, -most, axis=1)[:, -most]
                 for row, query in enumerate(own):
                     # Everything level with the k-th score competes; ids ascend, so a stable sort settles ties.
                     best = np.flatnonzero(scores[row] >= least[row])
-                    best = best[np.argsort(-scores[row, best], kind="stable")][:k]
-                    best = best[np.isfinite(scores[row, best])]
+                    best = best[np.argsort(-scores[row, best], kind="stable")][:most]
                     exact = (all_held[best] * all_wanted[at + row]).sum(axis=1)
                     out.append((np.full(len(best), query), ids[best], exact))
         columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
@@ -172,7 +176,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, reach:
     found = asked.groupBy("curve", "range").cogroup(stored.groupBy("curve", "range")).applyInArrow(
         compare, "query_id long, vec_id long, score double"
     )
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
+    members = classes.select(F.col("id").alias("vec_id"), "ids")
+    best = (
+        found.join(members, "vec_id").select("query_id", "score", F.explode("ids").alias("vec_id"))
+        .where("vec_id != query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -241,6 +241,16 @@ def test_copies_share_a_table_when_vectors_gather_around_a_direction():
         assert missed.mean() <= 3e-4, (together, missed.mean())
 
 
+def test_nearest_copies_are_those_with_the_smallest_ids(spark):
+    rng = np.random.default_rng(8)
+    rows = [(k, ([3.0] * 8 if k % 3 == 0 else rng.normal(size=8).tolist())) for k in range(900)]
+    vectors = stage(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vectors")
+    got = defaultdict(list)
+    for r in neighbours.nearest(vectors, vectors.where("vec_id % 90 = 0"), 5).orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append(r["vec_id"])
+    assert got == {query: [k for k in range(0, 18, 3) if k != query][:5] for query in range(0, 900, 90)}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS + ", toxic int, target boolean")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
