@@ -22,7 +22,7 @@ from exchflow.session import read_table, stage
 
 NEIGHBOURS = 20
 CURVES, CURVE_DIMS, CURVE_BITS = 16, 4, 8
-REACH = 0.05  # share of all vectors that a query looks at on each side of its own range
+REACH = 0.05  # a third of the share of all vectors that a query looks at on each curve
 RANGE_ROWS = 20_000  # vectors in a range, at most about
 SAMPLE_ROWS = 20_000  # vectors that cell and range borders are fitted on, about
 SPREAD_BITS = 20  # tell vectors with equal keys apart, so copies spread over ranges
@@ -108,13 +108,22 @@ def fit_curves(vectors: DataFrame, width: int, ranges: int, sample_rows: int = S
     return index
 
 
+def cut_curves(total: int, reach: float = REACH) -> tuple[int, int]:
+    """Ranges that a query looks at on each side of its own, and ranges in all.
+
+    With its own range a query meets three times ``reach`` of all vectors on a curve, at every size.
+    """
+    side = max(1, math.ceil((3 * reach * total / RANGE_ROWS - 1) / 2))
+    return side, max(2 * side + 1, round((2 * side + 1) / (3 * reach)))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, reach: float = REACH) -> DataFrame:
     """The ``k`` vectors found nearest to each query: ``query_id, rank, vec_id, score``.
 
     ``vectors`` and ``queries`` have ``vec_id`` and ``embedding``; a vector is no neighbour of the
     query with its own id.  ``score`` is the inner product of the original vectors in double
     precision; ties go to the smaller vec_id.  Vectors that are null, zero, not finite or of another
-    length than most take no part.  Each query meets about ``2 * reach`` of all vectors per curve.
+    length than most take no part.  Each query meets about ``3 * reach`` of all vectors per curve.
     """
     spark = vectors.sparkSession
     schema = "query_id long, rank int, vec_id long, score double"
@@ -132,8 +141,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, reach:
     copies = clean(vectors).distinct().withColumn("copy", place_of_copy).where(F.col("copy") <= k + 1)
     classes = stage(copies.groupBy("vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids")).select("id", "vector", "ids"), "distinct_vectors")
     held_once, total = classes.select("id", "vector"), classes.count()
-    side = max(1, math.ceil(total * reach / RANGE_ROWS))
-    ranges = max(2 * side + 1, round(side / reach))
+    side, ranges = cut_curves(total, reach)
     shared = spark.sparkContext.broadcast(fit_curves(held_once, width, ranges))
 
     def place(query: bool):

@@ -251,6 +251,12 @@ def test_nearest_copies_are_those_with_the_smallest_ids(spark):
     assert got == {query: [k for k in range(0, 18, 3) if k != query][:5] for query in range(0, 900, 90)}
 
 
+def test_queries_meet_the_same_share_at_every_size():
+    for total in (300, 400_000, 410_000, 5_000_000, 10**9):
+        side, ranges = neighbours.cut_curves(total)
+        assert abs((2 * side + 1) / ranges - 0.15) < 0.002
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS + ", toxic int, target boolean")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
