@@ -25,6 +25,7 @@ from exchflow.session import read_table, stage
 
 CAPACITY = 4096
 END_ID = 1
+TEXTS_AT_ONCE = 500  # tokenised together, so that long batches don't fill a worker's memory
 BINS = 128  # lengths are rounded up to this many steps while patterns are fitted
 STRETCH_DOCS = 32_000  # documents that are packed together, about; each stretch may leave a few sequences part empty
 ORDER_ROUNDS = 8
@@ -41,12 +42,15 @@ def with_stored_place(docs: DataFrame) -> DataFrame:
 
 
 def pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID, vocabulary: str | None = None) -> DataFrame:
-    """The ids of every whole text of ``docs`` (doc_id, text) plus ``end_id``, cut only where longer than ``capacity``."""
+    """The ids of every whole text of ``docs`` (doc_id, text) plus ``end_id``, cut only where longer than ``capacity``.
+
+    ``piece_id`` tells pieces apart once the result is stored, also those of repeated rows.
+    """
     path = vocabulary or vocabulary_path()
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             rows = []
             file, row, doc_id, text = (column.to_pylist() for column in batch.columns)
             for *doc, ids in zip(file, row, doc_id, tokenizer(path).encode(text), strict=True):
@@ -62,7 +66,7 @@ def pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID, voca
                     ["file", "row", "doc_id", "piece", "start", "length", "ids_crc32", "ids"],
                 )
 
-    return with_stored_place(docs).mapInArrow(run, PIECES_SCHEMA)
+    return with_stored_place(docs).mapInArrow(run, PIECES_SCHEMA).withColumn("piece_id", F.monotonically_increasing_id())
 
 
 def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -198,19 +202,19 @@ def pack(tokenised: DataFrame, capacity: int = CAPACITY, stretch_docs: int = STR
 
     def run(table: pa.Table) -> pa.Table:
         sequence, offset = arrange(table["length"].to_numpy(), table["place"].to_numpy(), capacity)
-        return table.drop_columns(["length"]).append_column("sequence", pa.array(sequence)).append_column("offset", pa.array(offset))
+        return table.drop_columns(["place", "length"]).append_column("sequence", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     arranged = stage(
-        placed.select(F.expr(f"place * {stretches} div {max(1, docs)}").alias("stretch"), "place", "piece", "length")
-        .groupBy("stretch").applyInArrow(run, "stretch long, place long, piece int, sequence long, offset long"), "places",
+        placed.select(F.expr(f"place * {stretches} div {max(1, docs)}").alias("stretch"), "place", "piece_id", "length")
+        .groupBy("stretch").applyInArrow(run, "stretch long, piece_id long, sequence long, offset long"), "places",
     )
     starts, sequences = [], 0
     for stretch, count in sorted(map(tuple, arranged.groupBy("stretch").agg(F.max("sequence") + 1).collect())):
         starts.append((stretch, sequences))
         sequences += count
     numbered = arranged.join(F.broadcast(spark.createDataFrame(starts, "stretch long, first long")), "stretch")
-    return placed.join(numbered, ["place", "piece"]).select(
-        *(c for c in tokenised.columns if c not in ("file", "row")), (F.col("first") + F.col("sequence")).alias("sequence_id"), "offset"
+    return placed.join(numbered, "piece_id").select(
+        *(c for c in tokenised.columns if c not in ("file", "row", "piece_id")), (F.col("first") + F.col("sequence")).alias("sequence_id"), "offset"
     )
 
 

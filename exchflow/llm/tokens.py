@@ -18,7 +18,7 @@ import numpy as np
 VOCABULARY = "word_bpe_49k.json"
 TEXTS_CHARS = 1_000_000  # texts split at once
 WORDS_AT_ONCE = 2_000
-MEMO_WORDS = 1_000_000  # about 200 MB
+MEMO_WORDS = 250_000  # about 50 MB in each worker
 WESTERN = re.compile("[a-zß-öø-ÿ]+")  # lower-case letters that normalising and splitting leave as they are
 
 
