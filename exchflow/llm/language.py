@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exchflow.session import read_table
 
-SAMPLE_DOCS = 170  # labelled documents per language that the dictionaries are made from, about
-SAMPLE_CHARS = 600  # taken from each
+SAMPLE_DOCS = 1_000  # labelled documents per language that the dictionaries are made from, about
+DICTIONARY_CHARS = 100_000  # of different sentences of theirs, per language
+SENTENCE = r"[^.!?\n]{1,400}"
 CHUNK_BYTES = 4096  # texts are compressed in pieces, so the dictionary counts to the end of long ones
 LEVEL, MIN_MATCH = 6, 3  # short matches matter: words share endings more than whole phrases
 MARGIN = 0.02  # a smaller relative lead over the second language is no decision
@@ -40,7 +41,7 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a whole text and its lead over the second one, from 0 to 1."""
         data = letters(text or "")
-        if not data or not self.dictionaries:
+        if not self.dictionaries or not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0
         sizes = sorted(
             (sum(len(packer.compress(data[at : at + CHUNK_BYTES])) for at in range(0, len(data), CHUNK_BYTES)), language)
@@ -68,23 +69,26 @@ def _compressors(model: LanguageModel) -> list:
     return out
 
 
-def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
-    """Dictionaries from a sample of ``labelled`` (doc_id, text, lang) of ``sample_docs`` documents per language.
+def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, dictionary_chars: int = DICTIONARY_CHARS) -> LanguageModel:
+    """Dictionaries from the whole texts of about ``sample_docs`` documents per language of ``labelled`` (doc_id, text, lang).
 
-    The sample is taken by hash and is the only text that reaches the driver.  Rows without a
-    language or text are not learned from.
+    Documents and then their different sentences are picked by hash, wherever they stand, so a notice
+    that many documents share fills no more of a dictionary than any other sentence.  Only the
+    dictionaries reach the driver.  Rows without a language or text are not learned from.
     """
-    rows = labelled.where("lang is not null and text is not null")
-    counts = rows.groupBy("lang").count()
-    picked = (
+    rows = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
+    counts = rows.groupBy("lang").agg(F.count("*").alias("docs"))
+    sentences = (
         rows.join(F.broadcast(counts), "lang")  # a row per language
-        .where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) * F.col("count") < 1_000_000 * sample_docs)
-        .select("lang", "doc_id", F.substring("text", 1, sample_chars).alias("text")).distinct()
+        .where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) * F.col("docs") < 1_000_000 * sample_docs)
+        .select("lang", F.explode(F.regexp_extract_all("text", F.lit(SENTENCE), F.lit(0))).alias("text")).distinct()
     )
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text").rowsBetween(Window.unboundedPreceding, 0)
+    picked = sentences.withColumn("chars", F.sum(F.length("text")).over(by_hash)).where(F.col("chars") <= max(400, dictionary_chars))
     samples: dict[str, list[bytes]] = {}
-    for row in sorted(picked.collect(), key=lambda r: (r.lang, r.doc_id if r.doc_id is not None else -1, r.text)):
+    for row in picked.orderBy("lang", "chars").collect():
         samples.setdefault(row.lang, []).append(letters(row.text))
-    return LanguageModel(tuple((language, b" ".join(texts)) for language, texts in sorted(samples.items()) if any(texts)))
+    return LanguageModel(tuple((language, b" ".join(texts)) for language, texts in samples.items() if any(texts)))
 
 
 def identify(docs: DataFrame, model: LanguageModel, margin: float = MARGIN) -> DataFrame:
