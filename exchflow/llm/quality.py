@@ -22,16 +22,15 @@ from exchflow.llm.tokens import tokenizer, vocabulary_path
 from exchflow.session import read_table, stage
 
 BLOCK_BYTES = 8 << 20  # text of one block, about
-START = 49_406  # stands before the first token
 PAIR_WEIGHT, TOKEN_WEIGHT = 0.7, 0.25  # the rest goes to a uniform choice among the vocabulary
 COUNTS_SCHEMA = "block long, pair long, everywhere long, target long"
 
 
 def token_pairs(ids: np.ndarray) -> np.ndarray:
-    """Each token with the one before it, as one integer: before * 2**32 + token."""
+    """Each token with the one before it, as one integer: (before + 1) * 2**32 + token; 0 stands before the first."""
     if not len(ids):
         return np.zeros(0, np.int64)
-    return (np.concatenate([[START], ids[:-1]]).astype(np.int64) << 32) | ids.astype(np.int64)
+    return (np.concatenate([[0], ids[:-1].astype(np.int64) + 1]) << 32) | ids.astype(np.int64)
 
 
 def _pairs(lists: pa.ChunkedArray) -> list[np.ndarray]:
@@ -90,7 +89,7 @@ def cross_entropy_difference(docs: DataFrame, vocabulary: str | None = None) ->
     for row in ids.toLocalIterator():  # bounded by twice the vocabulary
         own[row.role][row.id] = (row.everywhere, row.target)
     total = np.array([sum(v[k] for v in own["token"].values()) for k in (0, 1)], dtype=float)
-    width = START + 2
+    width = 1 + max([0, *own["token"], *own["before"]])
     single, before = (np.zeros((width, 2)) for _ in range(2))
     for table, held in ((single, own["token"]), (before, own["before"])):
         for key, value in held.items():
