@@ -8,6 +8,7 @@ stage's result to the shared checkpoint folder before the next one reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from exchflow.llm import language, mixing, packing, simhash, toxicity
 from exchflow.llm.filters import keep_texts
@@ -21,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that are more likely toxic than not; null and empty texts stay."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
     model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
     return keep_texts(docs, lambda text: model.score(text) < 0.5)
@@ -33,13 +34,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order in which large and small sources alternate by their tempered weights."""
-    mixed = mixing.mix_sources(docs, mixing.tempered_weights(docs))
-    return mixed.orderBy("mix_block", "mix_offset").select(*docs.columns)
+    """Put the documents in an order in which large and small sources alternate by their tempered weights.
+
+    Every document has a place, whatever its text; those without a source are a source of their own.
+    """
+    whole = docs.select("doc_id", "source", F.struct("*").alias("doc"))
+    mixed = mixing.mix_sources(whole, mixing.tempered_weights(docs))
+    return mixed.orderBy("mix_block", "mix_offset").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in sequences of at most 4096 tokens."""
+    """Tokenise the documents and place them in sequences of at most 4096 tokens; null and empty texts are an end mark alone."""
     return packing.packed_sequences(docs)
 
 

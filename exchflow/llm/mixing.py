@@ -3,7 +3,8 @@
 The documents of a source are dealt into blocks.  A source with weight w may place its k-th block
 from slot k / w on and must place it before slot (k + 1) / w; each slot takes the block that is due
 first.  At every point a source is then less than one block away from its share.  This order is
-settled from the numbers of blocks alone; documents find their place by SQL functions.
+settled from the numbers of blocks alone, and blocks grow with the corpus, so that settling it takes the
+same time and memory at every size; documents find their place by SQL functions.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from exchflow.llm.ranks import rank_within
 from exchflow.session import read_table
 
-BLOCK_DOCS = 32
+BLOCKS = 200_000  # that a corpus is dealt into, about, and at least one per source
 ROW_BLOCKS = 1000  # blocks whose slots share a row of the plan
 NO_SOURCE = ""
 
@@ -57,11 +58,12 @@ def block_slots(blocks: list[int], weights: list[float]) -> list[list[int]]:
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOCS, row_blocks: int = ROW_BLOCKS
+    docs: DataFrame, weights: DataFrame, block_docs: int | None = None, row_blocks: int = ROW_BLOCKS
 ) -> DataFrame:
     """Add ``mix_block`` and ``mix_offset`` to every row of ``docs`` (doc_id, source); sorted by both, the sources are mixed.
 
-    ``weights`` has a row (source, weight) per source.  Once a source has run out, the others go on
+    ``weights`` has a row (source, weight) per source.  A block holds ``block_docs`` documents, by default
+    a 200,000th of all.  Once a source has run out, the others go on
     in the proportion of their weights; no document is dropped or repeated.  Sources without a
     positive weight come after all others.  Documents without a source are a source of their own;
     repeated rows keep a place each.
@@ -69,16 +71,18 @@ def mix_sources(
     docs = docs.drop("mix_block", "mix_offset")
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce("source", F.lit(NO_SOURCE)).alias("source"), "doc_id")
     sources = (
-        rows.groupBy("source").agg(F.ceil(F.count("*") / block_docs).alias("blocks"))
+        rows.groupBy("source").agg(F.count("*").alias("docs"))
         .join(weights.groupBy("source").agg(F.max("weight").alias("weight")), "source", "left")
-        .select("source", "blocks", F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0)).alias("weight"))
+        .select("source", "docs", F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0)).alias("weight"))
         .orderBy("source")
     )
     found, plan, first = sources.collect(), [], 0
+    block_docs = block_docs or max(1, -(-sum(r.docs for r in found) // BLOCKS))
     for part in ([r for r in found if r.weight > 0], [r for r in found if not r.weight > 0]):
-        for row, slots in zip(part, block_slots([r.blocks for r in part], [r.weight or 1.0 for r in part]), strict=True):
+        blocks = [-(-r.docs // block_docs) for r in part]
+        for row, slots in zip(part, block_slots(blocks, [r.weight or 1.0 for r in part]), strict=True):
             plan += [(row.source, at, [first + slot for slot in slots[at : at + row_blocks]]) for at in range(0, len(slots), row_blocks)]
-        first += sum(r.blocks for r in part)
+        first += sum(blocks)
     slots = (
         docs.sparkSession.createDataFrame(plan, "source string, first_block long, slots array<long>")
         .select("source", "first_block", F.posexplode("slots").alias("k", "mix_block"))

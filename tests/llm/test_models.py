@@ -15,7 +15,7 @@ import zstandard
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from exchflow.llm import language, packing, quality, toxicity
+from exchflow.llm import language, mixing, packing, quality, toxicity
 from exchflow.llm.tokens import vocabulary_path
 from exchflow.session import read_table, stage, work_folder
 
@@ -129,3 +129,15 @@ def test_pipeline_stages_keep_what_they_should(spark):
     assert sorted(kept["near-duplicates"]) == sorted(k for k in clean if k < 1000)
     assert sorted(kept["source-mix"]) == sorted(kept["near-duplicates"])
     assert set(kept["packing"]) == set(kept["near-duplicates"])
+
+
+def test_block_numbers_do_not_grow_with_the_documents(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCKS", 100)
+    docs = spark.range(5000).selectExpr("id AS doc_id", "if(id % 10 < 7, 'a', 'b') AS source")
+    weights = spark.createDataFrame([("a", 0.5), ("b", 0.5)], "source string, weight double")
+    mixed = mixing.mix_sources(docs, weights).orderBy("mix_block", "mix_offset").collect()
+    assert len(mixed) == 5000 and mixed[-1]["mix_block"] == 99
+    seen = 0
+    for at, row in enumerate(mixed[:3000], 1):
+        seen += row["source"] == "a"
+        assert abs(seen - at / 2) < 50
