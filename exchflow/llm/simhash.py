@@ -71,8 +71,7 @@ def hamming_links(codes: DataFrame, max_bits: int = 2) -> DataFrame:
     shared = leaves.groupBy("turn", top.alias("node")).agg(F.count("*").alias("n")).where("n > 1").drop("n")
     leaves = stage(leaves.withColumn("node", top).join(shared, ["turn", "node"]).drop("node"), "trie")
 
-    pairs = shared.select("turn", F.col("node").alias("a"), F.col("node").alias("b"), F.lit(0).alias("bits"))
-    depth = window
+    pairs, depth = None, window
     while depth < BITS:
         width = min(LEVEL_BITS, BITS - depth)
         below = F.shiftrightunsigned("leaf", BITS - depth - width)
@@ -82,9 +81,12 @@ def hamming_links(codes: DataFrame, max_bits: int = 2) -> DataFrame:
         )
         left = nodes.select("turn", F.col("node").alias("a"), F.col("children").alias("below_a"), "leaves")
         right = nodes.select("turn", F.col("node").alias("b"), F.col("children").alias("below_b"))
+        if pairs is None:  # the walk starts with every node beside itself
+            met = left.withColumns({"b": F.col("a"), "below_b": F.col("below_a"), "bits": F.lit(0)})
+        else:
+            met = pairs.join(left, ["turn", "a"]).where("a != b or leaves > 1").join(right, ["turn", "b"])
         step = (
-            pairs.join(left, ["turn", "a"]).where("a != b or leaves > 1").join(right, ["turn", "b"])
-            .withColumn("x", F.explode("below_a"))
+            met.withColumn("x", F.explode("below_a"))
             .withColumn("y", F.explode(F.expr(
                 f"filter(below_b, y -> bits + bit_count(x ^ y) <= {max_bits} and (a != b or x <= y))"
             )))
