@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def distinct_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key when rows with equal keys are stored copies.
 
-    Runs as a hash aggregate with map-side combine, so a key stored many
+    Runs as an aggregate with map-side combine, so a key stored many
     times collapses before the shuffle instead of landing in one task.
     """
     return df.dropDuplicates(list(keys))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from exchflow.functions import calendar_parts, parse_trade_date
 from exchflow.operators import latest_per_key
 from exchflow.plans.sql_fragments import trade_date_sql
-from exchflow.session import read_table, work_folder
+from exchflow.session import read_stored, read_table, stage, work_folder
 from exchflow.sinks import partitioned_writer, with_audit
 
 BAR_COLUMNS = [
@@ -99,10 +99,18 @@ def load_bars_into(rows: DataFrame, stocks: DataFrame, warehouse: str) -> None:
 
     Rows whose symbol matches no listed stock go to ``stock_daily_rejects``
     with the reason; rows without a readable date are left to ``bar_quality_flags``.
+    Bars of stock days and reject rows that are stored already are left as they
+    are, so a repeated load adds nothing.
     """
-    write_daily_bars(daily_bars(rows, stocks), f"{warehouse}/stock_daily_data")
+    spark = rows.sparkSession
+    table, rejects_table = f"{warehouse}/stock_daily_data", f"{warehouse}/stock_daily_rejects"
+    bars = daily_bars(rows, stocks)
+    stored = read_stored(spark, table, "stock_id long, date date")
+    # Written first, because the anti-join reads the table that the rows go to.
+    write_daily_bars(stage(bars.join(stored, ["stock_id", "date"], "left_anti"), "new-bars"), table)
     rejects = unknown_symbol_rows(rows, symbol_ids(stocks)).withColumn("reason", F.lit("unknown_symbol"))
-    rejects.write.mode("append").parquet(f"{warehouse}/stock_daily_rejects")
+    known = read_stored(spark, rejects_table, "path string, line_no int")
+    stage(rejects.join(known, ["path", "line_no"], "left_anti"), "new-rejects").write.mode("append").parquet(rejects_table)
 
 
 def unresolved_symbols(spark: SparkSession, root: str) -> DataFrame:
@@ -231,26 +239,25 @@ def with_moving_averages(bars: DataFrame) -> DataFrame:
     """20- and 50-bar moving averages of close and whether close is above the 50-bar one.
 
     Window sums run in decimal, so "close above its average" is decided
-    exactly (``close * 50 > sum``) instead of on a rounded float mean.
+    exactly (``close * 50 > sum``) instead of on a rounded float mean.  Where a
+    close doesn't fit the decimal type, the window is summed as floats.
     """
     base = Window.partitionBy("stock_id").orderBy("date")
     w20, w50 = base.rowsBetween(-19, 0), base.rowsBetween(-49, 0)
     exact = F.col("close").try_cast(PRICE_DECIMAL)
-    out = bars.select(
-        "stock_id",
-        "date",
-        "close",
-        exact.alias("__close"),
-        F.when(F.count("close").over(w20) == 20, F.sum(exact).over(w20)).alias("__sum20"),
-        F.when(F.count("close").over(w50) == 50, F.sum(exact).over(w50)).alias("__sum50"),
-    )
+    out = bars.select("stock_id", "date", "close", exact.alias("__close"), *(
+        F.when(F.count("close").over(w) == n, value).alias(name)
+        for n, w in ((20, w20), (50, w50))
+        for name, value in (
+            (f"__exact{n}", F.when(F.count(exact).over(w) == n, F.sum(exact).over(w))), (f"__sum{n}", F.sum("close").over(w))
+        )
+    ))
     return out.select(
         "stock_id",
         "date",
         "close",
-        (F.col("__sum20").cast("double") / 20).alias("ma_20"),
-        (F.col("__sum50").cast("double") / 50).alias("ma_50"),
-        (F.col("__close") * 50 > F.col("__sum50")).alias("above_ma_50"),
+        *((F.coalesce(F.col(f"__exact{n}").cast("double"), f"__sum{n}") / n).alias(f"ma_{n}") for n in (20, 50)),
+        F.coalesce(F.col("__close") * 50 > F.col("__exact50"), F.col("close") * 50 > F.col("__sum50")).alias("above_ma_50"),
     )
 
 

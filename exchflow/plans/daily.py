@@ -144,14 +144,6 @@ def content_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def feed_tables(content: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The ten daily tables over whole content tables, whatever the landing catalog lists."""
-    return daily_tables(
-        parse_summary_lines(content["summary_lines"]), all_trades(content["off_market_lines"]),
-        content["grid_rows"], content["pdf_pages"],
-    )
-
-
 def with_parent(rows: DataFrame, table: str, stocks: DataFrame) -> DataFrame:
     """Add ``parent_id``, the greatest id of the listed stocks that a row of ``table`` belongs to, or null.
 
@@ -174,7 +166,10 @@ def load_daily_warehouse_into(content: dict[str, DataFrame], stocks: DataFrame,
     so a rerun stores no row twice.
     """
     spark, tally = stocks.sparkSession, []
-    tables = feed_tables(content)
+    # Lines and deals fill two tables each, and the meetings also name cities.
+    bars, deals = parse_summary_lines(content["summary_lines"]).persist(), all_trades(content["off_market_lines"]).persist()
+    tables = daily_tables(bars, deals, content["grid_rows"], content["pdf_pages"])
+    tables["board_meetings"] = tables["board_meetings"].persist()
     cities = tables["board_meetings"].select(F.col("city").alias("city_name")).where("city_name is not null").distinct()
     cities.join(stocks.select("city_name"), "city_name", "left_anti").write.mode("overwrite").parquet(f"{warehouse}/new_cities")
     for name, rows in tables.items():
@@ -184,6 +179,8 @@ def load_daily_warehouse_into(content: dict[str, DataFrame], stocks: DataFrame,
         tally.append(stored.groupBy("exchange_code").agg(
             F.count("*").alias("rows_in"), F.count_if("loaded").alias("loaded"), F.count_if(~F.col("loaded")).alias("rejected")
         ).select("exchange_code", F.lit(name).alias("table_name"), "rows_in", "loaded", "rejected"))
+    for held in (bars, deals, tables["board_meetings"]):
+        held.unpersist()
     return reduce(DataFrame.unionByName, tally)
 
 

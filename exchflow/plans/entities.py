@@ -114,16 +114,19 @@ def entity_tables(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame,
 
 
 def write_entities(spark: SparkSession, root: str, warehouse: str, as_of: dt.date) -> DataFrame:
-    """Write every entity table, parents first, with its orphans beside it; return the tally."""
+    """Write every entity table, parents first, with its orphans beside it; return the tally.
+
+    Tables are replaced as a whole, so a repeated load stores no entity twice.
+    """
     counts = []
     for name, (valid, orphans) in entity_tables(spark, root).items():
-        valid.withColumn("added_datetime", F.lit(as_of).cast("timestamp")).write.mode("append").parquet(
+        valid.withColumn("added_datetime", F.lit(as_of).cast("timestamp")).write.mode("overwrite").parquet(
             f"{warehouse}/{name}"
         )
         loaded = spark.read.parquet(f"{warehouse}/{name}").count()
         rejected = 0
         if orphans is not None:
-            orphans.write.mode("append").parquet(f"{warehouse}/{name}_orphans")
+            orphans.write.mode("overwrite").parquet(f"{warehouse}/{name}_orphans")
             rejected = spark.read.parquet(f"{warehouse}/{name}_orphans").count()
         counts.append((len(counts) + 1, name, loaded, rejected))
     return spark.createDataFrame(counts, "load_order int, entity string, loaded_rows bigint, orphan_rows bigint")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from exchflow.plans.bars import load_daily_bars
 from exchflow.plans.flows import clean_investor_flows, daily_net_by_kind
-from exchflow.session import read_table
+from exchflow.session import read_table, stage
 
 FEATURES = ["ret", "range_pct", "volume_change", "ma_gap", "vol_20", "foreign_net", "local_net"]
 DEFAULT_CUTOFF = dt.date(2023, 7, 1)
@@ -77,6 +77,8 @@ def next_day_direction_model(spark: SparkSession, root: str, cutoff: dt.date = D
     features = direction_features(
         load_daily_bars(spark, root), read_table(spark, root, "listed_stocks"), clean_investor_flows(spark, root)
     )
+    # Scaling, fitting and scoring each read the features.
+    features = stage(features, "direction-features")
     return train_and_score(features, cutoff)
 
 

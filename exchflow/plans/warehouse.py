@@ -149,7 +149,8 @@ def load_flow_facts(spark: SparkSession, root: str, kind: str = "lipi") -> DataF
     """Fact rows of one kind after seeding market types and creating missing client keys."""
     _, resolved = _resolved_kind(spark, root, kind)
     complete = resolved.dropna(subset=["client_type_id", "market_type_id", "sector_id"])
-    clients = client_dimension(complete, read_table(spark, root, "flow_clients"))
+    # Small, and read by the join's size checks as well.
+    clients = client_dimension(complete, read_table(spark, root, "flow_clients")).checkpoint()
     return fact_rows(resolved, clients)
 
 

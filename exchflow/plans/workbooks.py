@@ -139,13 +139,16 @@ def index_weight_check(spark: SparkSession, root: str) -> DataFrame:
         F.first("date").alias("date"),
         F.count(F.when(member, 1)).alias("constituents"),
         F.coalesce(F.sum(exact), F.lit(0).cast("decimal(38,12)")).alias("__sum"),
+        F.sum(F.when(member, F.col("idx_wt_pct"))).alias("__float_sum"),
+        (F.count(exact) == F.count(F.when(member, F.col("idx_wt_pct")))).alias("__exact"),
         F.count(F.when(member & F.col("idx_wt_pct").isNull(), 1)).alias("missing_weights"),
     )
     return out.select(
         "doc_id", "exchange_code", "date", "constituents",
-        F.col("__sum").cast("double").alias("weight_sum"),
+        # A weight too large for the decimal type leaves the sum to floats, which is then far from 100.
+        F.when(F.col("__exact"), F.col("__sum").cast("double")).otherwise(F.col("__float_sum")).alias("weight_sum"),
         "missing_weights",
-        ((F.col("missing_weights") == 0) & (F.abs(F.col("__sum") - 100) <= F.lit(0.01).cast("decimal(4,2)"))).alias("ok"),
+        (F.col("__exact") & (F.col("missing_weights") == 0) & (F.abs(F.col("__sum") - 100) <= F.lit(0.01).cast("decimal(4,2)"))).alias("ok"),
     )
 
 

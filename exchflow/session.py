@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql.types import StructType
 
 # Settings for large clusters: runtime re-planning, skew splitting and input/shuffle sizing.
 CLUSTER_SETTINGS = {
@@ -36,6 +37,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path`` with ``schema``; empty while nothing has been stored there.
+
+    The given types also hold for partition columns, so a code such as ``001`` stays text.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables, lineage cuts and streaming checkpoints.
 

@@ -21,8 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from exchflow.functions import path_part
 from exchflow.functions.dates import parse_iso_date
@@ -34,7 +33,7 @@ from exchflow.plans.sql_fragments import iso_sql
 from exchflow.plans.workbooks import INDEX_COMPOSITION_CTE, OPEN_INTEREST_SQL
 from exchflow.plans.off_market import DEAL_COLUMNS, OFF_MARKET_CTE, all_trades
 from exchflow.plans.summary import SUMMARY_COLUMNS, SUMMARY_CTE, SUMMARY_MEMBER, parse_summary_lines
-from exchflow.session import read_table, work_folder
+from exchflow.session import read_stored, read_table, work_folder
 from exchflow.sinks import MAX_RECORDS_PER_FILE, partitioned_writer
 
 BATCH_COLUMN = "ingest_batch"
@@ -75,16 +74,6 @@ def _source(spark: SparkSession, run: IngestRun, schema: StructType) -> DataFram
     return reader.parquet(run.source_dir)
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None while no batch has stored a file there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-
-
 def write_batch(
     out: DataFrame,
     table: str,
@@ -103,16 +92,15 @@ def write_batch(
     """
     spark = out.sparkSession
     out = out.dropDuplicates(list(keys))
-    stored = read_if_present(spark, table)
-    if stored is not None:
-        stored = stored.where(F.col(BATCH_COLUMN) < batch_id)
-        if cluster:
-            values = [r[0] for r in out.select(cluster).distinct().collect()]
-            stored = stored.where(F.col(cluster).isin(values))
-        if partitions:
-            touched = out.select(*partitions).distinct()
-            stored = stored.join(touched, list(partitions), "left_semi")
-        out = out.join(stored.select(*keys), list(keys), "left_anti")
+    stored = read_stored(spark, table, StructType(out.schema.fields).add(BATCH_COLUMN, LongType()))
+    stored = stored.where(F.col(BATCH_COLUMN) < batch_id)
+    if cluster:
+        values = [r[0] for r in out.select(cluster).distinct().collect()]
+        stored = stored.where(F.col(cluster).isin(values))
+    if partitions:
+        touched = out.select(*partitions).distinct()
+        stored = stored.join(touched, list(partitions), "left_semi")
+    out = out.join(stored.select(*keys), list(keys), "left_anti")
     tagged = out.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
     ordered = tagged.sortWithinPartitions(*partitions, *([cluster] if cluster else []))
     (
@@ -182,17 +170,16 @@ def ingest_line_counts(spark: SparkSession, run: IngestRun, schema: StructType)
 
     ``line_keys`` stores every counted line once and ``line_arrivals`` the first
     arrival of each batch, so an archive counts however late it lands and a
-    repeated one changes nothing.  ``line_counts`` is partitioned by month; each
-    batch rewrites the months it touches from the two tables.
+    repeated one changes nothing.  ``line_counts`` is partitioned by the month of
+    the trade date; each batch rewrites the months it touches from the two tables.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             path_part(F.col("archive"), 1).alias("exchange_code"),
             parse_iso_date(F.regexp_extract("archive", r"mkt_summary(.*?)\.Z", 1)).alias("trade_date"),
-            landing_month(F.col("archive")).alias(MONTH_COLUMN),
             "archive", "member", "line_no", "line", "landed_at",
-        ).persist()
+        ).withColumn(MONTH_COLUMN, F.coalesce(F.date_format("trade_date", "yyyy-MM"), F.lit("unknown"))).persist()
         counted = rows.where((F.col("member") == SUMMARY_MEMBER) & (F.col("line") != "")).drop("line", "landed_at")
         write_batch(
             counted, f"{run.sink_dir}/line_keys", batch_id, ["archive", "member", "line_no"], ["exchange_code"], MONTH_COLUMN
@@ -202,7 +189,8 @@ def ingest_line_counts(spark: SparkSession, run: IngestRun, schema: StructType)
             arrivals.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), f"{run.sink_dir}/line_arrivals", [BATCH_COLUMN]
         )
         months = [r[0] for r in rows.select(MONTH_COLUMN).distinct().collect()]
-        overwrite_partitions(line_counts_table(spark, run.sink_dir, months), f"{run.sink_dir}/line_counts", [MONTH_COLUMN])
+        arrived = schema["landed_at"].dataType.simpleString()
+        overwrite_partitions(line_counts_table(spark, run.sink_dir, months, arrived), f"{run.sink_dir}/line_counts", [MONTH_COLUMN])
         rows.unpersist()
 
     _run(spark, run, schema, handle)
@@ -213,15 +201,18 @@ def overwrite_partitions(df: DataFrame, table: str, partitions: Sequence[str]) -
     partitioned_writer(df, partitions, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
 
 
-def line_counts_table(spark: SparkSession, sink_dir: str, months: Sequence[str]) -> DataFrame:
-    """Lines, first arrival and delay per exchange and trade date of the given months."""
-    keys = ["exchange_code", "trade_date", MONTH_COLUMN]
-    arrivals = spark.read.parquet(f"{sink_dir}/line_arrivals").select(*keys, F.lit(0).alias("lines"), "first_landed")
-    lines = read_if_present(spark, f"{sink_dir}/line_keys")
-    if lines is not None:
-        never = F.lit(None).cast(arrivals.schema["first_landed"].dataType)
-        arrivals = arrivals.unionByName(lines.select(*keys, F.lit(1).alias("lines"), never.alias("first_landed")))
-    out = arrivals.where(F.col(MONTH_COLUMN).isin(list(months))).groupBy(*keys).agg(
+def line_counts_table(spark: SparkSession, sink_dir: str, months: Sequence[str], arrived: str) -> DataFrame:
+    """Lines, first arrival and delay per exchange and trade date of the given months.
+
+    ``first_landed`` has the type of ``arrived``.
+    """
+    keys, key_types = ["exchange_code", "trade_date", MONTH_COLUMN], f"exchange_code string, trade_date date, {MONTH_COLUMN} string"
+    arrivals = read_stored(spark, f"{sink_dir}/line_arrivals", f"{key_types}, first_landed {arrived}")
+    lines = read_stored(spark, f"{sink_dir}/line_keys", key_types)
+    out = arrivals.select(*keys, F.lit(0).alias("lines"), "first_landed").unionByName(
+        lines.select(*keys, F.lit(1).alias("lines"), F.lit(None).cast(arrived).alias("first_landed"))
+    )
+    out = out.where(F.col(MONTH_COLUMN).isin(list(months))).groupBy(*keys).agg(
         F.sum("lines").alias("lines"), F.min("first_landed").alias("first_landed")
     )
     return out.withColumn("late_days", F.datediff(F.to_date("first_landed"), F.col("trade_date")))
@@ -240,21 +231,16 @@ def stream_investor_flows(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``flow_report_rows`` into ``investor_flows`` and read the table back."""
     run = _table_run(spark, root, "flow_report_rows", "stream-flows")
     ingest_investor_flows(spark, run, read_table(spark, root, "flow_report_rows").schema)
-    return spark.read.parquet(f"{run.sink_dir}/investor_flows").select(*CLEAN_COLUMNS)
+    return read_stored(spark, f"{run.sink_dir}/investor_flows", clean_flows(read_table(spark, root, "flow_report_rows")).schema).select(*CLEAN_COLUMNS)
 
 
 def stream_market_summary(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``summary_lines`` into the ready and futures tables and read both back."""
     run = _table_run(spark, root, "summary_lines", "stream-summary")
     ingest_market_summary(spark, run, read_table(spark, root, "summary_lines").schema)
-    tables = [read_if_present(spark, f"{run.sink_dir}/{name}") for name in ("ready_market", "future_market")]
-    present = [t.select(*SUMMARY_COLUMNS) for t in tables if t is not None]
-    if not present:
-        return parse_summary_lines(read_table(spark, root, "summary_lines").limit(0))
-    out = present[0]
-    for t in present[1:]:
-        out = out.unionByName(t)
-    return out
+    schema = parse_summary_lines(read_table(spark, root, "summary_lines")).schema
+    ready, future = (read_stored(spark, f"{run.sink_dir}/{name}", schema).select(*SUMMARY_COLUMNS) for name in ("ready_market", "future_market"))
+    return ready.unionByName(future)
 
 
 OFF_MARKET_COLUMNS = DEAL_COLUMNS
@@ -264,15 +250,16 @@ def stream_off_market_trades(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``off_market_lines`` into one deals table with both sections."""
     run = _table_run(spark, root, "off_market_lines", "stream-off-market")
     ingest_off_market(spark, run, read_table(spark, root, "off_market_lines").schema)
-    return spark.read.parquet(f"{run.sink_dir}/off_market_trades").select(*OFF_MARKET_COLUMNS)
+    return read_stored(spark, f"{run.sink_dir}/off_market_trades", all_trades(read_table(spark, root, "off_market_lines")).schema).select(*OFF_MARKET_COLUMNS)
 
 
 def stream_daily_line_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``summary_lines`` into per-exchange, per-day line counts with arrival delay."""
-    run = _table_run(spark, root, "summary_lines", "stream-line-counts")
-    ingest_line_counts(spark, run, read_table(spark, root, "summary_lines").schema)
-    return spark.read.parquet(f"{run.sink_dir}/line_counts").select(
-        "exchange_code", "trade_date", "lines", "first_landed", "late_days"
+    run, schema = _table_run(spark, root, "summary_lines", "stream-line-counts"), read_table(spark, root, "summary_lines").schema
+    ingest_line_counts(spark, run, schema)
+    arrived = schema["landed_at"].dataType.simpleString()
+    return read_stored(
+        spark, f"{run.sink_dir}/line_counts", f"exchange_code string, trade_date date, lines long, first_landed {arrived}, late_days int"
     )
 
 
@@ -294,9 +281,8 @@ def ingest_landed_files(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = route(batch).where(F.col("feed").isNotNull())
-        done = read_if_present(spark, processed)
-        if done is not None:
-            files = files.join(done.where(F.col(BATCH_COLUMN) < batch_id).select("path"), "path", "left_anti")
+        done = read_stored(spark, processed, f"path string, {BATCH_COLUMN} long")
+        files = files.join(done.where(F.col(BATCH_COLUMN) < batch_id).select("path"), "path", "left_anti")
         files = files.persist()
         # Each feed table is computed once per batch: kept for the write and the per-file counts.
         landed = landed_content(files.select("path"), **content)
@@ -322,9 +308,10 @@ def ingest_landed_files(
 
 def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landing catalog and report the rows each processed file contributed."""
-    run = _table_run(spark, root, "landed_files", "stream-landing")
-    ingest_landed_files(spark, run, read_table(spark, root, "landed_files").schema, content_tables(spark, root))
-    return spark.read.parquet(f"{run.sink_dir}/processed_files").select("path", "feed", "landed_at", "rows_out")
+    run, schema = _table_run(spark, root, "landed_files", "stream-landing"), read_table(spark, root, "landed_files").schema
+    ingest_landed_files(spark, run, schema, content_tables(spark, root))
+    landed_at = schema["landed_at"].dataType.simpleString()
+    return read_stored(spark, f"{run.sink_dir}/processed_files", f"path string, feed string, landed_at {landed_at}, rows_out long")
 
 
 STREAM_OFF_MARKET_TRADES_SQL = f"""WITH {OFF_MARKET_CTE}

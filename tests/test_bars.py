@@ -47,6 +47,17 @@ def test_bar_load_writes_bars_and_rejects(spark, scratch_dir):
     rejects = spark.read.parquet(f"{scratch_dir}/stock_daily_rejects")
     known = {r["symbol"] for r in stocks.select("symbol").collect()}
     assert rejects.count() == rows.where(~rows.symbol.isin(*known)).count()
+    counts = stored.count(), rejects.count()
+    bars.load_bars_into(rows, stocks, scratch_dir)
+    assert counts == tuple(spark.read.parquet(f"{scratch_dir}/{t}").count() for t in ("stock_daily_data", "stock_daily_rejects"))
+
+
+def test_averages_keep_closes_of_any_size(spark):
+    closes = spark.range(20).selectExpr("id AS stock_id", "id").selectExpr(
+        "1L AS stock_id", "date_add(DATE'2024-01-01', CAST(id AS INT)) AS date", "if(id = 3, 1e17D, 1D) AS close"
+    )
+    last = bars.with_moving_averages(closes).orderBy("date").collect()[-1]
+    assert abs(last["ma_20"] - 5e15) < 10
 
 
 def test_market_tables_split_by_board(spark, scratch_dir):

@@ -88,6 +88,8 @@ def test_rows_find_their_parent(spark):
 def test_warehouse_load_counts_every_row(spark):
     got = {(r.exchange_code, r.table_name): r for r in daily.load_daily_warehouse(spark, ROOT).collect()}
     assert all(r.rows_in == r.loaded + r.rejected for r in got.values())
-    tables = daily.feed_tables(daily.content_tables(spark, ROOT))
+    content = daily.content_tables(spark, ROOT)
+    bars, deals = summary.parse_summary_lines(content["summary_lines"]), off_market.all_trades(content["off_market_lines"])
+    tables = daily.daily_tables(bars, deals, content["grid_rows"], content["pdf_pages"])
     for name in ("ready_market", "board_meetings", "macro_view"):
         assert sum(r.rows_in for key, r in got.items() if key[1] == name) == tables[name].count()

@@ -81,6 +81,13 @@ def test_reference_entities_load_parents_first(spark):
     assert tally["stock"]["orphan_rows"] == entities.orphan_stocks(spark, ROOT).count()
 
 
+def test_a_second_entity_load_changes_no_count(spark, scratch_dir):
+    first, second = (
+        sorted(map(tuple, entities.write_entities(spark, ROOT, f"{scratch_dir}/entities", dt.date(2025, 1, day)).collect())) for day in (1, 2)
+    )
+    assert first == second
+
+
 def test_written_entities_have_their_parents(spark, scratch_dir):
     warehouse = f"{scratch_dir}/entities"
     entities.write_entities(spark, ROOT, warehouse, dt.date(2025, 1, 1)).collect()

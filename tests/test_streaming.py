@@ -114,3 +114,37 @@ def test_line_counts_match_a_batch_count(spark, scratch_dir):
 @pytest.mark.parametrize("root", [ROOT, ROOT.replace("sf0.01", "odd")], ids=["sf0.01", "odd"])
 def test_stream_jobs_match_reference_sql(spark, job, sql, root):
     assert_same_rows(job(spark, root), sql, root)
+
+
+STREAMS = [
+    (ingest.stream_investor_flows, flows.clean_investor_flows, "flow_report_rows", "path"),
+    (ingest.stream_market_summary, summary.market_summary, "summary_lines", "archive"),
+    (ingest.stream_off_market_trades, lambda s, root: off_market.all_trades(read_table(s, root, "off_market_lines")), "off_market_lines", "path"),
+]
+
+
+@pytest.mark.parametrize("stream,batch,table,path", STREAMS, ids=[x[2] for x in STREAMS])
+def test_streams_keep_numeric_exchange_codes(spark, scratch_dir, stream, batch, table, path):
+    rows = read_table(spark, ROOT, table).withColumn(path, F.regexp_replace(path, "^[A-Z]+", "001"))
+    rows.write.parquet(f"{scratch_dir}/{table}.parquet")
+    got, want = stream(spark, scratch_dir), batch(spark, scratch_dir)
+    assert {r[0] for r in got.select("exchange_code").distinct().collect()} == {"001"}
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
+
+
+def test_streams_of_empty_tables_are_empty(spark, scratch_dir):
+    for table in ("flow_report_rows", "summary_lines", "off_market_lines", "landed_files", "grid_rows", "pdf_pages"):
+        read_table(spark, ROOT, table).limit(0).write.parquet(f"{scratch_dir}/{table}.parquet")
+    jobs = (*(x[0] for x in STREAMS), ingest.stream_daily_line_counts, ingest.incremental_ingest)
+    for job in jobs:
+        empty, full = job(spark, scratch_dir), job(spark, ROOT)
+        assert empty.count() == 0 and empty.schema.simpleString() == full.schema.simpleString()
+
+
+def test_archives_of_one_day_count_together(spark, scratch_dir):
+    line, row = "x|y", "XAA/daily/{}/mkt_summary2021-03-31.Z"
+    rows = [(row.format(day), "closing11.lis", n, line, f"{day} 10:00:00") for day in ("2021-03-31", "2021-04-01") for n in (1, 2)]
+    frame = spark.createDataFrame(rows, "archive string, member string, line_no int, line string, landed_at string")
+    frame.withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz")).write.parquet(f"{scratch_dir}/summary_lines.parquet")
+    found = ingest.stream_daily_line_counts(spark, scratch_dir).collect()
+    assert [(r["exchange_code"], str(r["trade_date"]), r["lines"], r["late_days"]) for r in found] == [("XAA", "2021-03-31", 4, 0)]
