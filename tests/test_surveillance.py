@@ -62,3 +62,18 @@ def test_misspelt_and_cut_names(spark):
     meetings = spark.createDataFrame([("X", name) for name in printed] + [("Y", "ab"), ("Y", None)], "exchange_code string, company string")
     found = {r["company"]: (r["candidates"], r["stock_id"], r["edits"]) for r in company_names.match_names(meetings, stocks).collect()}
     assert found == printed | {"ab": (1, 7, 0)}
+
+
+def test_members_of_a_circle(spark):
+    deals = [  # made-up deals: seller, buyer, symbol, year, value
+        ("1", "2", "A", 2020, 10), ("2", "3", "A", 2020, 20), ("3", "1", "A", 2020, None), ("3", "4", "A", 2020, 40), ("1", "2", "A", 2020, 5),
+        ("1", "1", "A", 2020, 7), ("1", "2", "B", 2020, 1), ("2", "1", "B", 2021, 1), ("8", "9", "B", 2021, 3), ("9", "8", "B", 2021, 4),
+    ]
+    broker = spark.createDataFrame(
+        [("X", dt.date(year, 2, 1), seller, buyer, symbol, value) for seller, buyer, symbol, year, value in deals] + [("X", None, "2", "1", "B", 1)],
+        "exchange_code string, trade_date date, seller string, buyer string, symbol_code string, trade_value long",
+    )
+    assert sorted(tuple(r)[1:] for r in surveillance.trading_circles(broker).collect()) == [
+        (2020, "A", "1", "1", 3, 15, 0), (2020, "A", "2", "1", 3, 20, 15), (2020, "A", "3", "1", 3, 0, 20),
+        (2021, "B", "8", "8", 2, 3, 4), (2021, "B", "9", "8", 2, 4, 3),
+    ]
