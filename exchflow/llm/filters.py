@@ -8,12 +8,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+SLICE_ROWS = 500
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is made of them takes little memory at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+
+
 def keep_texts(docs: DataFrame, accept: Callable[[str | None], bool], text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose whole text ``accept`` takes, with all their columns."""
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield batch.filter(pa.array([accept(text.as_py()) for text in batch.column(at)], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from exchflow.llm.ranks import rank_within
 from exchflow.session import read_table
 
-BLOCKS = 200_000  # that a corpus is dealt into, about, and at least one per source
+BLOCKS = 50_000  # that a corpus is dealt into, about, and at least one per source
 ROW_BLOCKS = 1000  # blocks whose slots share a row of the plan
 NO_SOURCE = ""
 
@@ -63,7 +63,7 @@ def mix_sources(
     """Add ``mix_block`` and ``mix_offset`` to every row of ``docs`` (doc_id, source); sorted by both, the sources are mixed.
 
     ``weights`` has a row (source, weight) per source.  A block holds ``block_docs`` documents, by default
-    a 200,000th of all.  Once a source has run out, the others go on
+    a 50,000th of all.  Once a source has run out, the others go on
     in the proportion of their weights; no document is dropped or repeated.  Sources without a
     positive weight come after all others.  Documents without a source are a source of their own;
     repeated rows keep a place each.

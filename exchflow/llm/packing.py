@@ -19,13 +19,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exchflow.llm.filters import slices
 from exchflow.llm.token_store import id_lists
 from exchflow.llm.tokens import tokenizer, vocabulary_path
 from exchflow.session import read_table, stage
 
 CAPACITY = 4096
 END_ID = 1
-TEXTS_AT_ONCE = 500  # tokenised together, so that long batches don't fill a worker's memory
 BINS = 128  # lengths are rounded up to this many steps while patterns are fitted
 STRETCH_DOCS = 32_000  # documents that are packed together, about; each stretch may leave a few sequences part empty
 ORDER_ROUNDS = 8
@@ -50,7 +50,7 @@ def pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID, voca
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
+        for batch in slices(batches):
             rows = []
             file, row, doc_id, text = (column.to_pylist() for column in batch.columns)
             for *doc, ids in zip(file, row, doc_id, tokenizer(path).encode(text), strict=True):
