@@ -18,7 +18,7 @@ import numpy as np
 VOCABULARY = "word_bpe_49k.json"
 TEXTS_CHARS = 1_000_000  # texts split at once
 WORDS_AT_ONCE = 2_000
-MEMO_WORDS = 250_000  # about 50 MB in each worker
+MEMO_WORDS = 200_000  # about 40 MB in each worker, twice
 WESTERN = re.compile("[a-zß-öø-ÿ]+")  # lower-case letters that normalising and splitting leave as they are
 
 
@@ -39,6 +39,7 @@ class WordTokenizer:
         # How the model spells the letters beyond ASCII: by their bytes.
         self._spelling = {code: spell(chr(code))[0][0] for code in range(0xDF, 0x100)}
         self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}  # words met before those; the ones met again are kept
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
@@ -55,9 +56,9 @@ class WordTokenizer:
 
     def _join(self, split: list[list[str]]) -> list[bytes]:
         if len(self._ids) > MEMO_WORDS:
-            self._ids = {}
+            self._older, self._ids = self._ids, {}
         known = self._ids
-        new = list(set().union(*split).difference(known))
+        new = list(self._unknown(set().union(*split)))
         # "Word..." is the ids of "word" and of "..."; case is dropped anyway.
         stems, marks = [], []
         for word in new:
@@ -67,10 +68,17 @@ class WordTokenizer:
                 stem = small = word
             marks.append(word[len(stem) :])
             stems.append(small if WESTERN.fullmatch(small) else stem)
-        self._learn({*stems, *marks}.difference(known))
+        self._learn(self._unknown({*stems, *marks}))
         known.update(zip(new, [known[stem] + known[mark] for stem, mark in zip(stems, marks, strict=True)], strict=True))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
+    def _unknown(self, words: set[str]) -> set[str]:
+        """The words without remembered ids."""
+        new = words.difference(self._ids)
+        again = {word: self._older[word] for word in new if word in self._older}
+        self._ids.update(again)
+        return new.difference(again)
+
     def _learn(self, new: set[str]) -> None:
         plain = [word for word in new if WESTERN.fullmatch(word)]
         model, found, ends = self._tokenizer.model, [], []
