@@ -26,6 +26,7 @@ from exchflow.session import read_table, stage
 
 CAPACITY = 4096
 END_ID = 1
+MEMO_WORDS = 200_000  # remembered by a tokenising worker, which shares its executor with the joins that follow
 BINS = 128  # lengths are rounded up to this many steps while patterns are fitted
 STRETCH_DOCS = 32_000  # documents that are packed together, about; each stretch may leave a few sequences part empty
 ORDER_ROUNDS = 8
@@ -53,7 +54,7 @@ def pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID, voca
         for batch in slices(batches):
             rows = []
             file, row, doc_id, text = (column.to_pylist() for column in batch.columns)
-            for *doc, ids in zip(file, row, doc_id, tokenizer(path).encode(text), strict=True):
+            for *doc, ids in zip(file, row, doc_id, tokenizer(path, MEMO_WORDS).encode(text), strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]

@@ -18,7 +18,7 @@ import numpy as np
 VOCABULARY = "word_bpe_49k.json"
 TEXTS_CHARS = 1_000_000  # texts split at once
 WORDS_AT_ONCE = 2_000
-MEMO_WORDS = 200_000  # about 40 MB in each worker, twice
+MEMO_WORDS = 500_000  # about 100 MB in each worker, twice
 WESTERN = re.compile("[a-zß-öø-ÿ]+")  # lower-case letters that normalising and splitting leave as they are
 
 
@@ -30,7 +30,8 @@ def vocabulary_path(folder: str | None = None) -> str:
 class WordTokenizer:
     """Encode texts with a vocabulary file whose tokens never span white space."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memo_words: int = MEMO_WORDS):
+        self._memo_words = memo_words
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -55,7 +56,7 @@ class WordTokenizer:
         return out + self._join(held)
 
     def _join(self, split: list[list[str]]) -> list[bytes]:
-        if len(self._ids) > MEMO_WORDS:
+        if len(self._ids) > self._memo_words:
             self._older, self._ids = self._ids, {}
         known = self._ids
         new = list(self._unknown(set().union(*split)))
@@ -102,6 +103,6 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def tokenizer(path: str) -> WordTokenizer:
+def tokenizer(path: str, memo_words: int = MEMO_WORDS) -> WordTokenizer:
     """This worker's tokenizer for ``path``, with the words it has met so far."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, memo_words)
