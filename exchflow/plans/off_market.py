@@ -240,6 +240,40 @@ def member_counterparty_concentration(spark: SparkSession, root: str) -> DataFra
     return counterparty_concentration(off_market_broker_trades(spark, root))
 
 
+def open_deals(broker: DataFrame) -> DataFrame:
+    """What each member firm has to pay and to receive for unsettled deals at the end of every day.
+
+    A deal is open from its trade date up to the day before it settles, weekends included.  Deals that
+    lack a date, a side or a value are left out.  A member on both sides of a deal is no counterparty.
+    """
+    deals = broker.dropna(subset=["trade_date", "settlement_date", "buyer", "seller", "trade_value"])
+    deals = deals.where(F.col("settlement_date") > F.col("trade_date"))
+    nothing = F.lit(0).cast("bigint")
+
+    def side(member: str, other: str, to_pay: F.Column, to_receive: F.Column) -> F.Column:
+        return F.struct(
+            F.col(member).alias("member_code"), F.col(other).alias("other"), to_pay.alias("to_pay"), to_receive.alias("to_receive")
+        )
+
+    value = F.col("trade_value")
+    sides = deals.select(
+        "exchange_code", F.sequence("trade_date", F.date_sub("settlement_date", 1)).alias("days"),
+        F.inline(F.array(side("buyer", "seller", value, nothing), side("seller", "buyer", nothing, value))),
+    )
+    totals = sides.withColumn("date", F.explode("days")).groupBy("exchange_code", "member_code", "date").agg(
+        F.sum("to_pay").alias("to_pay"), F.sum("to_receive").alias("to_receive"),
+        F.count_distinct(F.when(F.col("other") != F.col("member_code"), F.col("other"))).alias("counterparties"),
+    )
+    return totals.select(
+        "exchange_code", "member_code", "date", "to_pay", "to_receive",
+        (F.col("to_receive") - F.col("to_pay")).alias("net"), "counterparties",
+    )
+
+
+def settlement_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return open_deals(off_market_broker_trades(spark, root))
+
+
 def _f(i: int) -> str:
     return f"nullif(string_split(line, ',')[{i}], '')"
 
@@ -370,3 +404,19 @@ SELECT exchange_code, member_code, year, month, sum(value) AS total_value, count
        CASE WHEN sum(value) <> 0 THEN max(value) FILTER (WHERE place = 1) / sum(value) END AS top_share
 FROM ranked GROUP BY exchange_code, member_code, year, month
 """
+
+SETTLEMENT_EXPOSURE_SQL = f"""WITH {OFF_MARKET_CTE},
+sides AS (
+  SELECT exchange_code, buyer AS member_code, seller AS other, trade_date, settlement_date, trade_value AS to_pay, 0 AS to_receive
+  FROM broker WHERE buyer IS NOT NULL AND seller IS NOT NULL AND trade_value IS NOT NULL AND settlement_date > trade_date
+  UNION ALL
+  SELECT exchange_code, seller, buyer, trade_date, settlement_date, 0, trade_value
+  FROM broker WHERE buyer IS NOT NULL AND seller IS NOT NULL AND trade_value IS NOT NULL AND settlement_date > trade_date
+),
+days AS (
+  SELECT *, CAST(unnest(generate_series(trade_date, settlement_date - 1, INTERVAL 1 DAY)) AS DATE) AS date FROM sides
+)
+SELECT exchange_code, member_code, date, CAST(sum(to_pay) AS BIGINT) AS to_pay, CAST(sum(to_receive) AS BIGINT) AS to_receive,
+       CAST(sum(to_receive) - sum(to_pay) AS BIGINT) AS net, count(DISTINCT other) FILTER (WHERE other <> member_code) AS counterparties
+FROM days GROUP BY exchange_code, member_code, date
+"""

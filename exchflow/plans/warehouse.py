@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from exchflow.functions import market_type_name
 from exchflow.operators import number_new_keys
 from exchflow.plans.flows import CLEAN_COLUMNS, MEASURES, clean_flows, clean_investor_flows
 from exchflow.plans.sql_fragments import CLEAN_FLOWS_CTE
-from exchflow.session import ensure_checkpoint_dir, read_table, work_folder
+from exchflow.session import ensure_checkpoint_dir, path_exists, read_table, stage, work_folder
 from exchflow.sinks import AUDIT_USER, partitioned_writer, with_audit
 
 REPORT_DAY = ["exchange_code", "kind", "date"]
@@ -32,6 +33,9 @@ LOOKUPS = {
     "market_type_name": ("market_type", "market_type_id", "missing_market_type"),
 }
 
+# The column of flow_clients that holds each dimension's id.
+CLIENT_IDS = {dim: column for dim, column, _ in LOOKUPS.values()}
+
 
 def dimension_keys(dimensions: DataFrame) -> DataFrame:
     """One id per (dim, natural_key), the greatest, so lookups cannot fan out."""
@@ -275,6 +279,64 @@ def replace_flow_dates(
     return spark.read.schema(stored.schema).parquet(table).select(*CLEAN_COLUMNS)
 
 
+def kept_dimension_ids(dimensions: DataFrame) -> DataFrame:
+    """``kept_id`` of every (dim, id) that clients refer to: the greatest id with the same natural key.
+
+    Market types count as the same when their normalised names are equal.
+    """
+    same_key = Window.partitionBy("dim", "natural_key")
+    ids = _normalised(dimensions).where(F.col("dim").isin(*CLIENT_IDS)).withColumn("kept_id", F.max("id").over(same_key))
+    return ids.groupBy("dim", "id").agg(F.max("kept_id").alias("kept_id"))
+
+
+def _normalised(dimensions: DataFrame) -> DataFrame:
+    name = F.when(F.col("dim") == "market_type", market_type_name(F.col("natural_key"))).otherwise(F.col("natural_key"))
+    return dimensions.withColumn("natural_key", name)
+
+
+def kept_clients(dimensions: DataFrame, clients: DataFrame) -> DataFrame:
+    """Each client with its repaired dimension ids and the client that stays for it.
+
+    Ids that a dimension lacks are kept.  Of clients with the same three ids the greatest stays.
+    """
+    kept, out = kept_dimension_ids(dimensions), clients
+    for dim, column in CLIENT_IDS.items():
+        ids = kept.where(F.col("dim") == dim).select(F.col("id").alias(column), F.col("kept_id").alias("__kept"))
+        out = out.join(ids, column, "left").withColumn(column, F.coalesce("__kept", column)).drop("__kept")
+    same_ids = Window.partitionBy(*CLIENT_IDS.values())
+    return out.select("client_id", F.max("client_id").over(same_ids).alias("kept_client_id"), *CLIENT_IDS.values())
+
+
+def repair_keys_into(spark: SparkSession, warehouse: str, repaired: str) -> DataFrame:
+    """Write a copy of ``warehouse`` in which every client has one key to the new folder ``repaired``.
+
+    The dimensions lose their duplicates, market types are normalised, only the clients that stay are
+    written, and stored facts point to them.  The old folder stays as it is, so a run that breaks off
+    leaves no half-repaired warehouse.  Returns what became of every client.
+    """
+    dimensions, clients = (spark.read.parquet(f"{warehouse}/{name}") for name in ("flow_dimensions", "flow_clients"))
+    found = stage(kept_clients(dimensions, clients), "kept-clients")
+    # Nothing that is repaired here refers to the other dimensions, so these keep all their entries.
+    replaced = kept_dimension_ids(dimensions).where(F.col("id") != F.col("kept_id"))
+    _normalised(dimensions).join(replaced, ["dim", "id"], "left_anti").select(*dimensions.columns).write.parquet(f"{repaired}/flow_dimensions")
+    stays = found.where(F.col("client_id") == F.col("kept_client_id")).drop("kept_client_id")
+    others = [c for c in clients.columns if c not in stays.columns]
+    stays.join(clients.select("client_id", *others), "client_id").select(*clients.columns).write.parquet(f"{repaired}/flow_clients")
+    if path_exists(spark, f"{warehouse}/flow_facts"):
+        facts = spark.read.parquet(f"{warehouse}/flow_facts")
+        moved = found.where(F.col("client_id") != F.col("kept_client_id")).select("client_id", "kept_client_id")
+        pointed = facts.join(moved, "client_id", "left").withColumn("client_id", F.coalesce("kept_client_id", "client_id"))
+        partitioned_writer(pointed.select(*facts.columns), ["year"], "errorifexists").parquet(f"{repaired}/flow_facts")
+    return found
+
+
+def repair_flow_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Repair the stored flow dimensions and clients, and report which client stays for each one."""
+    warehouse = work_folder(spark, "flow-warehouse")
+    start_warehouse(spark, root, warehouse)
+    return repair_keys_into(spark, warehouse, work_folder(spark, "repaired-warehouse"))
+
+
 FLOW_DIMENSION_KEYS_SQL = "SELECT dim, natural_key, max(id) AS id FROM flow_dimensions GROUP BY ALL"
 
 _KEYS_CTE = "keys AS (SELECT dim, natural_key, max(id) AS id FROM flow_dimensions GROUP BY ALL)"
@@ -381,3 +443,23 @@ WHERE NOT EXISTS (SELECT 1 FROM batch b
                   WHERE b.exchange_code = s.exchange_code AND b.kind = s.kind AND b.date = s.date)
 """
 )
+
+REPAIR_FLOW_KEYS_SQL = """
+WITH named AS (
+  SELECT dim, id, CASE WHEN dim = 'market_type' AND starts_with(natural_key, 'FUTURE CONTRACT') THEN 'FUTURE CONTRACT'
+                       ELSE natural_key END AS natural_key
+  FROM flow_dimensions
+),
+kept AS (SELECT DISTINCT dim, id, max(id) OVER (PARTITION BY dim, natural_key) AS kept_id FROM named),
+moved AS (
+  SELECT c.client_id, coalesce(t.kept_id, c.client_type_id) AS client_type_id,
+         coalesce(m.kept_id, c.market_type_id) AS market_type_id, coalesce(s.kept_id, c.sector_id) AS sector_id
+  FROM flow_clients c
+  LEFT JOIN kept t ON t.dim = 'client_type' AND t.id = c.client_type_id
+  LEFT JOIN kept m ON m.dim = 'market_type' AND m.id = c.market_type_id
+  LEFT JOIN kept s ON s.dim = 'sector' AND s.id = c.sector_id
+)
+SELECT client_id, max(client_id) OVER (PARTITION BY client_type_id, market_type_id, sector_id) AS kept_client_id,
+       client_type_id, market_type_id, sector_id
+FROM moved
+"""

@@ -51,6 +51,12 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
         return spark.createDataFrame([], schema)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is stored at ``path``."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables, lineage cuts and streaming checkpoints.
 
