@@ -11,18 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exchflow.llm import language, mixing, packing, simhash, toxicity
-from exchflow.llm.filters import keep_texts
+from exchflow.llm.filters import keep_texts, send_few_rows
 from exchflow.session import read_table, stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those between two languages."""
+    send_few_rows(spark)
     model = language.fit_languages(docs)
     return keep_texts(docs, model.accepts)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not; null and empty texts stay."""
+    send_few_rows(spark)
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
     model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
     return keep_texts(docs, lambda text: model.score(text) < 0.5)
@@ -30,6 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-copies."""
+    send_few_rows(spark)
     return simhash.keep_first(docs)
 
 
@@ -45,6 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place them in sequences of at most 4096 tokens; null and empty texts are an end mark alone."""
+    send_few_rows(spark)
     return packing.packed_sequences(docs)
 
 

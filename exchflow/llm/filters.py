@@ -5,12 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 SLICE_ROWS = 500
 
 
+def send_few_rows(spark: SparkSession) -> None:
+    """Let this session hand rows to Python workers in small batches from now on.
+
+    A batch is held by the JVM and by the worker, for every task at once.  With whole texts, Spark's
+    default of 10,000 rows takes a good part of an executor's memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", SLICE_ROWS)
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that what is made of them takes little memory at once."""
     for batch in batches:
