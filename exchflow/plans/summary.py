@@ -8,6 +8,9 @@ code, is the ready (spot) market.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +19,13 @@ from exchflow.functions.dates import parse_long_month_date
 from exchflow.operators import distinct_copies, latest_per_key
 from exchflow.plans.bars import BARS_CTE, load_daily_bars
 from exchflow.plans.sql_fragments import decimal_sql, integer_sql, long_month_sql, part_sql
-from exchflow.session import read_table
+from exchflow.session import read_table, stage
 from exchflow.sinks import partitioned_writer
 
 SUMMARY_MEMBER = "closing11.lis"
 FUTURES_SECTORS = (40, 41)
+# Each sketch keeps 2^14 registers: estimates are within 1 % two times out of three.
+SKETCH_BITS = 14
 SUMMARY_COLUMNS = [
     "archive", "line_no", "exchange_code", "board", "date", "symbol", "sector_code", "name",
     "open", "high", "low", "close", "volume", "ldcp",
@@ -197,6 +202,43 @@ def approx_distinct_symbols(spark: SparkSession, root: str, rsd: float = 0.01) -
     return distinct_symbols(market_summary(spark, root), rsd)
 
 
+def daily_symbol_sketches(bars: DataFrame) -> DataFrame:
+    """One small sketch of the traded symbols per exchange, board and day, to be stored and merged later."""
+    dated = bars.where(F.col("date").isNotNull() & F.col("symbol").isNotNull())
+    return dated.groupBy("exchange_code", "board", "date").agg(F.hll_sketch_agg("symbol", SKETCH_BITS).alias("sketch"))
+
+
+def symbols_between(sketches: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Estimated distinct symbols per exchange and board from ``first`` to ``last``, both included, from stored sketches."""
+    return (
+        sketches.where(F.col("date").between(F.lit(first), F.lit(last)))
+        .groupBy("exchange_code", "board").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("symbols"))
+    )
+
+
+def trailing_symbols(sketches: DataFrame, spans: Sequence[int] = (1, 3, 12)) -> DataFrame:
+    """Estimated distinct symbols in the ``spans`` months up to the end of every month, from stored sketches.
+
+    ``month`` is the first day of the last month of a span.  Months after an exchange's or board's last
+    sketch are left out; a month without trading in between still has its longer spans.
+    """
+    scope = ["exchange_code", "board"]
+    monthly = sketches.groupBy(*scope, F.trunc("date", "month").alias("month")).agg(F.hll_union_agg("sketch").alias("sketch"))
+    ends = monthly.groupBy(*scope).agg(F.max("month").alias("last_month"))
+    spread = monthly.withColumn("months", F.explode(F.array(*map(F.lit, spans)))).withColumn(
+        "month", F.explode(F.expr("transform(sequence(0, months - 1), i -> CAST(add_months(month, i) AS DATE))"))
+    )
+    return (
+        spread.join(ends, scope).where("month <= last_month").groupBy(*scope, "month", "months")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("symbols"))
+    )
+
+
+def distinct_symbols_any_range(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct instruments of the last 1, 3 and 12 months at every month's end, from daily sketches that are stored once."""
+    return trailing_symbols(stage(daily_symbol_sketches(market_summary(spark, root)), "symbol-sketches"))
+
+
 def value_quantiles(bars: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th/90th/99th percentile of per-line traded value per exchange and sector."""
     ready = bars.where(

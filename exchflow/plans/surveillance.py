@@ -1,4 +1,4 @@
-"""Market surveillance on off-market deals: stock that is passed around in a circle."""
+"""Market surveillance on off-market deals: stock passed around in a circle, and members it ends up with."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from exchflow.operators.graph import strong_components
 from exchflow.plans.off_market import OFF_MARKET_CTE, off_market_broker_trades
 from exchflow.session import stage
 
+# Steps of the influence computation between two tests whether it has settled.
+STEPS_PER_PLAN = 6
+
 
 def trading_circles(broker: DataFrame) -> DataFrame:
     """Members that sell a symbol to each other in circles within a year, with what they dealt inside their circle.
@@ -44,6 +47,92 @@ def circular_trading_groups(spark: SparkSession, root: str) -> DataFrame:
     return trading_circles(off_market_broker_trades(spark, root))
 
 
+def influence(broker: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """How much of an exchange's off-market stock ends up with each member, directly or through others.
+
+    Weighted PageRank: every member passes ``damping`` of its weight on to its buyers, in proportion to
+    the value it sold them, and starts with the same weight as all others.  ``influence`` adds up to one per
+    exchange.  Deals of a member with itself and deals without a positive value pass nothing on; a member
+    without other deals keeps its starting weight.
+
+    Weights only grow from step to step, and each step adds at most ``damping`` times what the step before
+    added.  That bounds what is still missing; the steps end when it is below ``tolerance`` of every
+    exchange's total.  Deals are summed per pair of members first, and a few steps run in one plan.
+    """
+    pairs = stage(
+        broker.where("buyer IS NOT NULL AND seller IS NOT NULL").groupBy("exchange_code", "seller", "buyer")
+        .agg(F.coalesce(F.sum(F.col("trade_value").cast("decimal(38,0)")), F.lit(0)).alias("value")), "member-values",
+    )
+    members = pairs.select("exchange_code", F.explode(F.array(
+        F.struct(F.col("seller").alias("member_code"), F.col("value").alias("sold"), F.lit(0).cast("decimal(38,0)").alias("bought")),
+        F.struct(F.col("buyer").alias("member_code"), F.lit(0).cast("decimal(38,0)").alias("sold"), F.col("value").alias("bought")),
+    )).alias("side")).groupBy("exchange_code", "side.member_code").agg(
+        F.sum("side.sold").cast("double").alias("sold_value"), F.sum("side.bought").cast("double").alias("bought_value")
+    )
+    members = stage(members, "members")
+    passed = pairs.where("seller != buyer AND value > 0")
+    totals = passed.groupBy("exchange_code", "seller").agg(F.sum("value").alias("total"))
+    shares = stage(
+        passed.join(totals, ["exchange_code", "seller"]).select(
+            "exchange_code", F.col("seller").alias("member_code"), "buyer",
+            (F.lit(damping) * F.col("value").cast("double") / F.col("total").cast("double")).alias("share"),
+        ), "member-shares",
+    )
+    start = members.select("exchange_code", "member_code", F.lit(1.0).alias("weight"))
+    weights = start
+    while True:
+        grown = weights
+        for _ in range(STEPS_PER_PLAN):
+            received = grown.join(shares, ["exchange_code", "member_code"]).select(
+                "exchange_code", F.col("buyer").alias("member_code"), (F.col("weight") * F.col("share")).alias("weight")
+            )
+            grown = start.unionByName(received).groupBy("exchange_code", "member_code").agg(F.sum("weight").alias("weight"))
+        grown = stage(grown, "member-weights")
+        added = grown.join(weights.withColumnRenamed("weight", "before"), ["exchange_code", "member_code"]).groupBy("exchange_code").agg(
+            F.sum(F.col("weight") - F.col("before")).alias("added"), F.sum("weight").alias("total")
+        )
+        weights, kept = grown, damping**STEPS_PER_PLAN
+        if added.where(F.col("added") * kept / (1 - kept) > tolerance * F.col("total")).isEmpty():
+            break
+    sums = weights.groupBy("exchange_code").agg(F.sum("weight").alias("total"))
+    return weights.join(sums, "exchange_code").join(members, ["exchange_code", "member_code"]).select(
+        "exchange_code", "member_code", (F.col("weight") / F.col("total")).alias("influence"), "sold_value", "bought_value"
+    )
+
+
+def member_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Member firms by how much of their exchange's off-market stock ends up with them."""
+    return influence(off_market_broker_trades(spark, root))
+
+
+# Each start weight is followed along the deals; what arrives at a member over all steps is its weight.
+MEMBER_INFLUENCE_SQL = f"""WITH RECURSIVE {OFF_MARKET_CTE},
+pairs AS (
+  SELECT exchange_code, seller, buyer, coalesce(sum(trade_value), 0)::DOUBLE AS value
+  FROM broker WHERE buyer IS NOT NULL AND seller IS NOT NULL GROUP BY ALL
+),
+members AS (
+  SELECT exchange_code, member_code, sum(sold) AS sold_value, sum(bought) AS bought_value
+  FROM (SELECT exchange_code, seller AS member_code, value AS sold, 0 AS bought FROM pairs
+        UNION ALL SELECT exchange_code, buyer, 0, value FROM pairs) GROUP BY ALL
+),
+shares AS (
+  SELECT exchange_code, seller, buyer, value / sum(value) OVER (PARTITION BY exchange_code, seller) AS share
+  FROM pairs WHERE seller <> buyer AND value > 0
+),
+flow(step, exchange_code, member_code, weight) AS (
+  SELECT 0, exchange_code, member_code, 1::DOUBLE FROM members
+  UNION ALL
+  SELECT any_value(f.step) + 1, s.exchange_code, s.buyer, sum(0.85 * s.share * f.weight)
+  FROM flow f JOIN shares s ON (s.exchange_code, s.seller) = (f.exchange_code, f.member_code)
+  WHERE f.step < 200 GROUP BY s.exchange_code, s.buyer
+),
+weights AS (SELECT exchange_code, member_code, sum(weight) AS weight FROM flow GROUP BY ALL)
+SELECT exchange_code, member_code, weight / sum(weight) OVER (PARTITION BY exchange_code) AS influence, sold_value, bought_value
+FROM weights JOIN members USING (exchange_code, member_code)
+"""
+
+
 CIRCULAR_TRADING_GROUPS_SQL = f"""WITH RECURSIVE {OFF_MARKET_CTE},
 deals AS (
   SELECT exchange_code, year(trade_date) AS year, symbol_code, seller, buyer, coalesce(trade_value, 0) AS value

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -58,6 +59,38 @@ def test_approx_distinct_within_five_percent(spark):
         assert abs(r["symbols"] - r["exact"]) <= 0.05 * r["exact"]
 
 
+def test_symbol_sketches_answer_any_range(spark):
+    rows = [  # made-up bars: board, day, symbol
+        ("ready", "2021-01-05", "A"), ("ready", "2021-01-29", "B"), ("ready", "2021-01-29", "B"), ("ready", "2021-03-01", "A"),
+        ("ready", "2021-03-02", "C"), ("future", "2020-12-31", "F"), ("ready", None, "D"), ("ready", "2021-03-02", None),
+    ]
+    bars = spark.createDataFrame([("X", *row) for row in rows], "exchange_code string, board string, date string, symbol string")
+    sketches = summary.daily_symbol_sketches(bars.withColumn("date", F.to_date("date")))
+    between = summary.symbols_between(sketches, dt.date(2021, 1, 29), dt.date(2021, 3, 1)).collect()
+    assert [tuple(r) for r in between] == [("X", "ready", 2)]
+    found = {(r["board"], str(r["month"])[:7], r["months"]): r["symbols"] for r in summary.trailing_symbols(sketches).collect()}
+    assert found == {
+        ("future", "2020-12", 1): 1, ("future", "2020-12", 3): 1, ("future", "2020-12", 12): 1,
+        ("ready", "2021-01", 1): 2, ("ready", "2021-01", 3): 2, ("ready", "2021-01", 12): 2,
+        ("ready", "2021-02", 3): 2, ("ready", "2021-02", 12): 2,
+        ("ready", "2021-03", 1): 2, ("ready", "2021-03", 3): 3, ("ready", "2021-03", 12): 3,
+    }
+
+
+@pytest.mark.parametrize("root", [ROOT, ODD], ids=["sf0.01", "odd"])
+def test_trailing_symbols_within_five_percent(spark, root):
+    days = summary.market_summary(spark, root).where("date IS NOT NULL AND symbol IS NOT NULL").select("exchange_code", "board", "date", "symbol")
+    traded = {}
+    for exchange, board, day, symbol in days.distinct().collect():
+        traded.setdefault((exchange, board), set()).add((day.year * 12 + day.month - 1, symbol))
+    rows = summary.distinct_symbols_any_range(spark, root).collect()
+    assert {(r["exchange_code"], r["board"]) for r in rows} == set(traded)
+    for r in rows:
+        month = r["month"].year * 12 + r["month"].month - 1
+        exact = {s for m, s in traded[r["exchange_code"], r["board"]] if month - r["months"] < m <= month}
+        assert abs(r["symbols"] - len(exact)) <= 0.05 * len(exact)
+
+
 def test_turnover_quantiles_rank_error(spark):
     got = {(r["exchange_code"], r["sector_code"]): r for r in summary.turnover_quantiles(spark, ROOT).collect()}
     bars = summary.market_summary(spark, ROOT).where(

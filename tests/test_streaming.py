@@ -11,8 +11,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from exchflow.plans import flows, off_market, summary
-from exchflow.session import read_table
-from exchflow.streaming import ingest
+from exchflow.session import read_stored, read_table
+from exchflow.streaming import ingest, merge
 from tests.conftest import assert_same_rows, sf_dir
 
 ROOT = sf_dir("0.01")
@@ -22,9 +22,9 @@ def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
 
 
-def _land_in_parts(spark, table, landing, parts):
+def _land_in_parts(spark, table, landing, parts, root=ROOT):
     """Split a landing table by arrival time into ``parts`` files, oldest first."""
-    rows = read_table(spark, ROOT, table)
+    rows = read_table(spark, root, table)
     # Rows with equal landed_at land together: bucket the distinct arrival times, oldest first.
     times = rows.select("landed_at").distinct().withColumn(
         "bucket", F.ntile(parts).over(Window.orderBy("landed_at"))
@@ -66,6 +66,41 @@ def test_flows_stream_restarts_without_loss_or_duplicates(spark, scratch_dir):
     assert _rows(got, flows.CLEAN_COLUMNS) == _rows(want, flows.CLEAN_COLUMNS)
 
 
+def test_merged_tables_carry_on_the_stream(spark, scratch_dir):
+    """Merging keeps all rows, leaves fewer files, and neither a repeated batch nor new files add copies."""
+    rows = read_table(spark, ROOT, "summary_lines").withColumn("archive", F.regexp_replace("archive", "^[A-Z]+", "001"))
+    rows.write.parquet(f"{scratch_dir}/source/summary_lines.parquet")
+    files = _land_in_parts(spark, "summary_lines", f"{scratch_dir}/parts", 5, f"{scratch_dir}/source")
+    landing, schema = f"{scratch_dir}/landing", rows.schema
+    run = ingest.IngestRun(landing, "*.parquet", f"{scratch_dir}/tables", f"{scratch_dir}/ck", 1)
+    _stage(files, landing, 4)
+    ingest.ingest_market_summary(spark, run, schema)
+    old = list(Path(run.sink_dir).rglob("*.parquet"))
+    merged = merge.merge_stream_tables(spark, run, f"{scratch_dir}/merged")
+    assert len(list(Path(merged.sink_dir).rglob("*.parquet"))) < len(old) and all(f.exists() for f in old)
+    commits = sorted(Path(f"{scratch_dir}/ck/commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    commits[-1].unlink()  # as after a crash before the last commit
+    Path(commits[-1].parent, f".{commits[-1].name}.crc").unlink(missing_ok=True)
+    _stage(files, landing, 5)
+    ingest.ingest_market_summary(spark, merged, schema)
+    again = merge.merge_stream_tables(spark, merged, f"{scratch_dir}/again")
+    want = summary.market_summary(spark, f"{scratch_dir}/source")
+    for run in (merged, again):
+        got = [read_stored(spark, f"{run.sink_dir}/{name}", want.schema) for name in ("ready_market", "future_market")]
+        assert _rows(got[0].unionByName(got[1]), summary.SUMMARY_COLUMNS) == _rows(want, summary.SUMMARY_COLUMNS)
+
+
+def test_every_table_of_a_stream_can_be_merged(spark, scratch_dir):
+    schema = read_table(spark, ROOT, "summary_lines").schema
+    run = ingest.IngestRun(ROOT, "summary_lines.parquet", f"{scratch_dir}/tables", f"{scratch_dir}/ck")
+    ingest.ingest_line_counts(spark, run, schema)
+    merged = merge.merge_stream_tables(spark, run, f"{scratch_dir}/merged")
+    for name in ("line_keys", "line_arrivals", "line_counts"):
+        before, after = (spark.read.parquet(f"{r.sink_dir}/{name}") for r in (run, merged))
+        columns = [c for c in before.columns if c != ingest.BATCH_COLUMN]
+        assert sorted(map(str, after.select(columns).collect())) == sorted(map(str, before.select(columns).collect()))
+
+
 def test_stream_queries_equal_batch_jobs(spark):
     got = ingest.stream_investor_flows(spark, ROOT)
     assert _rows(got, flows.CLEAN_COLUMNS) == _rows(flows.clean_investor_flows(spark, ROOT), flows.CLEAN_COLUMNS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 
 from exchflow.operators.graph import strong_components
@@ -14,6 +15,7 @@ from tests.conftest import assert_same_rows, sf_dir
 ROOT = sf_dir("0.01")
 JOBS = [
     (surveillance.circular_trading_groups, surveillance.CIRCULAR_TRADING_GROUPS_SQL),
+    (surveillance.member_influence, surveillance.MEMBER_INFLUENCE_SQL),
     (flow_history.flow_revision_history, flow_history.FLOW_REVISION_HISTORY_SQL),
     (flow_history.flow_totals_all_levels, flow_history.FLOW_TOTALS_ALL_LEVELS_SQL),
     (company_names.match_company_names, company_names.MATCH_COMPANY_NAMES_SQL),
@@ -77,3 +79,22 @@ def test_members_of_a_circle(spark):
         (2020, "A", "1", "1", 3, 15, 0), (2020, "A", "2", "1", 3, 20, 15), (2020, "A", "3", "1", 3, 0, 20),
         (2021, "B", "8", "8", 2, 3, 4), (2021, "B", "9", "8", 2, 4, 3),
     ]
+
+
+def test_influence_solves_its_equations(spark):
+    deals = [  # made-up deals: seller, buyer, value
+        ("1", "2", 30), ("1", "3", 10), ("2", "3", 5), ("3", "1", 8), ("3", "4", 8), ("3", "3", 99), ("5", "6", None), ("7", "7", 1), ("2", None, 4),
+    ]
+    broker = spark.createDataFrame([("X", *deal) for deal in deals], "exchange_code string, seller string, buyer string, trade_value long")
+    found = {r["member_code"]: r for r in surveillance.influence(broker).collect()}
+    names = [str(n) for n in range(1, 8)]
+    passed = np.zeros((7, 7))
+    for seller, buyer, value in deals:
+        if buyer and value and seller != buyer:
+            passed[int(buyer) - 1, int(seller) - 1] = value
+    passed /= np.maximum(passed.sum(axis=0), 1)
+    weights = np.linalg.solve(np.eye(7) - 0.85 * passed, np.ones(7))
+    assert sorted(found) == names
+    assert [found[n]["influence"] for n in names] == pytest.approx(list(weights / weights.sum()), abs=1e-9)
+    assert (found["3"]["sold_value"], found["3"]["bought_value"]) == (115, 114)
+    assert surveillance.influence(broker.limit(0)).count() == 0
