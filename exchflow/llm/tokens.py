@@ -76,9 +76,10 @@ class WordTokenizer:
     def _unknown(self, words: set[str]) -> set[str]:
         """The words without remembered ids."""
         new = words.difference(self._ids)
-        again = {word: self._older[word] for word in new if word in self._older}
-        self._ids.update(again)
-        return new.difference(again)
+        again = self._older.keys() & new
+        self._ids.update({word: self._older[word] for word in again})
+        new.difference_update(again)
+        return new
 
     def _learn(self, new: set[str]) -> None:
         plain = [word for word in new if WESTERN.fullmatch(word)]
