@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ PRICES = ["open", "high", "low", "close", "volume"]
 YEAR_DAYS = 364  # with the last day itself, 52 whole weeks
 RUN_UP_BARS, DRIFT_BARS = 5, 5
 MIN_COMMON_DAYS = 20
+BLOCK_STOCKS = 512  # stocks whose returns a task compares with those of as many others
+DAYS_AT_ONCE = 1024
+LEAST_SPREAD = 1e-4  # share of a sum of squares from which their spread is exact enough
 
 
 def filled_bars(history: DataFrame, ready: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -176,23 +181,82 @@ def meeting_price_reaction(spark: SparkSession, root: str) -> DataFrame:
     return reaction(board_meetings(spark, root), read_table(spark, root, "listed_stocks"), daily_returns(spark, root))
 
 
-def correlations(returns: DataFrame, stocks: DataFrame, min_days: int = MIN_COMMON_DAYS) -> DataFrame:
+def _correlation(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Correlation over the common days of two series (days, returns); NaN where one of them doesn't vary."""
+    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
+    x, y = a[1][i], b[1][j]
+    if (x == x[0]).all() or (y == y[0]).all():
+        return np.nan
+    x, y = x - x.mean(), y - y.mean()
+    return float(x @ y / np.sqrt((x @ x) * (y @ y)))
+
+
+def _block_correlations(table: pa.Table, min_days: int) -> pa.Table:
+    """Correlations between the stocks of two blocks, or within one; a row of ``table`` is a stock's ``days`` and ``rets``.
+
+    Matrix products over stretches of days give the sums for all pairs at once.  Where a pair's own spread is so small
+    that rounding could matter, its common days are compared directly.
+    """
+    table = table.take(pa.array(np.argsort(table["stock_id"].to_numpy())))
+    ids, blocks = table["stock_id"].to_numpy(), table["block"].to_numpy()
+    series = [(days.values.to_numpy(), rets.values.to_numpy()) for days, rets in zip(table["days"], table["rets"], strict=True)]
+    finite = np.array([np.isfinite(rets).all() for _, rets in series])
+    middles = [np.median(rets) if known else 0.0 for (_, rets), known in zip(series, finite, strict=True)]  # returns near 0 keep the sums small
+    low, high = (table[column][0].as_py() for column in ("low", "high"))
+    cut = int((blocks == low).sum())
+    left, right = slice(0, cut), slice(0 if low == high else cut, len(ids))
+    n, x, y, xx, yy, xy = np.zeros((6, cut, right.stop - right.start))
+    for start in range(min(int(days[0]) for days, _ in series), max(int(days[-1]) for days, _ in series) + 1, DAYS_AT_ONCE):
+        held, values = np.zeros((2, len(ids), DAYS_AT_ONCE))
+        for k, (days, rets) in enumerate(series):
+            part = slice(*np.searchsorted(days, [start, start + DAYS_AT_ONCE]))
+            held[k, days[part] - start] = 1.0
+            values[k, days[part] - start] = rets[part] - middles[k] if finite[k] else 0.0
+        squares = values**2
+        n += held[left] @ held[right].T
+        x += values[left] @ held[right].T
+        y += held[left] @ values[right].T
+        xx += squares[left] @ held[right].T
+        yy += held[left] @ squares[right].T
+        xy += values[left] @ values[right].T
+    i, j = np.nonzero((n >= max(1, min_days)) & (np.arange(cut)[:, None] < np.arange(right.start, right.stop)))
+    n, x, y, xx, yy, xy = (sums[i, j] for sums in (n, x, y, xx, yy, xy))
+    j = j + right.start
+    spread_x, spread_y = xx - x * x / n, yy - y * y / n
+    with np.errstate(divide="ignore", invalid="ignore"):
+        found = np.clip((xy - x * y / n) / np.sqrt(spread_x * spread_y), -1.0, 1.0)
+    known = finite[i] & finite[j]
+    steady = known & ((xx == 0) | (yy == 0))
+    found[steady] = np.nan
+    for k in np.flatnonzero(~steady & (~known | (spread_x <= LEAST_SPREAD * xx) | (spread_y <= LEAST_SPREAD * yy))):
+        found[k] = np.clip(_correlation(series[i[k]], series[j[k]]), -1.0, 1.0)
+    exchange = pa.array([table["exchange_code"][0].as_py()]).take(pa.array(np.zeros(len(i), dtype=np.int64)))
+    columns = [exchange, pa.array(ids[i]), pa.array(ids[j]), pa.array(n.astype(np.int64)), pa.array(found, mask=np.isnan(found))]
+    return pa.table(columns, ["exchange_code", "stock_a", "stock_b", "days", "correlation"])
+
+
+def correlations(returns: DataFrame, stocks: DataFrame, min_days: int = MIN_COMMON_DAYS, block_stocks: int = BLOCK_STOCKS) -> DataFrame:
     """Pearson correlation of every two stocks of an exchange with ``min_days`` common days or more.
 
-    The result itself has a row per pair.  Days are joined one by one and summed up per pair before the
-    shuffle, so a day's pairs never meet in one group.
+    The result itself has a row per pair.  An exchange's stocks are cut into blocks of ``block_stocks``, and a task
+    compares two blocks over all days, so no row per pair and day is ever made, and a pair's sums never leave its task.
     """
-    dated = returns.where(F.col("ret").isNotNull()).join(stocks.select("stock_id", "exchange_code"), "stock_id")
-    a = dated.select("exchange_code", "date", F.col("stock_id").alias("stock_a"), F.col("ret").alias("x"))
-    b = dated.select("exchange_code", "date", F.col("stock_id").alias("stock_b"), F.col("ret").alias("y"))
-    pairs = a.join(b, ["exchange_code", "date"]).where(F.col("stock_a") < F.col("stock_b"))
-    found = pairs.groupBy("exchange_code", "stock_a", "stock_b").agg(
-        F.count("*").alias("days"), F.corr("x", "y").alias("r"),
-        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"),
+    exchange = Window.partitionBy("exchange_code")
+    listed = stocks.where("exchange_code IS NOT NULL").select("stock_id", "exchange_code").distinct().select(
+        "stock_id", "exchange_code", F.floor((F.row_number().over(exchange.orderBy("stock_id")) - 1) / block_stocks).alias("block"),
+        F.floor((F.count("*").over(exchange) - 1) / block_stocks).alias("last"),
+    )
+    series = returns.where("ret IS NOT NULL AND date IS NOT NULL").groupBy("stock_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.unix_date("date").alias("day"), "ret"))).alias("bars")
+    )
+    dealt = series.join(listed, "stock_id").select(
+        "exchange_code", "stock_id", "block", F.col("bars.day").alias("days"), F.col("bars.ret").alias("rets"),
+        F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("other"),
     )
-    return found.where(F.col("days") >= min_days).select(
-        "exchange_code", "stock_a", "stock_b", "days",
-        F.when(F.col("varies"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r"))).alias("correlation"),
+    pairs = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    return pairs.groupBy("exchange_code", "low", "high").applyInArrow(
+        lambda table: _block_correlations(table, min_days),
+        "exchange_code string, stock_a long, stock_b long, days long, correlation double",
     )
 
 

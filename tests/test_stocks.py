@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from exchflow.plans import off_market, stocks
@@ -56,3 +57,27 @@ def test_equal_counterparties_go_to_the_smallest_code(spark):
     assert (got["010", 1].total_value, got["010", 1].counterparties, got["010", 1].top_counterparty) == (10, 2, "020")
     assert got["010", 1].top_share == 0.5
     assert got["010", 2].top_share is None and got["010", 2].counterparties == 1
+
+
+@pytest.mark.parametrize("block_stocks", [2, 3, 100])
+def test_correlations_across_blocks_of_stocks(spark, block_stocks):
+    """Every pair is compared once, however the stocks are cut into blocks, and no row per pair and day is made."""
+    rng = np.random.default_rng(5)
+    series = {k: {d: float(r) for d, r in enumerate(rng.normal(0, 0.01, 60)) if rng.random() < 0.8} for k in range(1, 8)}
+    series[2] = {d: 0.0 for d in range(60)}  # never moves
+    series[3] = {d: 0.25 if d < 40 else 0.01 * d for d in range(60)} | {50: 1e7}
+    series[4] = {d: 0.001 * (d % 7) for d in range(40)}  # common with stock 3 only while that one doesn't vary
+    rows = [(k, dt.date(2024, 1, 1) + dt.timedelta(40 * d), r) for k, days in series.items() for d, r in days.items()] + [(1, dt.date(2023, 1, 1), None)]
+    returns = spark.createDataFrame(rows, "stock_id long, date date, ret double")
+    listed = spark.createDataFrame([(k, "Y" if k == 7 else "X") for k in range(1, 10)], "stock_id long, exchange_code string")
+    result = stocks.correlations(returns, listed, 20, block_stocks)
+    found = {(r["stock_a"], r["stock_b"]): (r["exchange_code"], r["days"], r["correlation"]) for r in result.collect()}
+    wanted = {}
+    for a in range(1, 7):
+        for b in range(a + 1, 7):
+            x, y = np.array([(series[a][d], series[b][d]) for d in series[a].keys() & series[b].keys()]).T
+            wanted[a, b] = ("X", len(x), float(np.corrcoef(x, y)[0, 1]) if np.ptp(x) and np.ptp(y) else None)
+    assert found.keys() == wanted.keys() and result.count() == len(wanted)
+    assert wanted[3, 4][2] is None
+    for pair, (exchange, days, correlation) in wanted.items():
+        assert found[pair] == (exchange, days, correlation if correlation is None else pytest.approx(correlation, abs=1e-12))
