@@ -73,7 +73,8 @@ def strong_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     ``edges`` has ``scope`` plus ``src`` and ``dst``; ``label`` is the smallest node of the group, and
     nodes that no way leads back to are left out.  Every node learns the smallest node that reaches it and
     the smallest that it reaches.  Where both are the same, that node names the group; the others go on
-    among those that learnt the same pair, since a group never spans two pairs.
+    among those that learnt the same pair, since a group never spans two pairs.  Labels are merged with the
+    links on the executors: broadcasting them would send them through the driver in every round.
     """
     keys = list(scope)
     links = stage(edges.select(*keys, "src", "dst").where("src != dst").distinct(), "directed")
@@ -85,10 +86,10 @@ def strong_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         left = labels.where("before != after")
         ends = [left.select(*keys, F.col("node").alias(end), F.struct("before", "after").alias(f"{end}_pair")) for end in ("src", "dst")]
         links = stage(
-            links.join(ends[0], [*keys, "src"]).join(ends[1], [*keys, "dst"]).where("src_pair = dst_pair").select(*keys, "src", "dst"), "directed"
+            links.join(ends[0].hint("merge"), [*keys, "src"]).join(ends[1].hint("merge"), [*keys, "dst"]).where("src_pair = dst_pair").select(*keys, "src", "dst"), "directed"
         )
     sizes = found.groupBy(*keys, "label").agg(F.count("*").alias("_size")).where("_size > 1").drop("_size")
-    return found.join(sizes, [*keys, "label"]).select(*keys, "node", "label")
+    return found.join(sizes.hint("merge"), [*keys, "label"]).select(*keys, "node", "label")
 
 
 def _reach(links: DataFrame, keys: list[str]) -> DataFrame:
@@ -96,13 +97,13 @@ def _reach(links: DataFrame, keys: list[str]) -> DataFrame:
     nodes = links.select(*keys, F.explode(F.array("src", "dst")).alias("node")).distinct()
     labels = stage(nodes.withColumns({"before": F.col("node"), "after": F.col("node")}), "reach")
     while True:
-        from_src = links.join(labels.withColumnRenamed("node", "src"), [*keys, "src"])
-        from_dst = links.join(labels.withColumnRenamed("node", "dst"), [*keys, "dst"])
+        from_src = links.join(labels.withColumnRenamed("node", "src").hint("merge"), [*keys, "src"])
+        from_dst = links.join(labels.withColumnRenamed("node", "dst").hint("merge"), [*keys, "dst"])
         news = (
             labels.unionByName(from_src.select(*keys, F.col("dst").alias("node"), "before", F.col("dst").alias("after")))
             .unionByName(from_dst.select(*keys, F.col("src").alias("node"), F.col("src").alias("before"), "after"))
         )
         grown = stage(news.groupBy(*keys, "node").agg(F.min("before").alias("before"), F.min("after").alias("after")), "reach")
-        if grown.join(labels, [*keys, "node", "before", "after"], "left_anti").isEmpty():
+        if grown.join(labels.hint("merge"), [*keys, "node", "before", "after"], "left_anti").isEmpty():
             return grown
         labels = grown

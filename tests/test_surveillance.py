@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from exchflow.operators import graph
 from exchflow.operators.graph import strong_components
 from exchflow.plans import company_names, flow_history, surveillance
 from tests.conftest import assert_same_rows, sf_dir
@@ -42,6 +43,19 @@ def test_strong_components_equal_mutual_reach(spark):
     assert {(r["scope"], r["node"]): r["label"] for r in found} == groups and len(found) == len(groups)
 
 
+def test_strong_components_send_no_labels_through_the_driver(spark, monkeypatch):
+    plans, stage = [], graph.stage
+
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df, label)
+
+    monkeypatch.setattr(graph, "stage", noted)
+    found = strong_components(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src long, dst long"))
+    assert {(r["node"], r["label"]) for r in found.collect()} == {(1, 1), (2, 1), (3, 1)}
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_only_the_version_known_at_a_time(spark):
     rows = [(f"X/{v}.csv", n, "X", "fipi", dt.date(2021, 3, 5)) for v in "ab" for n in (1, 2)]
     flows = spark.createDataFrame(rows, "path string, line_no int, exchange_code string, kind string, date date")
