@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not; null and empty texts stay."""
     send_few_rows(spark)
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels.hint("merge"), "doc_id"))
     return keep_texts(docs, lambda text: model.score(text) < 0.5)
 
 

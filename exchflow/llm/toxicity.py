@@ -28,7 +28,7 @@ STANDS_FOR = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l",
     "*": "aeiou", "#": "aeiou",
 }
-SAMPLE_DOCS = 20_000  # labelled documents that the model is fitted on, about
+COUNTED_WORDS = 300_000  # different words that a task counts before it hands the counts on
 STEMS = (4, 5, 6)  # lengths of word beginnings that are features beside whole words
 MIN_DOCS = 4  # toxic documents that must hold a feature
 MIN_EVIDENCE = 25.0  # likelihood ratio statistic from which a feature counts
@@ -180,40 +180,49 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.intercept + self.slope * self.evidence(text)))))
 
 
-def fit_toxicity(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Fit on a sample of ``labelled`` (doc_id, text, toxic), taken by hash, of about ``sample_docs`` rows.
+def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
+    """Fit on every row of ``labelled`` (doc_id, text, toxic) with a label.
 
     Tasks count the documents that hold each word, and letter sequences.  A stem's evidence leaves out
     its most frequent toxic word, so one bad word does not taint the words that begin like it.  Only
     words and stems that ``MIN_DOCS`` toxic documents hold and that are more frequent there, and the
     letter counts reach the driver.
     """
-    rows = labelled.where("toxic is not null").select("doc_id", "text", "toxic")
-    total = rows.count()
-    sample = rows.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) * total < 1_000_000 * sample_docs)
+    rows = labelled.where("toxic is not null").select("text", "toxic")
+
+    def table(kind: str, keys: list[str], toxic: Counter, clean: Counter) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(keys), 50_000):
+            part = keys[at : at + 50_000]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([kind] * len(part)), pa.array(part, pa.string()), pa.array([toxic[k] for k in part], pa.int64()), pa.array([clean[k] for k in part], pa.int64())],
+                ["kind", "key", "toxic", "clean"],
+            )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
         letters: Counter = Counter()
+
+        def words_so_far() -> Iterator[pa.RecordBatch]:
+            for count in counts:
+                for word, docs in count.items():
+                    padded = f"  {BEYOND_LATIN.sub(OTHER_LETTER, word)} "
+                    for k in range(len(padded) - 2 if word else 0):
+                        letters[padded[k : k + 3]] += docs
+            yield from table("word", sorted(counts[0].keys() | counts[1].keys()), counts[1], counts[0])
+            for count in counts:
+                count.clear()
+
         for batch in batches:
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = plain_words(text or "")
-                counts[toxic == 1].update(words)
-                counts[toxic == 1][""] += 1
-                for word in words:
-                    padded = f"  {BEYOND_LATIN.sub(OTHER_LETTER, word)} "
-                    letters.update(padded[k : k + 3] for k in range(len(padded) - 2))
-        for kind, keys, toxic, clean in (
-            ("word", sorted(counts[0].keys() | counts[1].keys()), counts[1], counts[0]), ("letters", sorted(letters), letters, Counter())
-        ):
-            for at in range(0, len(keys), 50_000):
-                part = keys[at : at + 50_000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([kind] * len(part)), pa.array(part, pa.string()), pa.array([toxic[k] for k in part], pa.int64()), pa.array([clean[k] for k in part], pa.int64())],
-                    ["kind", "key", "toxic", "clean"],
-                )
-
-    counted = sample.select("text", "toxic").mapInArrow(run, "kind string, key string, toxic long, clean long")
+                count = counts[toxic == 1]
+                count.update(plain_words(text or ""))
+                count[""] += 1
+                if len(count) > COUNTED_WORDS:
+                    yield from words_so_far()
+        yield from words_so_far()
+        yield from table("letters", sorted(letters), letters, Counter())
+
+    counted = rows.mapInArrow(run, "kind string, key string, toxic long, clean long")
     summed = stage(counted.groupBy("kind", "key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "toxicity_counts")
     words = summed.where("kind = 'word'")
     begun = words.withColumn("key", F.explode(F.array(*(F.when(F.length("key") >= n, F.concat(F.substring("key", 1, n), F.lit("-"))) for n in STEMS))))
@@ -224,19 +233,19 @@ def fit_toxicity(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Toxicit
     found = words.where("key != ''").unionByName(begun).where(F.col("toxic") >= MIN_DOCS).where(frequent)
     letters = summed.where("kind = 'letters'")
     model = _weigh([*totals, *(tuple(r) for part in (found, letters) for r in part.collect())])
-    model.intercept, model.slope = _calibrate(sample, model)
+    model.intercept, model.slope = _calibrate(rows, model)
     return model
 
 
-def _calibrate(sample: DataFrame, model: ToxicityModel) -> tuple[float, float]:
-    """Logistic regression of the label on the evidence, from a histogram of the sample's evidence."""
+def _calibrate(labelled: DataFrame, model: ToxicityModel) -> tuple[float, float]:
+    """Logistic regression of the label on the evidence, from a histogram of the evidence of all labelled texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([min(60.0, round(model.evidence(text.as_py()), 1)) for text in batch.column(0)], pa.float64())
             yield pa.RecordBatch.from_arrays([found, batch.column(1)], ["evidence", "toxic"])
 
-    rows = sample.select("text", (F.col("toxic") == 1).cast("int").alias("toxic")).mapInArrow(run, "evidence double, toxic int")
+    rows = labelled.select("text", (F.col("toxic") == 1).cast("int").alias("toxic")).mapInArrow(run, "evidence double, toxic int")
     table = np.array([tuple(r) for r in rows.groupBy("evidence", "toxic").count().collect()], dtype=float).reshape(-1, 3)
     x, y, n = np.column_stack([np.ones(len(table)), table[:, 0]]), table[:, 1], table[:, 2]
     if not 0 < (n * y).sum() < n.sum():
@@ -282,6 +291,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Score every document, learning from four fifths of the labelled ones."""
     docs = read_table(spark, root, "documents")
-    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic").hint("merge")  # they grow with the documents: no broadcast
     model = fit_toxicity(docs.select("doc_id", "text").where(~held_out(5, 0)).join(labels, "doc_id"))
     return score_toxicity(docs, model).select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted")

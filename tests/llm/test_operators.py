@@ -178,6 +178,13 @@ def test_languages_are_told_apart(spark):
     assert got == {**{k: (x, True) for k, _, x in rows[90:]}, 900: ("und", False), 901: ("und", False)}
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    docs = spark.range(0, 50_000, 1, 4).selectExpr("id AS doc_id", "concat('plain w', repeat('x', int(id % 7))) AS text", "int(id % 10 = 0) AS toxic")
+    model = toxicity.fit_toxicity(docs)
+    assert model.trigrams["pla"] == 50_000
+    assert model.trigrams["  w"] == 50_000
+
+
 def test_disguised_words_are_restored(spark):
     rng = random.Random(9)
     rows = [(k, words(rng, 30) + (" vexlord " if k % 5 == 0 else " plain ") + words(rng, 5), int(k % 5 == 0)) for k in range(400)]
