@@ -27,6 +27,7 @@ from exchflow.session import read_table, stage
 CAPACITY = 4096
 END_ID = 1
 MEMO_WORDS = 200_000  # remembered by a tokenising worker, which shares its executor with the joins that follow
+TEXTS_AT_ONCE = 2_000  # words that they share are looked up once
 BINS = 128  # lengths are rounded up to this many steps while patterns are fitted
 STRETCH_DOCS = 32_000  # documents that are packed together, about; each stretch may leave a few sequences part empty
 ORDER_ROUNDS = 8
@@ -51,10 +52,10 @@ def pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID, voca
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, TEXTS_AT_ONCE):
             rows = []
-            file, row, doc_id, text = (column.to_pylist() for column in batch.columns)
-            for *doc, ids in zip(file, row, doc_id, tokenizer(path, MEMO_WORDS).encode(text), strict=True):
+            places = (column.to_pylist() for column in batch.columns[:3])
+            for *doc, ids in zip(*places, tokenizer(path, MEMO_WORDS).encode(batch.column(3)), strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]

@@ -59,7 +59,7 @@ def cross_entropy_difference(docs: DataFrame, vocabulary: str | None = None) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = id_lists(tokenizer(path).encode(batch.column(1).to_pylist()))
+            ids = id_lists(tokenizer(path).encode(batch.column(1)))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids, batch.column(2)], ["doc_id", "ids", "target"])
 
     encoded = stage(slim.mapInArrow(encode, "doc_id long, ids array<int>, target boolean"), "encoded")

@@ -51,7 +51,7 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: str | None = None, en
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            encoded = [ids + end for ids in tokenizer(path).encode(batch.column(1).to_pylist())]
+            encoded = [ids + end for ids in tokenizer(path).encode(batch.column(1))]
             counts = np.array([len(ids) // 4 for ids in encoded], dtype=np.int64)
             starts = start + np.cumsum(counts) - counts
             start += int(counts.sum())

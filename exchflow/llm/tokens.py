@@ -12,11 +12,14 @@ import re
 import string
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 VOCABULARY = "word_bpe_49k.json"
-TEXTS_CHARS = 1_000_000  # texts split at once
+TEXTS_BYTES = 8_000_000  # texts split at once
 WORDS_AT_ONCE = 2_000
 MEMO_WORDS = 500_000  # about 100 MB in each worker, twice
 WESTERN = re.compile("[a-zß-öø-ÿ]+")  # lower-case letters that normalising and splitting leave as they are
@@ -27,6 +30,12 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def bounds(values: pa.Array) -> np.ndarray:
+    """Where each of the strings starts in their common buffer, and where the last one ends."""
+    kind = "<i8" if pa.types.is_large_binary(values.type) else "<i4"
+    return np.frombuffer(values.buffers()[1], kind)[values.offset : values.offset + len(values) + 1]
+
+
 class WordTokenizer:
     """Encode texts with a vocabulary file whose tokens never span white space."""
 
@@ -42,53 +51,55 @@ class WordTokenizer:
         self._ids: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}  # words met before those; the ones met again are kept
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array | Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        out: list[bytes] = []
-        held: list[list[str]] = []
-        chars = 0
-        for text in texts:
-            held.append((text or "").replace("\n", " ").split(" "))
-            chars += len(text or "")
-            if chars >= TEXTS_CHARS:
-                out += self._join(held)
-                held, chars = [], 0
-        return out + self._join(held)
-
-    def _join(self, split: list[list[str]]) -> list[bytes]:
+        column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        group = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(), dtype=np.int64) // TEXTS_BYTES
+        ends = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(column)]
+        return [ids for at, end in pairwise(ends) for ids in self._join(column.slice(at, end - at))]
+
+    def _join(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        joined = self._word_ids(words.dictionary).take(words.indices)
+        counts = pc.fill_null(pc.list_value_length(split), 0).to_numpy()
+        ids = memoryview(joined.buffers()[2])
+        return [bytes(ids[at:end]) for at, end in pairwise(bounds(joined)[np.cumsum([0, *counts])].tolist())]
+
+    def _word_ids(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        """The ids of different words.  "Word..." is the ids of "word" and of "..."; case is dropped anyway."""
+        stems = pc.ascii_rtrim(words, string.punctuation)
+        # The small İ ends in a mark that would join the punctuation.
+        letters = pc.and_not(pc.utf8_is_alpha(stems), pc.match_substring(stems, "İ")).to_numpy(zero_copy_only=False)
+        # Each word in two parts, the second one mostly empty, over the same characters.
+        cuts = np.repeat(bounds(words), 2)[:-1]
+        cuts[1::2] = np.where(letters, cuts[:-1:2] + pc.binary_length(stems).to_numpy(), cuts[2::2])
+        parts = pa.Array.from_buffers(pa.string(), 2 * len(words), [None, pa.py_buffer(cuts), words.buffers()[2]])
+        parts = pc.if_else(pa.array(np.repeat(letters, 2)), pc.ascii_lower(parts), parts).dictionary_encode()
+        ids = pa.array(self._remembered(parts.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(parts.indices)
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(bounds(ids)[::2].copy()), ids.buffers()[2]])
+
+    def _remembered(self, words: list[str]) -> list[bytes]:
+        """The ids of different words, learned where they are new."""
         if len(self._ids) > self._memo_words:
             self._older, self._ids = self._ids, {}
-        known = self._ids
-        new = list(self._unknown(set().union(*split)))
-        # "Word..." is the ids of "word" and of "..."; case is dropped anyway.
-        stems, marks = [], []
+        known, older = self._ids, self._older
+        missing = [word for word, ids in zip(words, map(known.get, words), strict=True) if ids is None]
+        known.update((word, older[word]) for word in missing if word in older)
+        self._learn([word for word in missing if word not in older])
+        return list(map(known.__getitem__, words))
+
+    def _learn(self, new: list[str]) -> None:
+        model, plain, others, found, ends = self._tokenizer.model, [], [], [], []
         for word in new:
-            stem = word.rstrip(string.punctuation)
-            small = stem.lower()
-            if not small.isalpha():
-                stem = small = word
-            marks.append(word[len(stem) :])
-            stems.append(small if WESTERN.fullmatch(small) else stem)
-        self._learn(self._unknown({*stems, *marks}))
-        known.update(zip(new, [known[stem] + known[mark] for stem, mark in zip(stems, marks, strict=True)], strict=True))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-    def _unknown(self, words: set[str]) -> set[str]:
-        """The words without remembered ids."""
-        new = words.difference(self._ids)
-        again = self._older.keys() & new
-        self._ids.update({word: self._older[word] for word in again})
-        new.difference_update(again)
-        return new
-
-    def _learn(self, new: set[str]) -> None:
-        plain = [word for word in new if WESTERN.fullmatch(word)]
-        model, found, ends = self._tokenizer.model, [], []
-        for word in plain:
-            found += [token.id for token in model.tokenize(word if word.isascii() else word.translate(self._spelling))]
+            small = word.lower()
+            if not WESTERN.fullmatch(small):
+                others.append(word)
+                continue
+            found += [token.id for token in model.tokenize(small if small.isascii() else small.translate(self._spelling))]
+            plain.append(word)
             ends.append(len(found))
         self._keep(plain, found, ends)
-        others = list(new.difference(plain))
         for at in range(0, len(others), WORDS_AT_ONCE):
             words = others[at : at + WORDS_AT_ONCE]
             encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)

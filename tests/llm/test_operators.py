@@ -13,6 +13,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -136,6 +137,23 @@ def test_remembered_words_have_the_tokenizers_ids(encode):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(texts)] == [encode(text) for text in texts]
 
 
+def test_words_are_remembered_once_for_all_punctuation():
+    stems, marks = [a + b + c for a, b, c in itertools.product("abcdefgh", repeat=3)], [",", ".", "!", "...", ")", '"', ";", "?"]
+    tokenizer = WordTokenizer(vocabulary_path())
+    tokenizer.encode([" ".join(form(stem) + mark for stem in stems for form in (str, str.title)) for mark in marks])
+    assert len(tokenizer._ids) <= len(stems) + len(marks) + 1
+
+
+def test_odd_characters_have_the_tokenizers_ids(encode):
+    rng = random.Random(6)
+    parts = [*"aBc  \n\t\x0b\x1c\x85\xa0.,!'|<>ßẞéÿİıΣσς1²ªſﬁ漢😀\u0301\u0338\u212a", "<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'T"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(5000))]
+    tokenizer = WordTokenizer(vocabulary_path(), 500)  # forgets words on the way
+    for at in range(0, len(texts), 500):
+        some = texts[at : at + 500]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode(pa.array(some))] == [encode(text) for text in some]
+
+
 def test_scores_prefer_the_target(spark):
     rng = random.Random(5)
     good, bad = "th er on an re", "zu ung keit sch ver"
