@@ -19,9 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 VOCABULARY = "word_bpe_49k.json"
-TEXTS_BYTES = 8_000_000  # texts split at once
+TEXTS_BYTES = 2_000_000  # texts split at once
 WORDS_AT_ONCE = 2_000
-MEMO_WORDS = 500_000  # about 100 MB in each worker, twice
+MEMO_WORDS = 350_000  # about 100 MB in each worker, twice
 WESTERN = re.compile("[a-zß-öø-ÿ]+")  # lower-case letters that normalising and splitting leave as they are
 
 
